@@ -303,3 +303,15 @@ def replay_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REPLAY_PAYLOAD_SQL = "SELECT line AS value FROM behavior_lines"
+
+HOT_ITEMS_JOB_SQL = f"""
+SELECT window_end,
+       repeat('=', 24) || chr(10) || '时间:' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || '.0'
+       || chr(10) || string_agg('No' || rank || ': 商品ID=' || item_id || ' 浏览量=' || view_count
+                                || chr(10), '' ORDER BY rank)
+       || repeat('=', 24) || chr(10) AS report
+FROM (SELECT window_end, item_id, view_count,
+             row_number() OVER (PARTITION BY window_end ORDER BY view_count DESC, item_id) AS rank
+      FROM ({HOT_ITEMS_JOB_COUNTS_SQL}))
+WHERE rank <= 3 GROUP BY window_end
+"""
