@@ -90,8 +90,11 @@ def pane_sweep_counts(df: DataFrame, ts: str, keys: list[str], size, slide,
     A pane is one ``slide`` of time; window ``s`` (in pane units) covers panes
     ``s .. s + ratio - 1``. Panes are grouped in buckets of
     ``ratio * bucket_windows`` panes; each bucket computes the windows that
-    start inside it with a range frame, after receiving copies of the panes of
-    the next bucket that its last windows reach.
+    start inside it, after receiving copies of the panes of the next bucket
+    that its last windows reach. Inside a bucket every position gets a
+    running total ``P`` of pane counts, and window ``s`` counts
+    ``P(s + ratio - 1) - P(s - 1)``: a fixed-offset ``lead`` and a ``lag``,
+    so each window costs O(1) however wide it is.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     if size_us % slide_us:
@@ -105,22 +108,30 @@ def pane_sweep_counts(df: DataFrame, ts: str, keys: list[str], size, slide,
     home = F.floor(F.col("_pos") / F.lit(width)).cast("long")
     reach = F.floor((F.col("_pos") - F.lit(ratio - 1)) / F.lit(width)).cast("long")
     placed = panes.withColumn("_bucket", F.explode(F.array_distinct(F.array(home, reach))))
-    # Candidate window starts: inside the bucket, within ratio panes before a pane.
+    # Candidate window starts [a, b]: inside the bucket and at most ratio - 1
+    # panes before a pane; positions run on to b + ratio - 1 for the lead.
     extent = placed.groupBy(*keys, "_bucket").agg(F.min("_pos").alias("_lo"),
                                                  F.max("_pos").alias("_hi"))
-    lo = F.greatest(F.col("_lo") - F.lit(ratio - 1), F.col("_bucket") * F.lit(width))
-    hi = F.least(F.col("_hi"), F.col("_bucket") * F.lit(width) + F.lit(width - 1))
-    spine = (extent.where(lo <= hi)
-             .select(*keys, "_bucket", F.explode(F.sequence(lo, hi)).alias("_pos"))
-             .withColumn("_cnt", F.lit(None).cast("long")))
-    both = placed.withColumn("_start", F.lit(False)).unionByName(
-        spine.withColumn("_start", F.lit(True)))
-    frame = (Window.partitionBy(*keys, "_bucket").orderBy("_pos")
-             .rangeBetween(0, ratio - 1))
-    summed = both.withColumn("_sum", F.sum("_cnt").over(frame))
-    starts = summed.where(F.col("_start") & (F.col("_sum") > 0))
+    a = F.greatest(F.col("_lo") - F.lit(ratio - 1), F.col("_bucket") * F.lit(width))
+    b = F.least(F.col("_hi"), F.col("_bucket") * F.lit(width) + F.lit(width - 1))
+    spine = (extent.where(a <= b)
+             .select(*keys, "_bucket", b.alias("_last"),
+                     F.explode(F.sequence(a, b + F.lit(ratio - 1))).alias("_pos"))
+             .withColumn("_cnt", F.lit(0).cast("long"))
+             .withColumn("_spine", F.lit(1)))
+    both = placed.withColumn("_spine", F.lit(0)).withColumn(
+        "_last", F.lit(None).cast("long")).unionByName(spine)
+    order = Window.partitionBy(*keys, "_bucket").orderBy("_pos", "_spine")
+    running = both.withColumn("_run", F.sum("_cnt").over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    positions = running.where(F.col("_spine") == 1)
+    along = Window.partitionBy(*keys, "_bucket").orderBy("_pos")
+    counted = positions.withColumn(
+        "_n", F.lead("_run", ratio - 1).over(along) - F.coalesce(F.lag("_run", 1).over(along),
+                                                                  F.lit(0)))
+    starts = counted.where((F.col("_pos") <= F.col("_last")) & (F.col("_n") > 0))
     start_us = F.col("_pos") * F.lit(slide_us)
     return starts.select(
         from_epoch_us(start_us).alias("window_start"),
         from_epoch_us(start_us + F.lit(size_us)).alias("window_end"),
-        *keys, F.col("_sum").cast("long").alias(count_col))
+        *keys, F.col("_n").cast("long").alias(count_col))

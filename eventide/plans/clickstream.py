@@ -18,7 +18,7 @@ from eventide.operators.windows import (
     sliding_counts, with_sliding_windows, with_tumbling_window,
 )
 from eventide.plans.inputs import (
-    BEHAVIOR_ROWS_SQL, behavior_parsed, behavior_rows, page_view_rows, window_start_sql,
+    BEHAVIOR_ROWS_SQL, behavior_rejects, behavior_rows, page_view_rows, window_start_sql,
 )
 from eventide.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def ingest_user_behavior(spark: SparkSession, folder: str) -> DataFrame:
 
 def behavior_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the behaviour parser rejects, with their position."""
-    return behavior_parsed(spark, folder).where(~F.col("valid")).select("line_no", "line")
+    return behavior_rejects(spark, folder)
 
 
 INGEST_USER_BEHAVIOR_SQL = f"SELECT * FROM ({BEHAVIOR_ROWS_SQL})"

@@ -18,8 +18,14 @@ def behavior_parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 def behavior_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Valid behaviour rows: line_no, user_id, item_id, category_id, behavior, ts."""
-    return (behavior_parsed(spark, folder).where("valid")
-            .select("line_no", "user_id", "item_id", "category_id", "behavior", "ts"))
+    return parse_user_behavior(read_table(spark, folder, "behavior_lines"), form="valid",
+                               keep=["line_no"])
+
+
+def behavior_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected behaviour lines: line_no, line."""
+    return parse_user_behavior(read_table(spark, folder, "behavior_lines"), form="rejected",
+                               keep=["line_no", "line"])
 
 
 def page_view_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,14 +39,20 @@ def access_parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 def access_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Valid access-log rows: line_no, ip, user_id, ts (UTC), method, url."""
-    return (access_parsed(spark, folder).where("valid")
-            .select("line_no", "ip", "user_id", "ts", "method", "url"))
+    return parse_access_log(read_table(spark, folder, "access_log_lines"), form="valid",
+                            keep=["line_no"])
+
+
+def access_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected access-log lines: line_no, line."""
+    return parse_access_log(read_table(spark, folder, "access_log_lines"), form="rejected",
+                            keep=["line_no", "line"])
 
 
 def keyed_time_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Valid ``key epoch_seconds`` lines: line_id, arrival, key, ts."""
-    return (parse_keyed_times(read_table(spark, folder, "keyed_time_lines")).where("valid")
-            .select("line_id", "arrival", "key", "ts"))
+    return parse_keyed_times(read_table(spark, folder, "keyed_time_lines"), form="valid",
+                             keep=["line_id", "arrival"])
 
 
 # DuckDB forms of the same parsing rules, used by the reference SQL.

@@ -16,7 +16,7 @@ from eventide.operators.watermarks import (
     counts_in_window, late_flag, max_before, watermark_bounded,
 )
 from eventide.operators.windows import sliding_counts, with_sliding_windows
-from eventide.plans.inputs import ACCESS_ROWS_SQL, access_parsed, access_rows, window_start_sql
+from eventide.plans.inputs import ACCESS_ROWS_SQL, access_rejects, access_rows, window_start_sql
 from eventide.sources.tables import read_table
 
 URL_WINDOW, URL_SLIDE, URL_DELAY = "1 minute", "5 seconds", "5 seconds"
@@ -29,7 +29,7 @@ def ingest_access_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def access_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Access-log lines the parser rejects, with their position."""
-    return access_parsed(spark, folder).where(~F.col("valid")).select("line_no", "line")
+    return access_rejects(spark, folder)
 
 
 def url_view_counts(spark: SparkSession, folder: str, size=URL_WINDOW,

@@ -31,66 +31,112 @@ def _epoch_seconds_ts(seconds: Column) -> Column:
     return F.when(F.abs(seconds) <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
 
 
-def parse_user_behavior(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse headerless ``user_id,item_id,category_id,behavior,epoch_seconds``.
+def _split_stage(lines: DataFrame, line_col: str, sep: str) -> DataFrame:
+    """The line's fields as an array column ``_f``, computed once per row."""
+    return lines.select("*", F.split(F.col(line_col), sep, -1).alias("_f"))
+
+
+def _flagged(staged: DataFrame, fields: dict, valid: Column) -> DataFrame:
+    return staged.select(*[c for c in staged.columns if c != "_f"],
+                         *[e.alias(n) for n, e in fields.items()],
+                         F.coalesce(valid, F.lit(False)).alias("valid"))
+
+
+def _kept(staged: DataFrame, keep: list[str], fields: dict, valid: Column) -> DataFrame:
+    """Valid rows only, as a generator over a zero- or one-element array.
 
-    Adds ``user_id``, ``item_id`` (bigint), ``category_id`` (int),
-    ``behavior`` (field 4 exactly as written) and ``ts``; ``valid`` is true
-    when there are at least five fields and fields 1, 2, 5 are BIGINT and
-    field 3 an INT. Fields after the fifth are ignored.
+    A filter on the validity would be pushed by the optimizer below any
+    exchange that spreads a small input over more tasks; a generator is not,
+    so the parse runs where the rows already are spread out.
     """
-    f = F.split(F.col(line_col), ",", -1)
+    row = F.struct(*[F.col(c) for c in keep], *[e.alias(n) for n, e in fields.items()])
+    return staged.select(F.inline(F.when(F.coalesce(valid, F.lit(False)), F.array(row))))
+
+
+def _rejected(staged: DataFrame, keep: list[str], valid: Column) -> DataFrame:
+    row = F.struct(*[F.col(c) for c in keep])
+    return staged.select(F.inline(F.when(~F.coalesce(valid, F.lit(False)), F.array(row))))
+
+
+def _behavior_fields(f: Column):
     user_id = _integer(F.get(f, 0), "bigint")
     item_id = _integer(F.get(f, 1), "bigint")
     category_id = _integer(F.get(f, 2), "int")
-    epoch = _integer(F.get(f, 4), "bigint")
-    ts = _epoch_seconds_ts(epoch)
+    ts = _epoch_seconds_ts(_integer(F.get(f, 4), "bigint"))
     valid = ((F.size(f) >= 5) & user_id.isNotNull() & item_id.isNotNull()
              & category_id.isNotNull() & ts.isNotNull())
-    return lines.select(
-        "*",
-        user_id.alias("user_id"), item_id.alias("item_id"),
-        category_id.alias("category_id"), F.get(f, 3).alias("behavior"),
-        ts.alias("ts"), F.coalesce(valid, F.lit(False)).alias("valid"))
+    return {"user_id": user_id, "item_id": item_id, "category_id": category_id,
+            "behavior": F.get(f, 3), "ts": ts}, valid
 
 
-def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse ``ip - user dd/MM/yyyy:HH:mm:ss zone METHOD url`` lines.
+def parse_user_behavior(lines: DataFrame, line_col: str = "line",
+                        form: str = "flagged", keep: list[str] | None = None) -> DataFrame:
+    """Parse headerless ``user_id,item_id,category_id,behavior,epoch_seconds``.
+
+    Typed fields ``user_id``, ``item_id`` (bigint), ``category_id`` (int),
+    ``behavior`` (field 4 exactly as written) and ``ts``. A line is valid when
+    it has at least five fields and fields 1, 2, 5 are BIGINT and field 3 an
+    INT; fields after the fifth are ignored.
 
-    Fields are split on single spaces (two spaces make an empty field). The
-    time is local time at the zone offset and is converted to UTC. Adds
-    ``ip``, ``user_id``, ``ts``, ``method``, ``url`` and ``valid``.
+    ``form``: ``flagged`` adds the fields and ``valid`` to every line;
+    ``valid`` returns only valid lines (``keep`` columns plus the fields);
+    ``rejected`` returns only the ``keep`` columns of invalid lines.
     """
-    f = F.split(F.col(line_col), " ", -1)
+    return _parse(lines, line_col, ",", _behavior_fields, form, keep)
+
+
+def _access_fields(f: Column):
     time_text, zone = F.get(f, 3), F.get(f, 4)
     local = F.when(time_text.rlike(LOG_TIME_PATTERN),
                    F.try_to_timestamp(time_text, F.lit(LOG_TIME_FORMAT)))
-    zone_ok = zone.rlike(ZONE_PATTERN)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_s = sign * (F.substring(zone, 2, 2).try_cast("int") * 3600
                        + F.substring(zone, 4, 2).try_cast("int") * 60)
-    ts = F.when(zone_ok & local.isNotNull(),
+    ts = F.when(zone.rlike(ZONE_PATTERN) & local.isNotNull(),
                 F.timestamp_micros(F.unix_micros(local) - offset_s.cast("long") * 1_000_000))
     valid = (F.size(f) >= 7) & ts.isNotNull()
-    return lines.select(
-        "*",
-        F.get(f, 0).alias("ip"), F.get(f, 2).alias("user_id"), ts.alias("ts"),
-        F.get(f, 5).alias("method"), F.get(f, 6).alias("url"),
-        F.coalesce(valid, F.lit(False)).alias("valid"))
+    return {"ip": F.get(f, 0), "user_id": F.get(f, 2), "ts": ts, "method": F.get(f, 5),
+            "url": F.get(f, 6)}, valid
 
 
-def parse_keyed_times(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse ``key epoch_seconds`` lines split on single spaces.
+def parse_access_log(lines: DataFrame, line_col: str = "line",
+                     form: str = "flagged", keep: list[str] | None = None) -> DataFrame:
+    """Parse ``ip - user dd/MM/yyyy:HH:mm:ss zone METHOD url`` lines.
 
-    Adds ``key`` (field 0 as written), ``ts`` and ``valid`` (non-empty key and
-    a BIGINT epoch in field 1; later fields are ignored).
+    Fields are split on single spaces (two spaces make an empty field); the
+    time is local time at the zone offset, converted to UTC. Typed fields
+    ``ip``, ``user_id``, ``ts``, ``method``, ``url``; ``form`` as in
+    ``parse_user_behavior``.
     """
-    f = F.split(F.col(line_col), " ", -1)
+    return _parse(lines, line_col, " ", _access_fields, form, keep)
+
+
+def _keyed_fields(f: Column):
     key = F.get(f, 0)
     ts = _epoch_seconds_ts(_integer(F.get(f, 1), "bigint"))
     valid = (F.size(f) >= 2) & (F.length(key) > 0) & ts.isNotNull()
-    return lines.select("*", key.alias("key"), ts.alias("ts"),
-                        F.coalesce(valid, F.lit(False)).alias("valid"))
+    return {"key": key, "ts": ts}, valid
+
+
+def parse_keyed_times(lines: DataFrame, line_col: str = "line",
+                      form: str = "flagged", keep: list[str] | None = None) -> DataFrame:
+    """Parse ``key epoch_seconds`` lines split on single spaces: ``key`` (field
+    0 as written, non-empty) and ``ts`` (a BIGINT epoch in field 1; later
+    fields are ignored). ``form`` as in ``parse_user_behavior``."""
+    return _parse(lines, line_col, " ", _keyed_fields, form, keep)
+
+
+def _parse(lines, line_col, sep, fields_of, form, keep):
+    staged = _split_stage(lines, line_col, sep)
+    fields, valid = fields_of(F.col("_f"))
+    keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
+    if form == "flagged":
+        return _flagged(staged, fields, valid)
+    if form == "valid":
+        return _kept(staged, keep, fields, valid)
+    if form == "rejected":
+        return _rejected(staged, keep, valid)
+    raise ValueError("form must be 'flagged', 'valid' or 'rejected'")
 
 
 def _dash_if_blank(c: Column) -> Column:

@@ -18,6 +18,17 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
+    """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``).
+
+    A scan normally yields one task per file split. A small table stored as a
+    single unsplittable row group would run every operator before the first
+    shuffle in one task, so such a scan is spread over the session's
+    parallelism; a large table already has more splits than that and is
+    read as is.
+    """
     ensure_utc(spark)
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
