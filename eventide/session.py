@@ -71,3 +71,27 @@ def default_buckets(spark: SparkSession) -> int:
     except (TypeError, ValueError):
         n = spark.sparkContext.defaultParallelism
     return max(1, n)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs, grouped
+    and stateful functions), as ``--py-files`` would: the package is zipped
+    once per application and distributed by Spark's file server. Nothing is
+    done when the application was already submitted with it."""
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    if "eventide" in (sc.getConf().get("spark.submit.pyFiles", "") or ""):
+        _SHIPPED.add(key)
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="eventide-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "eventide"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="eventide")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
