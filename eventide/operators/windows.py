@@ -84,7 +84,8 @@ def sliding_counts(df: DataFrame, ts: str, keys: list[str], size, slide,
 
 
 def pane_sweep_counts(df: DataFrame, ts: str, keys: list[str], size, slide,
-                      count_col: str = "count", bucket_windows: int = 24) -> DataFrame:
+                      count_col: str = "count", bucket_windows: int = 24,
+                      weight: str | None = None) -> DataFrame:
     """Sliding-window counts from per-pane counts (needs ``size % slide == 0``).
 
     A pane is one ``slide`` of time; window ``s`` (in pane units) covers panes
@@ -94,7 +95,8 @@ def pane_sweep_counts(df: DataFrame, ts: str, keys: list[str], size, slide,
     that its last windows reach. Inside a bucket every position gets a
     running total ``P`` of pane counts, and window ``s`` counts
     ``P(s + ratio - 1) - P(s - 1)``: a fixed-offset ``lead`` and a ``lag``,
-    so each window costs O(1) however wide it is.
+    so each window costs O(1) however wide it is. With ``weight``, rows are
+    pre-aggregated counts (for example panes kept by a streaming job).
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     if size_us % slide_us:
@@ -102,7 +104,8 @@ def pane_sweep_counts(df: DataFrame, ts: str, keys: list[str], size, slide,
     ratio = size_us // slide_us
     width = ratio * bucket_windows
     pane = F.floor(epoch_us(ts) / F.lit(slide_us)).cast("long")
-    panes = df.groupBy(*keys, pane.alias("_pos")).agg(F.count(F.lit(1)).alias("_cnt"))
+    measure = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+    panes = df.groupBy(*keys, pane.alias("_pos")).agg(measure.alias("_cnt"))
     # Buckets whose windows reach this pane: its own, and the one holding the
     # earliest window start that still covers it.
     home = F.floor(F.col("_pos") / F.lit(width)).cast("long")

@@ -1,0 +1,84 @@
+"""Streaming counts over wide sliding windows from pane state.
+
+Rows arrive in event-time order. Every micro-batch adds its per-pane counts
+to the panes kept from earlier batches; windows that no later row can reach
+(their end is at or before the latest event time seen) are computed with the
+pane sweep, appended once, and panes no open window needs are dropped from
+state. ``flush`` emits the windows still open when the input ends.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.functions.timecols import duration_us
+from eventide.operators.windows import pane_sweep_counts
+
+
+class PaneWindowCounts:
+    def __init__(self, size, slide, state_dir: str, output_dir: str, ts: str = "ts",
+                 finish=None):
+        self.size_us, self.slide_us = duration_us(size), duration_us(slide)
+        self.size, self.slide, self.ts = size, slide, ts
+        self.state_dir, self.output_dir = state_dir, output_dir
+        self.finish = finish or (lambda df: df)
+
+    def _commit(self, spark, before):
+        try:
+            c = spark.read.parquet(f"{self.state_dir}/commits")
+        except Exception:
+            return None
+        if before is not None:
+            c = c.where(F.col("batch_id") < before)
+        rows = c.orderBy(F.desc("batch_id")).limit(1).collect()
+        return rows[0] if rows else None
+
+    def _windows(self, panes: DataFrame, lo_us, hi_us) -> DataFrame:
+        counts = pane_sweep_counts(panes, "pane", [], self.size, self.slide, "event_count",
+                                   weight="cnt")
+        start = F.unix_micros("window_start")
+        cond = F.lit(True)
+        if lo_us is not None:
+            cond = cond & (start >= F.lit(lo_us))
+        if hi_us is not None:
+            cond = cond & (F.unix_micros("window_end") <= F.lit(hi_us))
+        return counts.where(cond)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        commit = self._commit(spark, batch_id)
+        pane_us = F.unix_micros(F.col(self.ts))
+        new = batch.groupBy(F.timestamp_micros(pane_us - F.pmod(pane_us, F.lit(self.slide_us)))
+                            .alias("pane")).agg(F.count(F.lit(1)).alias("cnt"))
+        panes = new
+        emitted_from = commit["emitted_from_us"] if commit else None
+        max_us = commit["max_ts_us"] if commit else None
+        if commit is not None:
+            panes = spark.read.parquet(
+                f"{self.state_dir}/panes/batch_id={commit['batch_id']}").unionByName(new)
+        panes = panes.groupBy("pane").agg(F.sum("cnt").alias("cnt"))
+        batch_max = batch.agg(F.max(pane_us)).first()[0]
+        if batch_max is not None:
+            max_us = batch_max if max_us is None else max(max_us, batch_max)
+        if max_us is None:
+            return
+        # Windows ending at or before the latest whole slide are final.
+        close_end = max_us - max_us % self.slide_us
+        closed = self._windows(panes, emitted_from, close_end)
+        self.finish(closed).write.mode("overwrite").parquet(
+            f"{self.output_dir}/batch_id={batch_id}")
+        next_from = close_end - self.size_us + self.slide_us
+        keep = panes.where(F.unix_micros("pane") >= F.lit(next_from))
+        keep.write.mode("overwrite").parquet(f"{self.state_dir}/panes/batch_id={batch_id}")
+        spark.createDataFrame([(batch_id, max_us, next_from)],
+                              "batch_id long, max_ts_us long, emitted_from_us long") \
+            .write.mode("overwrite").parquet(f"{self.state_dir}/commits/batch_id_={batch_id}")
+
+    def flush(self, spark: SparkSession) -> None:
+        commit = self._commit(spark, None)
+        if commit is None:
+            return
+        panes = spark.read.parquet(f"{self.state_dir}/panes/batch_id={commit['batch_id']}")
+        self.finish(self._windows(panes, commit["emitted_from_us"], None)).write.mode(
+            "overwrite").parquet(f"{self.output_dir}/batch_id=final")
