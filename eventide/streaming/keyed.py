@@ -103,3 +103,228 @@ def fail_pairs_stream(logins: DataFrame, within_ms: int = 10_000, fail: str = "f
     return keyed.groupBy("user_id").applyInPandasWithState(
         pairs, PAIR_OUTPUT, "fail boolean, t long, id long", "append",
         GroupStateTimeout.EventTimeTimeout)
+
+
+def _us(series: pd.Series) -> np.ndarray:
+    return series.astype("datetime64[us]").astype("int64").to_numpy()
+
+
+def _ts(us) -> pd.Timestamp | None:
+    return None if us is None else pd.Timestamp(int(us), unit="us")
+
+
+RECON_OUTPUT = ("status string, tx_id string, pay_event_id long, pay_ts timestamp, "
+                "receipt_ts timestamp, pay_channel string")
+RECON_STATE = "pending string, buffered string"
+
+
+def reconcile_stream(payments: DataFrame, receipts: DataFrame, tolerance_ms: int = 5_000,
+                     delay: str = "1 second") -> DataFrame:
+    """One-slot reconciliation over two streams keyed by ``tx_id``.
+
+    Each input carries its own watermark and the operator follows the lower
+    one, so events at or before it have all arrived from both sides: they
+    are processed in (time, payments first, event id) order; later events
+    wait in state. A pending event expires once the watermark passes its
+    deadline. The outcome does not depend on how the inputs interleave.
+    """
+    import json
+    ship_package(payments.sparkSession)
+    p = (payments.withWatermark("ts", delay)
+         .select("tx_id", F.lit(0).alias("side"), F.col("event_id").cast("long").alias("eid"),
+                 F.lit(None).cast("string").alias("chan"), "ts"))
+    r = (receipts.withWatermark("ts", delay)
+         .select("tx_id", F.lit(1).alias("side"), F.lit(None).cast("long").alias("eid"),
+                 F.col("pay_channel").alias("chan"), "ts"))
+    tol_us = tolerance_ms * 1000
+
+    def run(key, batches, state):
+        tx = key[0]
+        pending, buffered = (None, [])
+        if state.exists:
+            pending = json.loads(state.get[0])
+            buffered = json.loads(state.get[1])
+        for pdf in batches:
+            if len(pdf):
+                t = _us(pdf["ts"])
+                for side, eid, chan, tt in zip(pdf["side"], pdf["eid"], pdf["chan"], t):
+                    buffered.append([int(side), None if pd.isna(eid) else int(eid),
+                                     None if chan is None or pd.isna(chan) else chan, int(tt)])
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        buffered.sort(key=lambda e: (e[3], e[0], e[1] if e[1] is not None else -1, e[2] or ""))
+        ready = [e for e in buffered if e[3] <= wm_us]
+        buffered = [e for e in buffered if e[3] > wm_us]
+        out = []
+
+        def report(status, ev, other=None):
+            pay = ev if ev[0] == 0 else other
+            rec = ev if ev[0] == 1 else other
+            out.append({"status": status, "tx_id": tx,
+                        "pay_event_id": pay[1] if pay else None,
+                        "pay_ts": _ts(pay[3]) if pay else None,
+                        "receipt_ts": _ts(rec[3]) if rec else None,
+                        "pay_channel": rec[2] if rec else None})
+
+        def expire(ev):
+            report("unmatched_payment" if ev[0] == 0 else "unmatched_receipt", ev)
+
+        for ev in ready:
+            if pending is not None and ev[3] > pending[3] + tol_us:
+                expire(pending)
+                pending = None
+            if pending is not None and pending[0] != ev[0]:
+                report("matched", ev, pending)
+                pending = None
+            elif pending is not None:
+                report("superseded", pending)
+                pending = ev
+            else:
+                pending = ev
+        if pending is not None and pending[3] + tol_us <= wm_us and not any(
+                e[3] <= pending[3] + tol_us for e in buffered):
+            expire(pending)
+            pending = None
+        if pending is None and not buffered:
+            state.remove()
+        else:
+            state.update((json.dumps(pending), json.dumps(buffered)))
+            wake = [e[3] for e in buffered[:1]]
+            if pending is not None:
+                wake.append(pending[3] + tol_us)
+            state.setTimeoutTimestamp(max(min(wake) // 1000 - 1, state.getCurrentWatermarkMs() + 1))
+        if out:
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in RECON_OUTPUT.split(", ")])
+
+    return p.unionByName(r).groupBy("tx_id").applyInPandasWithState(
+        run, RECON_OUTPUT, RECON_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+ALERT_OUTPUT = "sensor_id string, alert_ts timestamp, message string"
+
+
+def rising_alerts_stream(readings: DataFrame, duration_ms: int = 1_000,
+                         max_delay: str = "1 hour") -> DataFrame:
+    """Rising-value alerts per sensor from readings that arrive out of order.
+
+    Readings wait in state until the watermark (latest event time minus
+    ``max_delay``, the largest arrival delay the job tolerates) passes them,
+    then run through the alert rules in (ts, reading_id) order; a deadline
+    fires once the watermark reaches it.
+    """
+    import json
+    from eventide.operators.alerts import RISE_MESSAGE_PREFIX, RISE_MESSAGE_SUFFIX
+    ship_package(readings.sparkSession)
+    rows = (readings.where(F.col("temperature").isNotNull()).withWatermark("ts", max_delay)
+            .select("sensor_id", "reading_id", "ts", "temperature"))
+    d_us = duration_ms * 1000
+
+    def run(key, batches, state):
+        sensor = key[0]
+        prev, deadline, buffered = None, None, []
+        if state.exists:
+            prev, deadline, raw = state.get
+            prev = None if prev is None or pd.isna(prev) else float(prev)
+            deadline = None if deadline is None or pd.isna(deadline) else int(deadline)
+            buffered = json.loads(raw)
+        for pdf in batches:
+            if len(pdf):
+                for rid, tt, v in zip(pdf["reading_id"], _us(pdf["ts"]), pdf["temperature"]):
+                    buffered.append([int(tt), int(rid), float(v)])
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        buffered.sort()
+        ready = [e for e in buffered if e[0] <= wm_us]
+        buffered = [e for e in buffered if e[0] > wm_us]
+        alerts = []
+        for tt, _, v in ready:
+            if deadline is not None and deadline <= tt:
+                alerts.append(deadline)
+                deadline = None
+            if prev is None or v < prev:
+                deadline = None
+            elif v > prev and deadline is None:
+                deadline = tt + d_us
+            prev = v
+        if deadline is not None and deadline <= wm_us and not any(
+                e[0] <= deadline for e in buffered):
+            alerts.append(deadline)
+            deadline = None
+        state.update((prev, deadline, json.dumps(buffered)))
+        wake = [e[0] for e in buffered[:1]] + ([deadline] if deadline is not None else [])
+        if wake:
+            state.setTimeoutTimestamp(max(min(wake) // 1000 - 1, state.getCurrentWatermarkMs() + 1))
+        if alerts:
+            msg = RISE_MESSAGE_PREFIX + sensor + RISE_MESSAGE_SUFFIX
+            yield pd.DataFrame({"sensor_id": sensor, "alert_ts": [_ts(a) for a in alerts],
+                                "message": msg})
+
+    return rows.groupBy("sensor_id").applyInPandasWithState(
+        run, ALERT_OUTPUT, "prev double, deadline long, buffered string", "append",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+GATE_OUTPUT = ("reading_id long, sensor_id string, ts timestamp, temperature double, "
+               "arrival timestamp")
+
+
+def gate_stream(readings: DataFrame, switches: DataFrame, max_delay: str = "1 hour",
+                switch_delay: str = "1 second") -> DataFrame:
+    """Readings forwarded while a switch of their sensor holds it open, from a
+    reading stream in arrival order and a switch stream in time order.
+
+    A reading is decided once the watermark (the lower of both inputs') has
+    passed it, when every switch that could open it has arrived; openings
+    that end before the watermark are dropped from state.
+    """
+    import json
+    ship_package(readings.sparkSession)
+    null_l, null_d = F.lit(None).cast("long"), F.lit(None).cast("double")
+    rd = (readings.withWatermark("ts", max_delay)
+          .select("sensor_id", F.lit(1).alias("kind"), "reading_id", "ts", "temperature",
+                  "arrival", null_l.alias("duration_ms")))
+    sw = (switches.withWatermark("ts", switch_delay)
+          .select("sensor_id", F.lit(0).alias("kind"), null_l.alias("reading_id"), "ts",
+                  null_d.alias("temperature"), F.lit(None).cast("timestamp").alias("arrival"),
+                  F.col("duration_ms").cast("long").alias("duration_ms")))
+
+    def run(key, batches, state):
+        sensor = key[0]
+        opens, waiting = [], []
+        if state.exists:
+            opens, waiting = json.loads(state.get[0]), json.loads(state.get[1])
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            t = _us(pdf["ts"])
+            arr = pdf["arrival"]
+            for i, kind in enumerate(pdf["kind"]):
+                if kind == 0:
+                    d = pdf["duration_ms"].iat[i]
+                    if not pd.isna(d) and d > 0:
+                        opens.append([int(t[i]), int(t[i]) + int(d) * 1000])
+                else:
+                    temp = pdf["temperature"].iat[i]
+                    waiting.append([int(t[i]), int(pdf["reading_id"].iat[i]),
+                                    None if pd.isna(temp) else float(temp),
+                                    None if pd.isna(arr.iat[i]) else int(
+                                        pd.Timestamp(arr.iat[i]).value // 1000)])
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        ready = [r for r in waiting if r[0] <= wm_us]
+        waiting = sorted(r for r in waiting if r[0] > wm_us)
+        passed = [r for r in ready if any(s <= r[0] < e for s, e in opens)]
+        opens = [o for o in opens if o[1] > wm_us]
+        if opens or waiting:
+            state.update((json.dumps(opens), json.dumps(waiting)))
+            if waiting:
+                state.setTimeoutTimestamp(max(waiting[0][0] // 1000 - 1,
+                                              state.getCurrentWatermarkMs() + 1))
+        else:
+            state.remove()
+        if passed:
+            yield pd.DataFrame({"reading_id": [r[1] for r in passed], "sensor_id": sensor,
+                                "ts": [_ts(r[0]) for r in passed],
+                                "temperature": [r[2] for r in passed],
+                                "arrival": [_ts(r[3]) for r in passed]})
+
+    return sw.unionByName(rd).groupBy("sensor_id").applyInPandasWithState(
+        run, GATE_OUTPUT, "opens string, waiting string", "append",
+        GroupStateTimeout.EventTimeTimeout)
