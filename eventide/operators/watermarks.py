@@ -6,8 +6,8 @@ the whole table, and an unpartitioned ``Window.orderBy`` would move every
 row into one task. Instead the order is cut into contiguous buckets:
 
 1. bucket bounds are approximate quantiles of the leading order column
-   (a bounded list: one value per bucket), and ``Bucketizer`` assigns each
-   row its bucket by binary search;
+   (``percentile_approx``, a bounded list: one value per bucket), and
+   ``Bucketizer`` assigns each row its bucket by binary search;
 2. each bucket's maximum is aggregated (one row per bucket) and an exclusive
    running maximum over that small table gives what precedes each bucket;
    it is broadcast back, its size bounded by the bucket count;
@@ -47,9 +47,10 @@ def order_buckets(df: DataFrame, order_col: str, buckets: int | None = None,
     if n <= 1:
         return keyed.withColumn("_bucket", F.lit(0)).drop("_okey")
     source = bounds_from if bounds_from is not None else df
-    probe = source.select(_sort_key(source, order_col).alias("_okey"))
-    bounds = probe.approxQuantile("_okey", [i / n for i in range(1, n)], 1.0 / (4 * n))
-    splits = [-_INF] + sorted(set(b for b in bounds if b == b)) + [_INF]
+    probs = [i / n for i in range(1, n)]
+    bounds = source.agg(F.percentile_approx(_sort_key(source, order_col), probs,
+                                            max(1_000, 16 * n)).alias("b")).first()["b"] or []
+    splits = [-_INF] + sorted(set(b for b in bounds if b is not None and b == b)) + [_INF]
     if len(splits) < 3:
         return keyed.withColumn("_bucket", F.lit(0)).drop("_okey")
     bucketizer = Bucketizer(splits=splits, inputCol="_okey", outputCol="_bucketd",

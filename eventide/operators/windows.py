@@ -47,8 +47,11 @@ def sliding_window_starts(ts: Column | str, size, slide) -> Column:
     t = epoch_us(ts)
     last = floor_to(t, slide_us)
     n = -(-size_us // slide_us)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                         lambda k: last - k.cast("long") * F.lit(slide_us))
+    if n <= PANE_RATIO_THRESHOLD:
+        starts = F.array(*[last - F.lit(k * slide_us) for k in range(n)])
+    else:
+        starts = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
+                             lambda k: last - k.cast("long") * F.lit(slide_us))
     if size_us % slide_us:
         starts = F.filter(starts, lambda s: s + F.lit(size_us) > t)
     return starts
