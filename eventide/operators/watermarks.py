@@ -78,8 +78,11 @@ def max_before(df: DataFrame, value: Column | str, order_cols: list[str],
                .rowsBetween(Window.unboundedPreceding, -1))
     local = joined.withColumn("_local", F.max("_v").over(running))
     if not unique_order:
+        # Every row of a tie group takes the value of the group's first row;
+        # a null there (nothing earlier in the bucket) must win the minimum.
         tie = Window.partitionBy("_bucket", *order_cols)
-        local = local.withColumn("_local", F.min("_local").over(tie))
+        first = F.struct(F.col("_local").isNotNull().alias("k"), F.col("_local").alias("v"))
+        local = local.withColumn("_local", F.min(first).over(tie)["v"])
     return (local.withColumn(out_col, F.greatest(F.col("_before"), F.col("_local")))
                  .drop("_bucket", "_v", "_before", "_local"))
 

@@ -152,6 +152,14 @@ def test_max_before_independent_of_buckets(spark):
     assert {r[2] for r in tied} == {max(v for o, v in rows if o < 150)}
 
 
+def test_max_before_ties_at_bucket_start(spark):
+    df = spark.createDataFrame([(1, 1, 5), (2, 9, 7), (2, 9, 7), (3, 1, 1)], "o long, r long, v long")
+    for b in (1, 2, 3):
+        got = sorted(tuple(x) for x in max_before(df, "v", ["o", "r"], "p", buckets=b)
+                     .select("o", "v", "p").collect())
+        assert got == [(1, 5, None), (2, 7, 5), (2, 7, 5), (3, 1, 7)]
+
+
 def test_allowed_lateness_example(spark):
     rows = [(i, at(s), "k") for i, s in enumerate([1, 12, 3, 16, 4])]
     df = spark.createDataFrame(rows, "arrival long, ts timestamp, key string")
