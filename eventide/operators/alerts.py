@@ -11,7 +11,7 @@ Per key, in (ts, tiebreak) order, with at most one pending deadline:
 
 Batch form without a per-key loop: a fall starts a *segment*; only the next
 fall can clear a deadline, so a deadline fires iff it is not after the next
-segment's first row. Inside a segment, rises at least ``duration`` apart
+fall. Inside a segment, rises at least ``duration`` apart
 always start afresh (the previous deadline has fired by then), so rises are
 cut into *clusters* at such gaps and only a cluster's sorted rise times are
 folded into deadlines: a rise at or after the last deadline sets the next.
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us
+from eventide.operators.watermarks import keyed_max_before
 
 # Alert text: "sensor <id> has been rising for 1 s".
 RISE_MESSAGE_PREFIX = "传感器id为:"
@@ -32,33 +33,50 @@ RISE_MESSAGE_SUFFIX = "的传感器温度值已经连续1s上升了。"
 
 
 def rising_alerts(df: DataFrame, key: str, value: str, ts: str = "ts",
-                  tiebreak: str | None = None, duration="1 second") -> DataFrame:
-    """``(key, alert_ts)`` for every deadline that fires."""
+                  tiebreak: str | None = None, duration="1 second",
+                  bucket="1 minute") -> DataFrame:
+    """``(key, alert_ts)`` for every deadline that fires.
+
+    Every step is a running maximum per key over earlier rows
+    (``keyed_max_before``), computed per (key, time bucket): the previous
+    value, the last rise and the last fall before each rise, the cluster
+    start, and the next fall (a maximum in reverse order). Only the rise
+    times of one cluster are folded together.
+    """
     d_us = duration_us(duration)
-    order = [ts] + ([tiebreak] if tiebreak else [])
-    rows = (df.where(F.col(value).isNotNull())
-              .select(key, *order, F.unix_micros(F.col(ts)).alias("_t"), value))
-    fwd = Window.partitionBy(key).orderBy(*order)
-    prev = F.lag(value).over(fwd)
-    marked = (rows.withColumn("_prev", prev)
-                  .withColumn("_fall", F.col("_prev").isNull() | (F.col(value) < F.col("_prev")))
-                  .withColumn("_rise", F.col(value) > F.col("_prev")))
-    # Time of the next fall after each row: running minimum in reverse order.
-    back = (Window.partitionBy(key).orderBy(*[F.desc(c) for c in order])
-            .rowsBetween(Window.unboundedPreceding, -1))
-    marked = marked.withColumn("_next_fall", F.min(F.when(F.col("_fall"), F.col("_t"))).over(back))
-    marked = marked.withColumn(
-        "_segment", F.sum(F.col("_fall").cast("int")).over(
-            fwd.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    rises = marked.where(F.col("_rise")).select(key, "_segment", "_t", "_next_fall", *order)
-    in_segment = Window.partitionBy(key, "_segment").orderBy(*order)
-    gap = F.col("_t") - F.lag("_t").over(in_segment)
-    rises = rises.withColumn("_new", F.coalesce(gap >= d_us, F.lit(True)).cast("int"))
-    rises = rises.withColumn("_cluster", F.sum("_new").over(
-        in_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    clusters = rises.groupBy(key, "_segment", "_cluster").agg(
+    tb = tiebreak or "_rowid"
+    rows = df.where(F.col(value).isNotNull())
+    if tiebreak is None:
+        rows = rows.withColumn("_rowid", F.lit(0))
+    rows = rows.select(key, ts, tb, value, F.unix_micros(F.col(ts)).alias("_t"))
+    order = [ts, tb]
+    prev = keyed_max_before(rows, key, ts, order,
+                            {"_prev": F.struct(F.col("_t"), F.col(tb), F.col(value))}, bucket)
+    marked = (prev.withColumn("_pv", F.col("_prev")[value]).drop("_prev")
+              .withColumn("_fall", F.col("_pv").isNull() | (F.col(value) < F.col("_pv")))
+              .withColumn("_rise", F.col(value) > F.col("_pv")))
+    # Last rise and last fall before each row, in one pass.
+    around = keyed_max_before(marked, key, ts, order, {
+        "_last_rise": F.when(F.col("_rise"), F.col("_t")),
+        "_last_fall": F.when(F.col("_fall"), F.col("_t"))}, bucket)
+    # Next fall after each row: the same maximum over negated times in reverse.
+    rev = (around.withColumn("_nt", -F.col("_t")).withColumn("_ntb", -F.col(tb))
+           .withColumn("_nts", F.timestamp_micros(-F.col("_t"))))
+    ahead = keyed_max_before(rev, key, "_nts", ["_nts", "_ntb"],
+                             {"_nf": F.when(F.col("_fall"), F.col("_nt"))}, bucket)
+    rises = (ahead.where("_rise")
+             .withColumn("_next_fall", -F.col("_nf"))
+             .withColumn("_start", F.col("_last_rise").isNull()
+                         | (F.col("_last_fall") > F.col("_last_rise"))
+                         | (F.col("_t") - F.col("_last_rise") >= d_us)))
+    # Cluster id: time of the latest cluster-starting rise up to this one.
+    starts = keyed_max_before(rises, key, ts, order,
+                              {"_cs": F.when(F.col("_start"), F.col("_t"))}, bucket)
+    starts = starts.withColumn("_cluster", F.when(F.col("_start"), F.col("_t"))
+                               .otherwise(F.col("_cs")))
+    clusters = starts.groupBy(key, "_cluster").agg(
         F.sort_array(F.collect_list("_t")).alias("_times"),
-        F.first("_next_fall").alias("_next_fall"))
+        F.min("_next_fall").alias("_next_fall"))
     init = F.struct(F.lit(None).cast("long").alias("last"),
                     F.array().cast("array<long>").alias("out"))
 

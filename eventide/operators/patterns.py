@@ -2,8 +2,9 @@
 match a list of stage predicates in order, spanning less than ``within``.
 
 Matches may overlap (three adjacent failures give two two-stage matches).
-Each stage is a ``lag`` of the same ordered window, so detection is one
-sorted pass per key with no per-key state.
+Each earlier stage is the latest earlier event of the key (for the first
+stage back) or that event's own previous event (further back), found with
+running maxima of ordered structs.
 """
 
 from __future__ import annotations
@@ -12,31 +13,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us
+from eventide.operators.watermarks import keyed_max_before
 
 
 def consecutive_pattern(df: DataFrame, key: str, order_cols: list[str],
                         stage: Column, stages: int, within, ts: str = "ts",
-                        carry: list[str] | None = None) -> DataFrame:
+                        carry: list[str] | None = None, bucket="1 minute") -> DataFrame:
     """Rows that complete a match of ``stages`` adjacent events all satisfying
     ``stage`` with ``last.ts - first.ts < within``.
 
     For every earlier stage ``i`` (1-based) and column ``c`` in ``carry`` the
-    result has ``stage{i}_{c}``.
+    result has ``stage{i}_{c}``. ``order_cols[0]`` must be ``ts``; the
+    previous events come from running maxima per (key, time bucket)
+    (``keyed_max_before``), so a very active key is spread over many tasks.
     """
-    w = Window.partitionBy(key).orderBy(*order_cols)
     within_us = duration_us(within)
     carry = carry or []
-    marked = df.withColumn("_ok", F.coalesce(stage, F.lit(False)))
+    rows = (df.withColumn("_ok", F.coalesce(stage, F.lit(False)))
+              .withColumn("_t", F.unix_micros(F.col(ts))))
+    payload = ["_ok", "_t", *carry]
+    orders = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)]
+    current = F.struct(*orders, F.struct(*[F.col(c) for c in payload]).alias("p"))
+    rows = rows.withColumn("_lag0", current)
+    for back in range(1, stages):
+        rows = keyed_max_before(rows, key, ts, order_cols, {f"_lag{back}": F.col(f"_lag{back - 1}")},
+                                bucket)
+        if back < stages - 1:
+            # This row's view of ``back`` events ago, keyed by its own order,
+            # for the next pass to read as ``back + 1`` events ago.
+            rows = rows.withColumn(f"_lag{back}", F.struct(
+                *orders, F.col(f"_lag{back}")["p"].alias("p")))
     cond = F.col("_ok")
-    extra = []
     for back in range(1, stages):
-        cond = cond & F.coalesce(F.lag("_ok", back).over(w), F.lit(False))
-        for c in carry:
-            extra.append(F.lag(c, back).over(w).alias(f"stage{stages - back}_{c}"))
-    first_t = F.lag(F.unix_micros(F.col(ts)), stages - 1).over(w)
-    span_ok = (F.unix_micros(F.col(ts)) - first_t) < within_us
-    out = marked.select("*", *extra, (cond & F.coalesce(span_ok, F.lit(False))).alias("_match"))
-    return out.where("_match").drop("_ok", "_match")
+        cond = cond & F.coalesce(F.col(f"_lag{back}")["p"]["_ok"], F.lit(False))
+    first_t = F.col(f"_lag{stages - 1}")["p"]["_t"]
+    cond = cond & F.coalesce((F.col("_t") - first_t) < within_us, F.lit(False))
+    extra = [F.col(f"_lag{back}")["p"][c].alias(f"stage{stages - back}_{c}")
+             for back in range(1, stages) for c in carry]
+    out = rows.where(cond).select(*df.columns, *extra)
+    return out
 
 
 def running_list(df: DataFrame, key: str, order_cols: list[str], col: str,

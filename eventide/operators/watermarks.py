@@ -129,3 +129,33 @@ def counts_in_window(window_end: Column, watermark: str = "watermark") -> Column
     window's last instant (end minus 1 ms)."""
     last = F.timestamp_micros(F.unix_micros(window_end) - F.lit(1000))
     return F.col(watermark).isNull() | (F.col(watermark) < last)
+
+
+def keyed_max_before(df: DataFrame, key: str, ts: str, order_cols: list[str],
+                     values: dict, bucket="1 minute") -> DataFrame:
+    """Per key, running maxima over the key's rows strictly earlier in
+    ``order_cols`` order (``order_cols[0]`` must be the timestamp ``ts``).
+
+    ``values`` maps output names to column expressions (nulls ignored; use a
+    struct to fetch the latest earlier row). Rows are partitioned by
+    ``(key, time bucket)``, so one hot key is spread over as many tasks as it
+    has buckets; what earlier buckets contribute comes from a per-bucket
+    table (one row per key and bucket in use) prefixed per key.
+    """
+    width = duration_us(bucket)
+    names = list(values)
+    b = df.withColumn("_kb", F.floor(F.unix_micros(F.col(ts)) / F.lit(width)).cast("long"))
+    for n in names:
+        b = b.withColumn(f"_v_{n}", values[n])
+    per_bucket = b.groupBy(key, "_kb").agg(*[F.max(f"_v_{n}").alias(f"_m_{n}") for n in names])
+    earlier = Window.partitionBy(key).orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(key, "_kb", *[F.max(f"_m_{n}").over(earlier).alias(f"_c_{n}")
+                                              for n in names])
+    joined = b.join(carried, [key, "_kb"], "left")
+    running = (Window.partitionBy(key, "_kb").orderBy(*order_cols)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    for n in names:
+        joined = joined.withColumn(n, F.greatest(F.col(f"_c_{n}"),
+                                                 F.max(f"_v_{n}").over(running)))
+    drop = ["_kb"] + [f"_v_{n}" for n in names] + [f"_c_{n}" for n in names]
+    return joined.drop(*drop)
