@@ -315,3 +315,28 @@ FROM (SELECT window_end, item_id, view_count,
       FROM ({HOT_ITEMS_JOB_COUNTS_SQL}))
 WHERE rank <= 3 GROUP BY window_end
 """
+
+
+BEHAVIORS = ("pv", "cart", "fav", "buy")
+
+
+def behavior_funnel_hourly(spark: SparkSession, folder: str, size="1 hour") -> DataFrame:
+    """Per tumbling UTC hour: page views, cart adds, favourites and purchases
+    (exact behaviour text) and distinct users with any valid row."""
+    rows = with_tumbling_window(behavior_rows(spark, folder), "ts", size)
+    counts = [F.count(F.when(F.col("behavior") == b, 1)).alias(f"{b}_count") for b in BEHAVIORS]
+    return rows.groupBy("window_start", "window_end").agg(
+        *counts, F.countDistinct("user_id").alias("users"))
+
+
+BEHAVIOR_FUNNEL_HOURLY_SQL = f"""
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 3600000000) AS window_end,
+       count(*) FILTER (WHERE behavior = 'pv') AS pv_count,
+       count(*) FILTER (WHERE behavior = 'cart') AS cart_count,
+       count(*) FILTER (WHERE behavior = 'fav') AS fav_count,
+       count(*) FILTER (WHERE behavior = 'buy') AS buy_count,
+       count(DISTINCT user_id) AS users
+FROM (SELECT {window_start_sql("epoch_us(ts)", 3_600_000_000)} AS ws, behavior, user_id
+      FROM ({BEHAVIOR_ROWS_SQL}))
+GROUP BY ws
+"""

@@ -22,6 +22,7 @@ PAIRS = [
     (clickstream.uv_bitmap_undercount_audit, clickstream.UV_BITMAP_UNDERCOUNT_AUDIT_SQL),
     (clickstream.ascending_watermark_audit, clickstream.ASCENDING_WATERMARK_AUDIT_SQL),
     (clickstream.replay_payload, clickstream.REPLAY_PAYLOAD_SQL),
+    (clickstream.behavior_funnel_hourly, clickstream.BEHAVIOR_FUNNEL_HOURLY_SQL),
     (web.ingest_access_log, web.INGEST_ACCESS_LOG_SQL),
     (web.access_log_quarantine, web.ACCESS_LOG_QUARANTINE_SQL),
     (web.url_view_counts, web.URL_VIEW_COUNTS_SQL),
