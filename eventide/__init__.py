@@ -12,4 +12,4 @@ Subpackages:
 * ``sinks``     - topic, search-index, key-value and table writers.
 """
 
-__all__ = ["session"]
+__all__ = ["cli", "functions", "operators", "plans", "session", "sinks", "sources", "streaming"]

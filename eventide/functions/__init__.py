@@ -1,8 +1,12 @@
 """Column expressions shared by the operators."""
 
-from eventide.functions.timecols import (  # noqa: F401
-    duration_us, epoch_us, floor_to, from_epoch_us, format_compact, format_report,
-    utc_day,
+from eventide.functions.hashing import bitmap_offset
+from eventide.functions.text import space_tokens
+from eventide.functions.timecols import (
+    duration_us, epoch_us, floor_to, format_compact, format_report, from_epoch_us, utc_day,
 )
-from eventide.functions.hashing import bitmap_offset  # noqa: F401
-from eventide.functions.text import space_tokens  # noqa: F401
+
+__all__ = [
+    "bitmap_offset", "duration_us", "epoch_us", "floor_to", "format_compact", "format_report",
+    "from_epoch_us", "space_tokens", "utc_day",
+]

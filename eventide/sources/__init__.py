@@ -1,8 +1,14 @@
 """Readers and strict parsers for raw event logs."""
 
-from eventide.sources.tables import read_table  # noqa: F401
-from eventide.sources.lines import scan_text_lines  # noqa: F401
-from eventide.sources.parsers import (  # noqa: F401
-    parse_access_log, parse_keyed_times, parse_user_behavior, parse_transaction_lines,
+from eventide.sources.lines import scan_text_lines, source_kafka
+from eventide.sources.parsers import (
+    parse_access_log, parse_keyed_times, parse_transaction_lines, parse_user_behavior,
     render_payment_lines, render_receipt_lines,
 )
+from eventide.sources.tables import read_table
+
+__all__ = [
+    "parse_access_log", "parse_keyed_times", "parse_transaction_lines", "parse_user_behavior",
+    "read_table", "render_payment_lines", "render_receipt_lines", "scan_text_lines",
+    "source_kafka",
+]
