@@ -11,24 +11,30 @@ state machine reduces to adjacent pairs in the key's order: an event is
 *consumed* (paired with its predecessor) iff the predecessor is of the other
 side, at most ``tolerance`` earlier, and not consumed itself. Along a run of
 such links consumption alternates, starting with the second event of the
-run. The outcome of every event then follows from its neighbours, with
-``lag``/``lead`` over one sorted pass per key and no per-key loop.
+run. The outcome of every event then follows from its neighbours and its
+position in the run, with no per-key loop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us
+from eventide.operators.watermarks import MAX_ROWS_PER_KEY, largest_key_fits, running_before
 
 
 def reconcile(payments: DataFrame, receipts: DataFrame, key: str = "tx_id",
-              tolerance="5 seconds") -> DataFrame:
+              tolerance="5 seconds", bucket="1 minute",
+              max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
     """All reports: status, tx_id, pay_event_id, pay_ts, receipt_ts, pay_channel.
 
     ``payments`` needs ``key, event_id, ts``; ``receipts`` needs
-    ``key, pay_channel, ts``.
+    ``key, pay_channel, ts``. Neighbours and positions are running maxima,
+    minima and counts over each id's earlier (or later) events: over one
+    sorted pass per id when every id has at most ``max_rows_per_key``
+    events, otherwise per (id, time bucket), which spreads a busy id over
+    many tasks (``running_before``).
     """
     tol = duration_us(tolerance)
     null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("long")
@@ -37,31 +43,36 @@ def reconcile(payments: DataFrame, receipts: DataFrame, key: str = "tx_id",
                         F.col("ts"))
     r = receipts.select(F.col(key).alias("k"), F.lit(1).alias("side"), null_l.alias("eid"),
                         F.col("pay_channel").alias("chan"), F.col("ts"))
-    ev = p.unionByName(r).withColumn("t", F.unix_micros("ts"))
-    w = Window.partitionBy("k").orderBy("t", "side", "eid", "chan")
-    run_w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = (ev.withColumn("p_side", F.lag("side").over(w))
-            .withColumn("p_t", F.lag("t").over(w))
-            .withColumn("p_eid", F.lag("eid").over(w))
-            .withColumn("p_chan", F.lag("chan").over(w))
-            .withColumn("p_ts", F.lag("ts").over(w))
-            .withColumn("n_side", F.lead("side").over(w))
-            .withColumn("n_t", F.lead("t").over(w))
-            .withColumn("rn", F.row_number().over(w)))
-    link = F.coalesce((F.col("p_side") != F.col("side")) & (F.col("t") - F.col("p_t") <= tol),
-                      F.lit(False))
+    # Identical copies of an event get a copy index, so that every pass
+    # below sees one and the same order.
+    ev = (p.unionByName(r).groupBy("k", "side", "eid", "chan", "ts")
+          .agg(F.count(F.lit(1)).alias("_copies"))
+          .withColumn("ci", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+          .drop("_copies").withColumn("t", F.unix_micros("ts")))
+    order = ["ts", "side", "eid", "chan", "ci"]
+    row = F.struct(*[F.col(c) for c in order], F.col("t"))
+    link = F.coalesce((F.col("prev.side") != F.col("side"))
+                      & (F.col("t") - F.col("prev.t") <= tol), F.lit(False))
+    spread = not largest_key_fits(ev, ["k"], max_rows_per_key)
+    ev = running_before(ev, "k", "ts", order, maxima={"prev": row}, sums={"rn": F.lit(1)},
+                        bucket=bucket, spread=spread)
+    ev = running_before(ev, "k", "ts", order, minima={"next": row}, bucket=bucket,
+                        descending=True, spread=spread)
     ev = ev.withColumn("link", link)
-    ev = ev.withColumn("head", F.max(F.when(~F.col("link"), F.col("rn"))).over(run_w))
-    ev = ev.withColumn("consumed", ((F.col("rn") - F.col("head")) % 2) == 1)
+    ev = running_before(ev, "k", "ts", order,
+                        maxima={"head_before": F.when(~F.col("link"), F.col("rn"))},
+                        bucket=bucket, spread=spread)
+    head = F.when(~F.col("link"), F.col("rn")).otherwise(F.col("head_before"))
+    ev = ev.withColumn("consumed", ((F.col("rn") - head) % 2) == 1)
     is_pay = F.col("side") == 0
     matched = ev.where("consumed").select(
         F.lit("matched").alias("status"), F.col("k").alias("tx_id"),
-        F.when(is_pay, F.col("eid")).otherwise(F.col("p_eid")).alias("pay_event_id"),
-        F.when(is_pay, F.col("ts")).otherwise(F.col("p_ts")).alias("pay_ts"),
-        F.when(is_pay, F.col("p_ts")).otherwise(F.col("ts")).alias("receipt_ts"),
-        F.when(is_pay, F.col("p_chan")).otherwise(F.col("chan")).alias("pay_channel"))
-    soon = F.coalesce(F.col("n_t") - F.col("t") <= tol, F.lit(False))
-    pending = ev.where(~F.col("consumed") & ~(soon & (F.col("n_side") != F.col("side"))))
+        F.when(is_pay, F.col("eid")).otherwise(F.col("prev.eid")).alias("pay_event_id"),
+        F.when(is_pay, F.col("ts")).otherwise(F.col("prev.ts")).alias("pay_ts"),
+        F.when(is_pay, F.col("prev.ts")).otherwise(F.col("ts")).alias("receipt_ts"),
+        F.when(is_pay, F.col("prev.chan")).otherwise(F.col("chan")).alias("pay_channel"))
+    soon = F.coalesce(F.col("next.t") - F.col("t") <= tol, F.lit(False))
+    pending = ev.where(~F.col("consumed") & ~(soon & (F.col("next.side") != F.col("side"))))
     status = F.when(soon, F.lit("superseded")).when(is_pay, F.lit("unmatched_payment")) \
               .otherwise(F.lit("unmatched_receipt"))
     left_over = pending.select(

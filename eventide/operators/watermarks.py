@@ -131,31 +131,89 @@ def counts_in_window(window_end: Column, watermark: str = "watermark") -> Column
     return F.col(watermark).isNull() | (F.col(watermark) < last)
 
 
-def keyed_max_before(df: DataFrame, key: str, ts: str, order_cols: list[str],
-                     values: dict, bucket="1 minute") -> DataFrame:
-    """Per key, running maxima over the key's rows strictly earlier in
-    ``order_cols`` order (``order_cols[0]`` must be the timestamp ``ts``).
-
-    ``values`` maps output names to column expressions (nulls ignored; use a
-    struct to fetch the latest earlier row). Rows are partitioned by
+def keyed_running_before(df: DataFrame, key: str, ts: str, order_cols: list[str],
+                         maxima: dict | None = None, minima: dict | None = None,
+                         sums: dict | None = None, bucket="1 minute",
+                         descending: bool = False) -> DataFrame:
+    """Per key, running maxima, minima and sums over the key's rows strictly
+    before each row in ``order_cols`` order (reversed when ``descending``, to
+    look at later rows). ``order_cols[0]`` must be the timestamp ``ts``.
+
+    Each dict maps output names to column expressions (nulls ignored; use a
+    struct to fetch the nearest row). Rows are partitioned by
     ``(key, time bucket)``, so one hot key is spread over as many tasks as it
-    has buckets; what earlier buckets contribute comes from a per-bucket
-    table (one row per key and bucket in use) prefixed per key.
+    has buckets; what other buckets contribute comes from a per-bucket table
+    (one row per key and bucket in use) prefixed per key.
     """
     width = duration_us(bucket)
-    names = list(values)
+    specs = ([(n, e, "max") for n, e in (maxima or {}).items()]
+             + [(n, e, "min") for n, e in (minima or {}).items()]
+             + [(n, e, "sum") for n, e in (sums or {}).items()])
+    agg = {"max": F.max, "min": F.min, "sum": F.sum}
     b = df.withColumn("_kb", F.floor(F.unix_micros(F.col(ts)) / F.lit(width)).cast("long"))
-    for n in names:
-        b = b.withColumn(f"_v_{n}", values[n])
-    per_bucket = b.groupBy(key, "_kb").agg(*[F.max(f"_v_{n}").alias(f"_m_{n}") for n in names])
-    earlier = Window.partitionBy(key).orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(key, "_kb", *[F.max(f"_m_{n}").over(earlier).alias(f"_c_{n}")
-                                              for n in names])
+    for n, e, _ in specs:
+        b = b.withColumn(f"_v_{n}", e)
+    per_bucket = b.groupBy(key, "_kb").agg(*[agg[k](f"_v_{n}").alias(f"_m_{n}")
+                                            for n, _, k in specs])
+    kb = F.desc("_kb") if descending else F.asc("_kb")
+    earlier = Window.partitionBy(key).orderBy(kb).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(key, "_kb", *[agg[k](f"_m_{n}").over(earlier).alias(f"_c_{n}")
+                                              for n, _, k in specs])
     joined = b.join(carried, [key, "_kb"], "left")
-    running = (Window.partitionBy(key, "_kb").orderBy(*order_cols)
+    order = [F.desc(c) if descending else F.asc(c) for c in order_cols]
+    running = (Window.partitionBy(key, "_kb").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, -1))
-    for n in names:
-        joined = joined.withColumn(n, F.greatest(F.col(f"_c_{n}"),
-                                                 F.max(f"_v_{n}").over(running)))
-    drop = ["_kb"] + [f"_v_{n}" for n in names] + [f"_c_{n}" for n in names]
+    for n, _, k in specs:
+        local = agg[k](f"_v_{n}").over(running)
+        carry = F.col(f"_c_{n}")
+        if k == "max":
+            joined = joined.withColumn(n, F.greatest(carry, local))
+        elif k == "min":
+            joined = joined.withColumn(n, F.least(carry, local))
+        else:
+            joined = joined.withColumn(n, F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0)))
+    drop = ["_kb"] + [f"_v_{n}" for n, _, _ in specs] + [f"_c_{n}" for n, _, _ in specs]
     return joined.drop(*drop)
+
+
+def keyed_max_before(df: DataFrame, key: str, ts: str, order_cols: list[str],
+                     values: dict, bucket="1 minute") -> DataFrame:
+    """Per key, running maxima over earlier rows (see ``keyed_running_before``)."""
+    return keyed_running_before(df, key, ts, order_cols, maxima=values, bucket=bucket)
+
+
+# Rows one key may have for a plain per-key window (one sorted task per key).
+MAX_ROWS_PER_KEY = 5_000_000
+
+
+def largest_key_fits(df: DataFrame, keys: list[str], limit: int | None) -> bool:
+    """Whether no key has more than ``limit`` rows (one aggregation pass).
+    ``limit=None`` skips the check and answers yes; ``0`` answers no."""
+    if limit is None:
+        return True
+    if limit <= 0:
+        return False
+    biggest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return biggest is None or biggest <= limit
+
+
+def running_before(df: DataFrame, key: str, ts: str, order_cols: list[str],
+                   maxima: dict | None = None, minima: dict | None = None,
+                   sums: dict | None = None, bucket="1 minute", descending: bool = False,
+                   spread: bool = True) -> DataFrame:
+    """Running aggregates over each key's strictly earlier rows: spread over
+    (key, time bucket) tasks (``keyed_running_before``), or, with
+    ``spread=False``, as plain window frames over one sorted pass per key."""
+    if spread:
+        return keyed_running_before(df, key, ts, order_cols, maxima, minima, sums, bucket,
+                                    descending)
+    order = [F.desc(c) if descending else F.asc(c) for c in order_cols]
+    w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    out = df
+    for n, e in (maxima or {}).items():
+        out = out.withColumn(n, F.max(e).over(w))
+    for n, e in (minima or {}).items():
+        out = out.withColumn(n, F.min(e).over(w))
+    for n, e in (sums or {}).items():
+        out = out.withColumn(n, F.coalesce(F.sum(e).over(w), F.lit(0)))
+    return out

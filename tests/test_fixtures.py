@@ -94,6 +94,20 @@ def test_fail_pairs_overlap_and_breaks(spark):
     assert sorted((r.stage1_login_id, r.login_id) for r in m.collect()) == [(1, 2), (2, 3)]
 
 
+def test_fail_patterns_spread_over_buckets(spark):
+    rows = [(i, "1", f"a{i}", "fail" if i % 4 else "success", at(i * 3)) for i in range(40)]
+    df = _logins(spark, rows)
+    for stages in (2, 3):
+        plain = consecutive_pattern(df, "user_id", ["ts", "login_id"],
+                                    F.col("event_type") == "fail", stages, "10 seconds",
+                                    carry=["login_id"], max_rows_per_key=None)
+        spread = consecutive_pattern(df, "user_id", ["ts", "login_id"],
+                                     F.col("event_type") == "fail", stages, "10 seconds",
+                                     carry=["login_id"], bucket="5 seconds", max_rows_per_key=0)
+        assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, spread.collect()))
+        assert plain.count() > 0
+
+
 def test_running_list_keeps_nulls(spark):
     df = _logins(spark, [(1, "1", "a", "fail", at(0)), (2, "1", None, "fail", at(1)),
                          (3, "1", "a", "fail", at(2))])
