@@ -137,20 +137,31 @@ def window_aggregate(df: DataFrame, keys: list[str], ts: str, size,
                          partial_schema.names)
 
     def finals(batches):
-        rows = []
-        for pdf in _sorted_groups(batches, group_cols):
-            acc = reduce(merge, (pickle.loads(b) for b in pdf["_acc"]))
-            value = result(acc)
-            first = pdf.iloc[0]
-            key = {k: first[k] for k in keys}
+        rows, group, accs = [], None, []
+
+        def close():
+            value = result(reduce(merge, (pickle.loads(b) for b in accs)))
+            key = dict(zip(keys, group[:len(keys)]))
+            start, end = group[len(keys)], group[len(keys) + 1]
             if finisher is not None:
-                rows.append(finisher(key, first["window_start"], first["window_end"], value))
+                rows.append(finisher(key, start, end, value))
             else:
-                rows.append({**key, "window_start": first["window_start"],
-                             "window_end": first["window_end"], "value": value})
+                rows.append({**key, "window_start": start, "window_end": end, "value": value})
+
+        for pdf in batches:
+            cols = [pdf[c].tolist() for c in group_cols]
+            for i, acc in enumerate(pdf["_acc"].tolist()):
+                g = tuple(c[i] for c in cols)
+                if g != group:
+                    if group is not None:
+                        close()
+                    group, accs = g, []
+                accs.append(acc)
             if len(rows) >= 10_000:
                 yield _frame(rows, out.names)
                 rows = []
+        if group is not None:
+            close()
         if rows:
             yield _frame(rows, out.names)
 
