@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us
-from eventide.operators.watermarks import MAX_ROWS_PER_KEY, largest_key_fits, running_before
+from eventide.operators.watermarks import largest_key_fits, running_before
 
 # Alert text: "sensor <id> has been rising for 1 s".
 RISE_MESSAGE_PREFIX = "传感器id为:"
@@ -34,7 +34,7 @@ RISE_MESSAGE_SUFFIX = "的传感器温度值已经连续1s上升了。"
 
 def rising_alerts(df: DataFrame, key: str, value: str, ts: str = "ts",
                   tiebreak: str | None = None, duration="1 second",
-                  bucket="1 minute", max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
+                  bucket="1 minute", max_rows_per_key: int | None | str = "auto") -> DataFrame:
     """``(key, alert_ts)`` for every deadline that fires.
 
     Every step is a running maximum per key over earlier rows: the previous

@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us
-from eventide.operators.watermarks import MAX_ROWS_PER_KEY, largest_key_fits, running_before
+from eventide.operators.watermarks import largest_key_fits, running_before
 
 
 def consecutive_pattern(df: DataFrame, key: str, order_cols: list[str],
                         stage: Column, stages: int, within, ts: str = "ts",
                         carry: list[str] | None = None, bucket="1 minute",
-                        max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
+                        max_rows_per_key: int | None | str = "auto") -> DataFrame:
     """Rows that complete a match of ``stages`` adjacent events all satisfying
     ``stage`` with ``last.ts - first.ts < within``.
 

@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us
-from eventide.operators.watermarks import MAX_ROWS_PER_KEY, largest_key_fits, running_before
+from eventide.operators.watermarks import largest_key_fits, running_before
 
 
 def reconcile(payments: DataFrame, receipts: DataFrame, key: str = "tx_id",
               tolerance="5 seconds", bucket="1 minute",
-              max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
+              max_rows_per_key: int | None | str = "auto") -> DataFrame:
     """All reports: status, tx_id, pay_event_id, pay_ts, receipt_ts, pay_channel.
 
     ``payments`` needs ``key, event_id, ts``; ``receipts`` needs

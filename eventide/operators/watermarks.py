@@ -184,13 +184,19 @@ def keyed_max_before(df: DataFrame, key: str, ts: str, order_cols: list[str],
 
 # Rows one key may have for a plain per-key window (one sorted task per key).
 MAX_ROWS_PER_KEY = 5_000_000
+# Session setting that overrides MAX_ROWS_PER_KEY, to size it from executor memory.
+MAX_ROWS_PER_KEY_CONF = "eventide.maxRowsPerKey"
 
 
-def largest_key_fits(df: DataFrame, keys: list[str], limit: int | None) -> bool:
+def largest_key_fits(df: DataFrame, keys: list[str], limit: int | None | str) -> bool:
     """Whether no key has more than ``limit`` rows (one aggregation pass).
-    ``limit=None`` skips the check and answers yes; ``0`` answers no."""
+    ``limit=None`` skips the check and answers yes; ``0`` answers no;
+    ``"auto"`` takes the session's ``eventide.maxRowsPerKey``, else
+    ``MAX_ROWS_PER_KEY``."""
     if limit is None:
         return True
+    if limit == "auto":
+        limit = int(df.sparkSession.conf.get(MAX_ROWS_PER_KEY_CONF, str(MAX_ROWS_PER_KEY)))
     if limit <= 0:
         return False
     biggest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]

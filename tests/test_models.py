@@ -107,3 +107,16 @@ def test_reconcile_random(spark, events, spread):
 
     want = reconcile_model([(a, b, us(c)) for a, b, c in pays], [(a, b, us(c)) for a, b, c in recs])
     assert got == want
+
+
+def test_hot_key_limit_comes_from_session(spark):
+    from eventide.operators.watermarks import MAX_ROWS_PER_KEY_CONF, largest_key_fits
+    df = spark.createDataFrame([(1,), (1,), (1,), (2,)], ["k"])
+    assert largest_key_fits(df, ["k"], "auto")
+    spark.conf.set(MAX_ROWS_PER_KEY_CONF, "2")
+    try:
+        assert not largest_key_fits(df, ["k"], "auto")
+        assert largest_key_fits(df, ["k"], 3)
+    finally:
+        spark.conf.unset(MAX_ROWS_PER_KEY_CONF)
+    assert largest_key_fits(df, ["k"], "auto")
