@@ -49,8 +49,12 @@ def _kept(staged: DataFrame, keep: list[str], fields: dict, valid: Column) -> Da
     exchange that spreads a small input over more tasks; a generator is not,
     so the parse runs where the rows already are spread out.
     """
-    row = F.struct(*[F.col(c) for c in keep], *[e.alias(n) for n, e in fields.items()])
-    return staged.select(F.inline(F.when(F.coalesce(valid, F.lit(False)), F.array(row))))
+    typed = staged.select(*keep, *[e.alias(n) for n, e in fields.items()],
+                          F.coalesce(valid, F.lit(False)).alias("_valid"))
+    # The fields are computed once in a projection (where common subexpressions
+    # are shared), and the generator only picks them up.
+    row = F.struct(*[F.col(c) for c in keep], *[F.col(n) for n in fields])
+    return typed.select(F.inline(F.when(F.col("_valid"), F.array(row))))
 
 
 def _rejected(staged: DataFrame, keep: list[str], valid: Column) -> DataFrame:
