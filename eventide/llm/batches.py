@@ -80,7 +80,8 @@ def train_in_one_task(examples: DataFrame, train: Callable, dtype: str = "<f4")
         yield pa.RecordBatch.from_arrays([pa.array([weights.astype(dtype).tobytes()], pa.binary())], ["w"])
 
     rows = examples.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
-    return np.frombuffer(rows.mapInArrow(task, "w binary").first()[0], dtype)
+    found = rows.mapInArrow(task, "w binary").first()
+    return np.frombuffer(found[0], dtype) if found else train(iter(())).astype(dtype)
 
 
 _LOWER = np.arange(256, dtype=np.uint8)
