@@ -14,6 +14,7 @@ import json
 import os
 import re
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,11 @@ from eventide.llm.batches import map_documents
 from eventide.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHE_WORDS = 400_000
+CACHE_WORDS = 600_000
 CACHE_LENGTH = 64
 
 # Below U+0500, Python and the tokenizers library agree on letters, digits and lower case.
-_PLAIN = re.compile("[\0-ӿ]*\\Z")
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-_SOLID = regex.compile(r"\S+")
+_PLAIN = re.compile("[\0-\u04ff]*\\Z")
 
 
 def tokenizer_json(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -66,8 +65,8 @@ def merge(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
 
 
 class WordBpe(dict):
-    """Ids of white-space separated pieces of text, as 32-bit little-endian
-    bytes, computed when first asked for. Short pieces are kept, up to a bound."""
+    """Ids of words as 32-bit little-endian bytes, computed when first asked for.
+    Short words are kept, up to a bound."""
 
     def __init__(self, content: str):
         super().__init__()
@@ -81,59 +80,55 @@ class WordBpe(dict):
         self.suffix = model["end_of_word_suffix"]
         self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): i
                       for i, m in enumerate(model["merges"])}
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.special = special
-        self.special_pattern = re.compile(
-            "(" + "|".join(re.escape(s) for s in sorted(special, key=len, reverse=True)) + ")")
-        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.split = regex.compile(pattern).findall
-        size = max([*self.vocab.values(), *special.values()]) + 1
-        self.names = np.full(size, "", object)
-        for token, i in [*self.vocab.items(), *special.items()]:
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self.special_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")")
+        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.names = np.full(max([*self.vocab.values(), *self.special.values()]) + 1, "", object)
+        for token, i in [*self.vocab.items(), *self.special.items()]:
             self.names[i] = token
         self.byte_names = _byte_names()
-        self.words: dict[str, bytes] = {}
 
-    def pieces(self, text: str) -> list[str]:
-        """The words of a text, their bytes written as the vocabulary writes them."""
+    def split(self, text: str) -> list[str]:
+        """The words of a text, normalized."""
         if _PLAIN.match(text):
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-            return [w.encode().decode("latin-1").translate(self.byte_names) for w in self.split(text)]
+            return self.words(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        if " " in text:
+            return [w for piece in text.split(" ") for w in self.split(piece)]
         normal = self.library.normalizer.normalize_str(text)
-        return [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
-
-    def word_ids(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            symbols = merge([*word[:-1], word[-1] + self.suffix], self.ranks)
-            ids = np.array([self.vocab[s] for s in symbols], "<i4").tobytes()
-            if len(word) <= CACHE_LENGTH:
-                if len(self.words) >= CACHE_WORDS:
-                    self.words.clear()
-                self.words[word] = ids
-        return ids
+        return [normal[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def merged(self, word: str) -> list[int]:
+        """Ids of a word whose bytes are written as the vocabulary writes them."""
+        return [self.vocab[s] for s in merge([*word[:-1], word[-1] + self.suffix], self.ranks)]
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = b""
-        for part in self.special_pattern.split(chunk) if self.special else [chunk]:
-            if part in self.special:
-                ids += self.special[part].to_bytes(4, "little")
-            elif part:
-                ids += b"".join(map(self.word_ids, self.pieces(part)))
-        if len(chunk) <= CACHE_LENGTH:
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.merged(word.encode().decode("latin-1").translate(self.byte_names)), "<i4").tobytes()
+        if len(word) <= CACHE_LENGTH:
             if len(self) >= CACHE_WORDS:
                 self.clear()
-            self[chunk] = ids
+            self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
-        chunks = _SOLID.findall(text) if _SEPARATORS.search(text or "") else (text or "").split()
-        return b"".join(map(self.__getitem__, chunks))
+        if not text:
+            return b""
+        if self.special and self.special_pattern.search(text):
+            return b"".join(self.special[part].to_bytes(4, "little") if part in self.special
+                            else b"".join(map(self.__getitem__, self.split(part)))
+                            for part in self.special_pattern.split(text))
+        return b"".join(map(self.__getitem__, self.split(text)))
 
     def decode(self, ids: np.ndarray) -> str:
         return " ".join(self.names[ids].tolist())
 
 
+@lru_cache(maxsize=1)
+def word_bpe(kind: type[WordBpe], content: str) -> WordBpe:
+    """One encoder for all tasks of a Python worker, so that words are learnt once."""
+    return kind(content)
+
+
 def _byte_names() -> dict[int, str]:
     """How the vocabulary writes each byte: printable Latin-1 characters stand
     for themselves, the others follow from U+0100 on."""
@@ -163,7 +158,7 @@ def encode_texts(docs: DataFrame, content: str, id_column: str = "doc_id",
 
     kind = docs.schema[id_column].dataType.simpleString()
     return map_documents(docs, [id_column, text_column], run,
-                         f"`{id_column}` {kind}, ids array<int>, decoded string", lambda: WordBpe(shared.value))
+                         f"`{id_column}` {kind}, ids array<int>, decoded string", lambda: word_bpe(WordBpe, shared.value))
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ cosine with it.
 from __future__ import annotations
 
 import sys
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,12 @@ class LetterProfiles:
         return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9), lettered
 
 
+@lru_cache(maxsize=1)
+def letter_profiles() -> LetterProfiles:
+    """One copy for all tasks of a Python worker."""
+    return LetterProfiles()
+
+
 def _rows(part: pa.RecordBatch):
     for start in range(0, part.num_rows, ROWS_AT_ONCE):
         yield part.slice(start, ROWS_AT_ONCE)
@@ -78,7 +85,7 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
             ["lang", "total"])
 
     known = docs.where((fold("doc_id", 5) != 0) & F.col("lang").isNotNull())
-    sums = map_documents(known, ["lang", "text"], run, "lang string, total array<double>", LetterProfiles)
+    sums = map_documents(known, ["lang", "text"], run, "lang string, total array<double>", letter_profiles)
     total = (sums.select("lang", F.posexplode("total").alias("at", "x"))
              .groupBy("lang", "at").agg(F.sum("x").alias("x"))
              .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("at", "x"))).alias("total")))
@@ -109,7 +116,7 @@ def predict_language(docs: DataFrame, langs: list[str], prototypes: np.ndarray)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_documents(docs, ["doc_id", "text"], run, f"doc_id {kind}, lang_pred string, score double",
-                         LetterProfiles)
+                         letter_profiles)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.llm.batches import map_documents, slices
-from eventide.llm.bpe import CACHE_LENGTH, CACHE_WORDS, WordBpe, tokenizer_json
+from eventide.llm.bpe import WordBpe, tokenizer_json, word_bpe
 from eventide.session import checkpoint_dir, ship_package
 from eventide.sources.tables import table_path
 
@@ -30,16 +30,10 @@ BLOCK_BYTES = 4 << 20
 
 
 class LibraryWords(WordBpe):
-    """Ids of white-space separated pieces from the tokenizers library itself;
-    pieces never share a token, so a text's ids are those of its pieces in turn."""
+    """Encodes words with the tokenizers library's own model."""
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.library.encode(chunk, add_special_tokens=False).ids, "<i4").tobytes()
-        if len(chunk) <= CACHE_LENGTH:
-            if len(self) >= CACHE_WORDS:
-                self.clear()
-            self[chunk] = ids
-        return ids
+    def merged(self, word: str) -> list[int]:
+        return [token.id for token in self.library.model.tokenize(word)]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
@@ -115,7 +109,7 @@ def write_token_files(docs: DataFrame, path: str, content: str, end_id: int = EN
                .select(F.spark_partition_id().alias("shard"), "doc_id", "text"))
 
     def task(batches: Iterator[pa.RecordBatch]):
-        words, start, block = LibraryWords(shared.value), 0, 0
+        words, start, block = word_bpe(LibraryWords, shared.value), 0, 0
         end = np.array([end_id], "<i4").tobytes()
         for part in (p for batch in batches for p in slices(batch, "text", BLOCK_BYTES)):
             encoded = [words.encode(t) + end for t in part.column("text").to_pylist()]

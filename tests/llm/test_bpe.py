@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
-from eventide.llm import bpe
+from eventide.llm import bpe, tokenfiles
 
 
 @pytest.fixture(scope="module")
@@ -13,9 +13,9 @@ def library():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
 
 
-@pytest.fixture(scope="module")
-def own():
-    return bpe.WordBpe(bpe.tokenizer_json())
+@pytest.fixture(scope="module", params=[bpe.WordBpe, tokenfiles.LibraryWords])
+def own(request):
+    return request.param(bpe.tokenizer_json())
 
 
 # Made-up texts with odd characters, control strings and very long words.
