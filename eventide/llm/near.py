@@ -7,9 +7,10 @@ one, so every coordinate is filled whatever the size of the set. Two sets agree
 coordinate with a chance equal to their Jaccard similarity. Texts that agree in a
 whole band of coordinates are candidates; their full sets decide.
 
-Large groups never turn into all their pairs. Texts with equal sets count as one.
-In each bucket of a band all members are compared with one of them first; only
-members that this leaves in another component are compared with the rest.
+Large groups never turn into rows for all their pairs. Texts with equal sets count as
+one. Each bucket of a band ties its members to one of them, and the components of these
+ties are clusters of candidates. A cluster is dealt into blocks of bounded size; a task
+compares two blocks as matrices and gives one link for each text that has any.
 """
 
 from __future__ import annotations
@@ -26,9 +27,8 @@ from eventide.sources.tables import table_path
 
 BANDS, ROWS = 32, 6
 SIZE = BANDS * ROWS
-# Least agreement of one bit per coordinate, of 192. At a similarity of 0.8, 173 agree on
-# average with a standard deviation of 4.2, so fewer than 146 are six deviations off.
-LEAST_BITS = 146
+BLOCK = 400
+COLUMNS = 4096
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +74,7 @@ def sketch(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit signature of the set, its bands' hashes and one bit per coordinate."""
+    """doc_id, n_shingles, a 128-bit signature of the set and its bands' hashes."""
 
     def run(_, part):
         sets, bounds = shingle_sets(part.column("c1"), words)
@@ -82,48 +82,72 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
         bands = np.zeros((len(n), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for r in range(ROWS):
             bands = mix(bands * np.uint64(5) + table[:, r::ROWS])
-        bits = np.packbits((table & np.uint64(1)).astype(bool), axis=1).view("<i8")
         sums = [np.concatenate([[0], np.cumsum(mix(sets + np.uint64(k)), dtype=np.uint64)]).astype(np.uint64) for k in (1, 2)]
         signature = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
         ends = np.arange(0, len(n) * BANDS + 1, BANDS, dtype=np.int32)
         return pa.RecordBatch.from_arrays(
             [part.column("c0"), pa.array(n.astype(np.int64)), *map(pa.array, signature),
-             pa.ListArray.from_arrays(ends, pa.array(bands.view(np.int64).ravel())),
-             *(pa.array(np.ascontiguousarray(bits[:, k])) for k in range(3))],
-            ["doc_id", "n_shingles", "sig0", "sig1", "bands", "b0", "b1", "b2"])
+             pa.ListArray.from_arrays(ends, pa.array(bands.view(np.int64).ravel()))],
+            ["doc_id", "n_shingles", "sig0", "sig1", "bands"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_documents(docs, ["doc_id", "text"], run, f"doc_id {kind}, n_shingles long, sig0 long, sig1 long, "
-                         "bands array<long>, b0 long, b1 long, b2 long")
+                         "bands array<long>")
+
+
+def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the least index that it reaches over pairs sharing ``percent`` % of their union."""
+    sizes = np.array([len(x) for x in sets])
+    found, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(counts > 1)  # other elements are in no intersection
+    column = np.full(len(found), -1)
+    column[shared] = np.arange(len(shared))
+    rows, columns = np.repeat(np.arange(len(sets)), sizes), column[at]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    common = np.zeros((len(sets), len(sets)), np.float64)
+    for start in range(0, len(shared), COLUMNS):
+        a, b = np.searchsorted(columns, [start, start + COLUMNS])
+        holds = np.zeros((len(sets), min(COLUMNS, len(shared) - start)), np.float32)
+        holds[rows[a:b], columns[a:b] - start] = 1
+        common += holds @ holds.T
+    near = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(near, True)
+    label = np.arange(len(sets))
+    while True:
+        least = np.where(near, label, len(sets)).min(axis=1)
+        if (least == label).all():
+            return label
+        label = least
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have at least ``percent`` % in common."""
+def links_within(clusters: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join what is linked within each cluster (node, label)."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def run(_, part):
         sets, bounds = shingle_sets(part.column("c1"), words)
         return pa.RecordBatch.from_arrays(
             [part.column("c0"), pa.array([sets[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
-            ["id", "shingles"])
-
-    def compare(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.concatenate([x, y])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    sets = map_documents(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), ["doc_id", "text"], run,
-                         f"id {kind}, shingles binary")
-    return (pairs.join(sets.withColumnRenamed("shingles", "x"), F.col("a") == F.col("id")).drop("id")
-            .join(sets.withColumnRenamed("shingles", "y"), F.col("b") == F.col("id")).drop("id")
-            .mapInArrow(compare, f"a {kind}, b {kind}"))
+            ["node", "shingles"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table.column("node").combine_chunks()
+        label = linked([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")], percent)
+        far = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": ids.take(pa.array(label[far])), "b": ids.take(pa.array(far))})
+
+    blocks = clusters.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = clusters.join(blocks, "label").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    # A text meets every block of its cluster once; one block alone meets itself.
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    meets = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(others, lambda k: k != F.col("own")))
+    dealt = dealt.select("node", "label", "own", meets.alias("meets"))
+    picked = docs.select("doc_id", "text").join(dealt.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    sets = map_documents(picked, ["doc_id", "text"], run, f"node {kind}, shingles binary")
+    return (dealt.join(sets, "node").select("node", "shingles", "label", "own", F.explode("meets").alias("other"))
+            .groupBy("label", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+            .applyInArrow(compare, f"a {kind}, b {kind}"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -161,36 +185,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     same = ["sig0", "sig1", "n_shingles"]
     classes = table.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("head"))
     heads = table.join(classes.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    bits = ["b0", "b1", "b2"]
-    rows = heads.select(F.explode("bands").alias("band"), F.struct("doc_id", *bits).alias("m"))
-    hubs = rows.groupBy("band").agg(F.min("m").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = rows.join(hubs, "band").checkpoint()
-
-    def alike(x, y):
-        return sum((F.bit_count(x[b].bitwiseXOR(y[b])) for b in bits), F.lit(0)) <= SIZE - LEAST_BITS
-
-    hub, m = F.col("hub"), F.col("m")
-    pairs = members.where((hub["doc_id"] < m["doc_id"]) & alike(hub, m)).select(
-        hub["doc_id"].alias("a"), m["doc_id"].alias("b")).distinct().checkpoint()
-    first = components(confirmed(pairs, docs, words, percent))
-
-    # What is still apart within a bucket: members outside the hub's component against all others.
-    def labelled(frame, column, name):
-        return frame.join(first.toDF("node", name), F.col(column)["doc_id"] == F.col("node"), "left").withColumn(
-            name, F.coalesce(name, F.col(column)["doc_id"])).drop("node")
-
-    known = labelled(labelled(members, "m", "part"), "hub", "hub_part")
-    apart = known.where("part != hub_part").select("band", F.col("m").alias("x"), F.col("part").alias("x_part"))
-    bands = apart.select("band").distinct()
-    others = known.join(bands, "band", "left_semi").select("band", "m", "part", "hub_part")
-    rest = apart.join(others, "band").where(
-        (F.col("x_part") != F.col("part")) & alike(F.col("x"), m)
-        & ((F.col("part") == F.col("hub_part")) | (F.col("x")["doc_id"] < m["doc_id"]))).select(
-        F.least(F.col("x")["doc_id"], m["doc_id"]).alias("a"), F.greatest(F.col("x")["doc_id"], m["doc_id"]).alias("b"))
-    rest = rest.distinct().join(pairs, ["a", "b"], "left_anti").checkpoint()
-    more = confirmed(rest, docs, words, percent)
-    links = more.select("a", "b").union(first.where("node != label").select("node", "label"))
-    final = components(links)
+    rows = heads.select(F.explode("bands").alias("band"), "doc_id")
+    hubs = rows.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    ties = rows.join(hubs, "band").where("doc_id != a").select("a", F.col("doc_id").alias("b"))
+    final = components(links_within(components(ties), docs, words, percent))
 
     label = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "head", "doc_id"))
     return (table.join(classes, same, "left").join(final, F.col("head") == F.col("node"), "left")
