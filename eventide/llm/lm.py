@@ -14,6 +14,7 @@ their pair), which counts them and sends each document its part of the sum.
 
 from __future__ import annotations
 
+import gc
 import math
 
 import numpy as np
@@ -21,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.llm.batches import Words, fold, map_documents, mix
-from eventide.session import checkpoint_dir, default_buckets
+from eventide.session import checkpoint_dir
 from eventide.sources.tables import table_path
 
 FREQUENT = 1e-5
-TOKENS_IN_A_TASK = 1_500_000
+TOKENS_IN_A_TASK = 1_000_000
 END = np.uint64(0x2545F4914F6CDD1D)
 GRID = 4  # steps per power of two in which held-out probabilities are tallied
 
@@ -170,7 +171,7 @@ def score_texts(docs: DataFrame, training) -> DataFrame:
     counts = count_words(docs.where("training")).checkpoint()
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     often = counts.where(F.col("n") >= max(1, math.ceil(FREQUENT * total))).collect()  # at most 1 / FREQUENT rows
-    parts = max(default_buckets(spark), math.ceil(total / TOKENS_IN_A_TASK))
+    parts = max(1, math.ceil(total / TOKENS_IN_A_TASK))
     model = Model(total, types, np.array([r.word for r in often], np.int64).view(np.uint64),
                   np.array([r.n for r in often], np.int64), parts)
 
@@ -181,6 +182,9 @@ def score_texts(docs: DataFrame, training) -> DataFrame:
     # The grid bounds the number of cells, whatever the corpus.
     cells = by_task(model, tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     model.weights = learn_weights(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(float), types)
+    # Spark deletes the shuffle files of the first pass once their plan is collected as garbage.
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
     kind = docs.schema["doc_id"].dataType.simpleString()
     parts_of = by_task(model, sums, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
     return parts_of.groupBy("doc_id").agg(

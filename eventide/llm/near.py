@@ -187,7 +187,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     heads = table.join(classes.select(F.col("head").alias("doc_id")).distinct(), "doc_id", "left_semi")
     rows = heads.select(F.explode("bands").alias("band"), "doc_id")
     hubs = rows.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    ties = rows.join(hubs, "band").where("doc_id != a").select("a", F.col("doc_id").alias("b"))
+    # A text has at most one tie for each band. Tying them all to the least leaves few distinct ones.
+    ties = rows.join(hubs, "band").groupBy("doc_id").agg(F.min("a").alias("a"), F.collect_set("a").alias("hubs")).select(
+        "a", F.explode(F.array_union("hubs", F.array("doc_id"))).alias("b")).where("a != b").distinct()
     final = components(links_within(components(ties), docs, words, percent))
 
     label = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "head", "doc_id"))
