@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us
-from eventide.operators.watermarks import largest_key_fits, running_before
+from eventide.operators.watermarks import keyed_running_before
 
 # Alert text: "sensor <id> has been rising for 1 s".
 RISE_MESSAGE_PREFIX = "传感器id为:"
@@ -34,14 +34,14 @@ RISE_MESSAGE_SUFFIX = "的传感器温度值已经连续1s上升了。"
 
 def rising_alerts(df: DataFrame, key: str, value: str, ts: str = "ts",
                   tiebreak: str | None = None, duration="1 second",
-                  bucket="1 minute", max_rows_per_key: int | None | str = "auto") -> DataFrame:
+                  bucket="1 minute") -> DataFrame:
     """``(key, alert_ts)`` for every deadline that fires.
 
     Every step is a running maximum per key over earlier rows: the previous
     value, the last rise and the last fall before each rise, the cluster
-    start, and the next fall (a maximum in reverse order). They run over one
-    sorted pass per key when no key has more than ``max_rows_per_key`` rows,
-    otherwise per (key, time bucket) (``running_before``). Only the rise
+    start, and the next fall (a maximum in reverse order). They run per (key,
+    time bucket) (``keyed_running_before``), so a busy key is spread over many
+    tasks. Rows of equal time are told apart by ``tiebreak``. Only the rise
     times of one cluster are folded together.
     """
     d_us = duration_us(duration)
@@ -51,20 +51,19 @@ def rising_alerts(df: DataFrame, key: str, value: str, ts: str = "ts",
         rows = rows.withColumn("_rowid", F.lit(0))
     rows = rows.select(key, ts, tb, value, F.unix_micros(F.col(ts)).alias("_t"))
     order = [ts, tb]
-    spread = not largest_key_fits(rows, [key], max_rows_per_key)
 
     def before(frame, cols, values, ts_col=ts):
-        return running_before(frame, key, ts_col, cols, maxima=values, bucket=bucket,
-                              spread=spread)
+        return keyed_running_before(frame, key, ts_col, cols, maxima=values, bucket=bucket)
 
     prev = before(rows, order, {"_prev": F.struct(F.col("_t"), F.col(tb), F.col(value))})
     marked = (prev.withColumn("_pv", F.col("_prev")[value]).drop("_prev")
               .withColumn("_fall", F.col("_pv").isNull() | (F.col(value) < F.col("_pv")))
               .withColumn("_rise", F.col(value) > F.col("_pv")))
-    # Last rise and last fall before each row, in one pass.
+    # Last rise and last fall before each row, in one pass, as (time, tiebreak).
+    place = F.struct(F.col("_t"), F.col(tb))
     around = before(marked, order, {
-        "_last_rise": F.when(F.col("_rise"), F.col("_t")),
-        "_last_fall": F.when(F.col("_fall"), F.col("_t"))})
+        "_last_rise": F.when(F.col("_rise"), place),
+        "_last_fall": F.when(F.col("_fall"), place)})
     # Next fall after each row: the same maximum over negated times in reverse.
     rev = (around.withColumn("_nt", -F.col("_t")).withColumn("_ntb", -F.col(tb))
            .withColumn("_nts", F.timestamp_micros(-F.col("_t"))))
@@ -73,10 +72,10 @@ def rising_alerts(df: DataFrame, key: str, value: str, ts: str = "ts",
              .withColumn("_next_fall", -F.col("_nf"))
              .withColumn("_start", F.col("_last_rise").isNull()
                          | (F.col("_last_fall") > F.col("_last_rise"))
-                         | (F.col("_t") - F.col("_last_rise") >= d_us)))
-    # Cluster id: time of the latest cluster-starting rise up to this one.
-    starts = before(rises, order, {"_cs": F.when(F.col("_start"), F.col("_t"))})
-    starts = starts.withColumn("_cluster", F.when(F.col("_start"), F.col("_t"))
+                         | (F.col("_t") - F.col("_last_rise._t") >= d_us)))
+    # Cluster id: place of the latest cluster-starting rise up to this one.
+    starts = before(rises, order, {"_cs": F.when(F.col("_start"), place)})
+    starts = starts.withColumn("_cluster", F.when(F.col("_start"), place)
                                .otherwise(F.col("_cs")))
     clusters = starts.groupBy(key, "_cluster").agg(
         F.sort_array(F.collect_list("_t")).alias("_times"),

@@ -13,21 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us
-from eventide.operators.watermarks import largest_key_fits, running_before
+from eventide.operators.watermarks import keyed_running_before
 
 
 def consecutive_pattern(df: DataFrame, key: str, order_cols: list[str],
                         stage: Column, stages: int, within, ts: str = "ts",
-                        carry: list[str] | None = None, bucket="1 minute",
-                        max_rows_per_key: int | None | str = "auto") -> DataFrame:
+                        carry: list[str] | None = None, bucket="1 minute") -> DataFrame:
     """Rows that complete a match of ``stages`` adjacent events all satisfying
     ``stage`` with ``last.ts - first.ts < within``.
 
     For every earlier stage ``i`` (1-based) and column ``c`` in ``carry`` the
     result has ``stage{i}_{c}``. ``order_cols[0]`` must be ``ts``; the
-    previous events come from running maxima of ordered structs, over one
-    sorted pass per key, or per (key, time bucket) when a key has more than
-    ``max_rows_per_key`` rows (``running_before``).
+    previous events come from running maxima of ordered structs per (key,
+    time bucket), which spreads a busy key over many tasks (``keyed_running_before``).
     """
     within_us = duration_us(within)
     carry = carry or []
@@ -37,11 +35,9 @@ def consecutive_pattern(df: DataFrame, key: str, order_cols: list[str],
     orders = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)]
     current = F.struct(*orders, F.struct(*[F.col(c) for c in payload]).alias("p"))
     rows = rows.withColumn("_lag0", current)
-    spread = not largest_key_fits(rows, [key], max_rows_per_key)
     for back in range(1, stages):
-        rows = running_before(rows, key, ts, order_cols,
-                              maxima={f"_lag{back}": F.col(f"_lag{back - 1}")},
-                              bucket=bucket, spread=spread)
+        rows = keyed_running_before(rows, key, ts, order_cols,
+                                    maxima={f"_lag{back}": F.col(f"_lag{back - 1}")}, bucket=bucket)
         if back < stages - 1:
             # This row's view of ``back`` events ago, keyed by its own order,
             # for the next pass to read as ``back + 1`` events ago.

@@ -21,20 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us
-from eventide.operators.watermarks import largest_key_fits, running_before
+from eventide.operators.watermarks import keyed_running_before
 
 
 def reconcile(payments: DataFrame, receipts: DataFrame, key: str = "tx_id",
-              tolerance="5 seconds", bucket="1 minute",
-              max_rows_per_key: int | None | str = "auto") -> DataFrame:
+              tolerance="5 seconds", bucket="1 minute") -> DataFrame:
     """All reports: status, tx_id, pay_event_id, pay_ts, receipt_ts, pay_channel.
 
     ``payments`` needs ``key, event_id, ts``; ``receipts`` needs
     ``key, pay_channel, ts``. Neighbours and positions are running maxima,
-    minima and counts over each id's earlier (or later) events: over one
-    sorted pass per id when every id has at most ``max_rows_per_key``
-    events, otherwise per (id, time bucket), which spreads a busy id over
-    many tasks (``running_before``).
+    minima and counts over each id's earlier (or later) events per (id,
+    time bucket), which spreads a busy id over many tasks (``keyed_running_before``).
     """
     tol = duration_us(tolerance)
     null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("long")
@@ -53,15 +50,14 @@ def reconcile(payments: DataFrame, receipts: DataFrame, key: str = "tx_id",
     row = F.struct(*[F.col(c) for c in order], F.col("t"))
     link = F.coalesce((F.col("prev.side") != F.col("side"))
                       & (F.col("t") - F.col("prev.t") <= tol), F.lit(False))
-    spread = not largest_key_fits(ev, ["k"], max_rows_per_key)
-    ev = running_before(ev, "k", "ts", order, maxima={"prev": row}, sums={"rn": F.lit(1)},
-                        bucket=bucket, spread=spread)
-    ev = running_before(ev, "k", "ts", order, minima={"next": row}, bucket=bucket,
-                        descending=True, spread=spread)
+    ev = keyed_running_before(ev, "k", "ts", order, maxima={"prev": row}, sums={"rn": F.lit(1)},
+                        bucket=bucket)
+    ev = keyed_running_before(ev, "k", "ts", order, minima={"next": row}, bucket=bucket,
+                        descending=True)
     ev = ev.withColumn("link", link)
-    ev = running_before(ev, "k", "ts", order,
+    ev = keyed_running_before(ev, "k", "ts", order,
                         maxima={"head_before": F.when(~F.col("link"), F.col("rn"))},
-                        bucket=bucket, spread=spread)
+                        bucket=bucket)
     head = F.when(~F.col("link"), F.col("rn")).otherwise(F.col("head_before"))
     ev = ev.withColumn("consumed", ((F.col("rn") - head) % 2) == 1)
     is_pay = F.col("side") == 0

@@ -11,32 +11,17 @@ WARM_THRESHOLD = 20.0
 LARGE_THRESHOLD = 4.0
 
 
-def project_readings(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*cols)
-
-
 def filter_above(df: DataFrame, col: str = "temperature",
                  threshold: float = WARM_THRESHOLD) -> DataFrame:
     """Rows strictly above the threshold; nulls are left out."""
     return df.where(F.col(col) > threshold)
 
 
-def filter_behavior(df: DataFrame, keep: list[str] | None = None,
-                    drop: list[str] | None = None, col: str = "behavior") -> DataFrame:
-    """Keep or drop behaviours by exact, case-sensitive match (nulls are
-    kept by ``drop`` and dropped by ``keep``)."""
-    if keep is not None:
-        df = df.where(F.col(col).isin(keep))
-    if drop is not None:
-        df = df.where(~F.coalesce(F.col(col).isin(drop), F.lit(False)))
-    return df
-
-
 def even_id_part(id_col: str, sep: str = "_") -> Column:
     """True when the second ``sep``-separated part of the id is an even base-10
     integer (parity from the last digit, so any length works)."""
     part = F.get(F.split(F.col(id_col), sep, -1), 1)
-    return F.coalesce(part.rlike(r"^[+-]?[0-9]*[02468]$"), F.lit(False))
+    return F.coalesce(part.rlike(r"^[+-]?[0-9]*[02468]\z"), F.lit(False))
 
 
 def filter_even_ids(df: DataFrame, id_col: str = "sensor_id") -> DataFrame:

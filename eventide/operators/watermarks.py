@@ -180,46 +180,3 @@ def keyed_max_before(df: DataFrame, key: str, ts: str, order_cols: list[str],
                      values: dict, bucket="1 minute") -> DataFrame:
     """Per key, running maxima over earlier rows (see ``keyed_running_before``)."""
     return keyed_running_before(df, key, ts, order_cols, maxima=values, bucket=bucket)
-
-
-# Rows one key may have for a plain per-key window (one sorted task per key).
-MAX_ROWS_PER_KEY = 5_000_000
-# Session setting that overrides MAX_ROWS_PER_KEY, to size it from executor memory.
-MAX_ROWS_PER_KEY_CONF = "eventide.maxRowsPerKey"
-
-
-def largest_key_fits(df: DataFrame, keys: list[str], limit: int | None | str) -> bool:
-    """Whether no key has more than ``limit`` rows (one aggregation pass).
-    ``limit=None`` skips the check and answers yes; ``0`` answers no;
-    ``"auto"`` takes the session's ``eventide.maxRowsPerKey``, else
-    ``MAX_ROWS_PER_KEY``."""
-    if limit is None:
-        return True
-    if limit == "auto":
-        limit = int(df.sparkSession.conf.get(MAX_ROWS_PER_KEY_CONF, str(MAX_ROWS_PER_KEY)))
-    if limit <= 0:
-        return False
-    biggest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return biggest is None or biggest <= limit
-
-
-def running_before(df: DataFrame, key: str, ts: str, order_cols: list[str],
-                   maxima: dict | None = None, minima: dict | None = None,
-                   sums: dict | None = None, bucket="1 minute", descending: bool = False,
-                   spread: bool = True) -> DataFrame:
-    """Running aggregates over each key's strictly earlier rows: spread over
-    (key, time bucket) tasks (``keyed_running_before``), or, with
-    ``spread=False``, as plain window frames over one sorted pass per key."""
-    if spread:
-        return keyed_running_before(df, key, ts, order_cols, maxima, minima, sums, bucket,
-                                    descending)
-    order = [F.desc(c) if descending else F.asc(c) for c in order_cols]
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    out = df
-    for n, e in (maxima or {}).items():
-        out = out.withColumn(n, F.max(e).over(w))
-    for n, e in (minima or {}).items():
-        out = out.withColumn(n, F.min(e).over(w))
-    for n, e in (sums or {}).items():
-        out = out.withColumn(n, F.coalesce(F.sum(e).over(w), F.lit(0)))
-    return out

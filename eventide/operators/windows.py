@@ -21,6 +21,8 @@ Two strategies for sliding counts:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,9 +83,12 @@ def sliding_counts(df: DataFrame, ts: str, keys: list[str], size, slide,
                   else "explode")
     if method == "panes":
         return pane_sweep_counts(df, ts, keys, size, slide, count_col)
-    windowed = with_sliding_windows(df.select(ts, *keys), ts, size, slide)
-    return (windowed.groupBy("window_start", "window_end", *keys)
-                    .agg(F.count(F.lit(1)).alias(count_col)))
+    # All rows of a pane fall into the same windows, so panes are counted first and
+    # only their counts are copied to each window.
+    pane = from_epoch_us(floor_to(epoch_us(ts), math.gcd(size_us, slide_us)))
+    panes = df.select(pane.alias("_pane"), *keys).groupBy("_pane", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    return (with_sliding_windows(panes, "_pane", size, slide)
+            .groupBy("window_start", "window_end", *keys).agg(F.sum("_n").alias(count_col)))
 
 
 def pane_sweep_counts(df: DataFrame, ts: str, keys: list[str], size, slide,

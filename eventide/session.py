@@ -57,13 +57,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for one job's state or output."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, name)
-    return path
-
-
 def default_buckets(spark: SparkSession) -> int:
     """How many ordered buckets a distributed scan is cut into."""
     try:

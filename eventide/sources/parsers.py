@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A base-10 integer: optional sign, ASCII digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Access-log time and zone offset fields.
-LOG_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOG_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 LOG_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
-ZONE_PATTERN = r"^[+-][0-9]{4}$"
-# Largest epoch-second magnitude whose microseconds still fit a timestamp.
-MAX_EPOCH_SECONDS = 9_223_372_036_853
+ZONE_PATTERN = r"^[+-][0-9]{4}\z"
+# Largest epoch-second magnitude taken as a time: its microseconds fit a timestamp,
+# and so do the bounds of windows of up to nine days around it.
+MAX_EPOCH_SECONDS = 9_223_371_200_000
 
 
 def _integer(text: Column, sql_type: str) -> Column:
@@ -28,7 +29,7 @@ def _integer(text: Column, sql_type: str) -> Column:
 
 
 def _epoch_seconds_ts(seconds: Column) -> Column:
-    return F.when(F.abs(seconds) <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
+    return F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 def _split_stage(lines: DataFrame, line_col: str, sep: str) -> DataFrame:
@@ -43,23 +44,11 @@ def _flagged(staged: DataFrame, fields: dict, valid: Column) -> DataFrame:
 
 
 def _kept(staged: DataFrame, keep: list[str], fields: dict, valid: Column) -> DataFrame:
-    """Valid rows only, as a generator over a zero- or one-element array.
-
-    A filter on the validity would be pushed by the optimizer below any
-    exchange that spreads a small input over more tasks; a generator is not,
-    so the parse runs where the rows already are spread out.
-    """
-    typed = staged.select(*keep, *[e.alias(n) for n, e in fields.items()],
-                          F.coalesce(valid, F.lit(False)).alias("_valid"))
-    # The fields are computed once in a projection (where common subexpressions
-    # are shared), and the generator only picks them up.
-    row = F.struct(*[F.col(c) for c in keep], *[F.col(n) for n in fields])
-    return typed.select(F.inline(F.when(F.col("_valid"), F.array(row))))
+    return _flagged(staged, fields, valid).where("valid").select(*keep, *fields)
 
 
 def _rejected(staged: DataFrame, keep: list[str], valid: Column) -> DataFrame:
-    row = F.struct(*[F.col(c) for c in keep])
-    return staged.select(F.inline(F.when(~F.coalesce(valid, F.lit(False)), F.array(row))))
+    return staged.where(~F.coalesce(valid, F.lit(False))).select(*keep)
 
 
 def _behavior_fields(f: Column):

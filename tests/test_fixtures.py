@@ -100,10 +100,10 @@ def test_fail_patterns_spread_over_buckets(spark):
     for stages in (2, 3):
         plain = consecutive_pattern(df, "user_id", ["ts", "login_id"],
                                     F.col("event_type") == "fail", stages, "10 seconds",
-                                    carry=["login_id"], max_rows_per_key=None)
+                                    carry=["login_id"])
         spread = consecutive_pattern(df, "user_id", ["ts", "login_id"],
                                      F.col("event_type") == "fail", stages, "10 seconds",
-                                     carry=["login_id"], bucket="5 seconds", max_rows_per_key=0)
+                                     carry=["login_id"], bucket="5 seconds")
         assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, spread.collect()))
         assert plain.count() > 0
 

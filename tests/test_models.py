@@ -45,38 +45,25 @@ def test_reconciliation_follows_model(spark, data_root, tables):
     assert got == want
 
 
-readings_st = st.lists(st.tuples(st.sampled_from(["s1", "s2"]), st.integers(0, 6000),
+readings_st = st.lists(st.tuples(st.sampled_from(["s1", "s2"]), st.integers(0, 30).map(lambda n: n * 200),
                                  st.one_of(st.none(), st.integers(0, 4).map(float))),
                        min_size=1, max_size=25)
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_spread_paths_follow_models(spark, data_root, tables):
-    folder = os.path.join(data_root, tables)
-    r = sensors.readings(spark, folder)
-    rows = r.select("sensor_id", F.unix_micros("ts").alias("t"), "reading_id", "temperature").collect()
-    got = sorted((x[0], x[1]) for x in rising_alerts(r, "sensor_id", "temperature", "ts",
-                                                    "reading_id", max_rows_per_key=0)
-                 .select("sensor_id", F.unix_micros("alert_ts")).collect())
-    assert got == rising_alerts_model([tuple(x) for x in rows])
-    pays, recs = payments.payments(spark, folder), payments.receipts(spark, folder)
-    want = reconcile_model(
-        [tuple(x) for x in pays.select("tx_id", "event_id", F.unix_micros("ts")).collect()],
-        [tuple(x) for x in recs.select("tx_id", "pay_channel", F.unix_micros("ts")).collect()])
-    got = reconcile(pays, recs, max_rows_per_key=0).select(
-        "status", "tx_id", "pay_event_id", F.unix_micros("pay_ts"), F.unix_micros("receipt_ts"),
-        "pay_channel").collect()
-    assert sorted([tuple(x) for x in got], key=lambda t: tuple((v is None, v) for v in t)) == want
+def test_rise_after_a_fall_in_the_same_millisecond(spark):
+    data = [("s", i, _ts(ms), v) for i, (ms, v) in enumerate([(0, 10.0), (100, 11.0), (100, 9.0), (150, 12.0)])]
+    df = spark.createDataFrame(data, "sensor_id string, reading_id long, ts timestamp, temperature double")
+    got = rising_alerts(df, "sensor_id", "temperature", "ts", "reading_id").collect()
+    assert [r.alert_ts for r in got] == [_ts(1150)]
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=readings_st, spread=st.booleans())
-def test_rising_alerts_random(spark, rows, spread):
+@given(rows=readings_st)
+def test_rising_alerts_random(spark, rows):
     data = [(k, i, _ts(ms), v) for i, (k, ms, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "sensor_id string, reading_id long, ts timestamp, temperature double")
     got = sorted((x[0], x[1]) for x in rising_alerts(df, "sensor_id", "temperature", "ts",
-                                                    "reading_id", "1 second", bucket="2 seconds",
-                                                    max_rows_per_key=0 if spread else None)
+                                                    "reading_id", "1 second", bucket="2 seconds")
                  .select("sensor_id", F.unix_micros("alert_ts")).collect())
     model_rows = [(k, int(_ts(ms).replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000), i, v)
                   for i, (k, ms, v) in enumerate(rows)]
@@ -90,14 +77,13 @@ events_st = st.lists(st.tuples(st.sampled_from(["p", "r"]), st.sampled_from(["t1
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(events=events_st, spread=st.booleans())
-def test_reconcile_random(spark, events, spread):
+@given(events=events_st)
+def test_reconcile_random(spark, events):
     pays = [(tx, i, _ts(ms)) for i, (kind, tx, ms, _) in enumerate(events) if kind == "p"]
     recs = [(tx, ch, _ts(ms)) for kind, tx, ms, ch in events if kind == "r"]
     p = spark.createDataFrame(pays, "tx_id string, event_id long, ts timestamp")
     r = spark.createDataFrame(recs, "tx_id string, pay_channel string, ts timestamp")
-    got = reconcile(p, r, "tx_id", "5 seconds", bucket="3 seconds",
-                    max_rows_per_key=0 if spread else None).select(
+    got = reconcile(p, r, "tx_id", "5 seconds", bucket="3 seconds").select(
         "status", "tx_id", "pay_event_id", F.unix_micros("pay_ts"), F.unix_micros("receipt_ts"),
         "pay_channel").collect()
     got = sorted([tuple(x) for x in got], key=lambda t: tuple((v is None, v) for v in t))
@@ -107,16 +93,3 @@ def test_reconcile_random(spark, events, spread):
 
     want = reconcile_model([(a, b, us(c)) for a, b, c in pays], [(a, b, us(c)) for a, b, c in recs])
     assert got == want
-
-
-def test_hot_key_limit_comes_from_session(spark):
-    from eventide.operators.watermarks import MAX_ROWS_PER_KEY_CONF, largest_key_fits
-    df = spark.createDataFrame([(1,), (1,), (1,), (2,)], ["k"])
-    assert largest_key_fits(df, ["k"], "auto")
-    spark.conf.set(MAX_ROWS_PER_KEY_CONF, "2")
-    try:
-        assert not largest_key_fits(df, ["k"], "auto")
-        assert largest_key_fits(df, ["k"], 3)
-    finally:
-        spark.conf.unset(MAX_ROWS_PER_KEY_CONF)
-    assert largest_key_fits(df, ["k"], "auto")
