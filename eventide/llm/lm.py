@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import gc
 import math
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -182,9 +183,12 @@ def score_texts(docs: DataFrame, training) -> DataFrame:
     # The grid bounds the number of cells, whatever the corpus.
     cells = by_task(model, tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     model.weights = learn_weights(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(float), types)
-    # Spark deletes the shuffle files of the first pass once their plan is collected as garbage.
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    # Spark deletes the first pass's shuffle files once its plan is garbage, which takes two
+    # collections: one finds the plan, the next the shuffle that it held.
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
     kind = docs.schema["doc_id"].dataType.simpleString()
     parts_of = by_task(model, sums, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
     return parts_of.groupBy("doc_id").agg(
