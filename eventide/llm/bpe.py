@@ -13,6 +13,7 @@ import heapq
 import json
 import os
 import re
+import struct
 import unicodedata
 from functools import lru_cache
 
@@ -26,7 +27,7 @@ from eventide.llm.batches import map_documents
 from eventide.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHE_WORDS = 600_000
+CACHE_WORDS = 1_000_000
 CACHE_LENGTH = 64
 
 # Below U+0500, Python and the tokenizers library agree on letters, digits and lower case.
@@ -65,8 +66,8 @@ def merge(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
 
 
 class WordBpe(dict):
-    """Ids of words as 32-bit little-endian bytes, computed when first asked for.
-    Short words are kept, up to a bound."""
+    """Ids of normalized stretches between spaces, as 32-bit little-endian bytes, computed
+    when first asked for. Short stretches and their words are kept, up to a bound."""
 
     def __init__(self, content: str):
         super().__init__()
@@ -89,35 +90,48 @@ class WordBpe(dict):
             self.names[i] = token
         self.byte_names = _byte_names()
 
-    def split(self, text: str) -> list[str]:
-        """The words of a text, normalized."""
+    def normal(self, text: str) -> str:
+        """A text without special tokens as the tokenizer normalizes it."""
         if _PLAIN.match(text):
-            return self.words(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+            return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         if " " in text:
-            return [w for piece in text.split(" ") for w in self.split(piece)]
-        normal = self.library.normalizer.normalize_str(text)
-        return [normal[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(normal)]
+            return " ".join(map(self.normal, text.split(" ")))
+        return self.library.normalizer.normalize_str(text)
+
+    def split(self, stretch: str) -> list[str]:
+        """The words of a normalized stretch."""
+        if _PLAIN.match(stretch):
+            return self.words(stretch)
+        return [stretch[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(stretch)]
 
     def merged(self, word: str) -> list[int]:
         """Ids of a word whose bytes are written as the vocabulary writes them."""
         return [self.vocab[s] for s in merge([*word[:-1], word[-1] + self.suffix], self.ranks)]
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.merged(word.encode().decode("latin-1").translate(self.byte_names)), "<i4").tobytes()
-        if len(word) <= CACHE_LENGTH:
+    def __missing__(self, stretch: str) -> bytes:
+        words = [stretch] if stretch.isascii() and stretch.isalpha() else self.split(stretch)
+        if words == [stretch]:
+            found = self.merged(stretch.encode().decode("latin-1").translate(self.byte_names))
+            ids = struct.pack(f"<{len(found)}i", *found)
+        else:
+            ids = b"".join([self[word] for word in words])
+        if len(stretch) <= CACHE_LENGTH:
             if len(self) >= CACHE_WORDS:
                 self.clear()
-            self[word] = ids
+            self[stretch] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if self.special and self.special_pattern.search(text):
+        if any(token in text for token in self.special):
             return b"".join(self.special[part].to_bytes(4, "little") if part in self.special
-                            else b"".join(map(self.__getitem__, self.split(part)))
-                            for part in self.special_pattern.split(text))
-        return b"".join(map(self.__getitem__, self.split(text)))
+                            else self.encode_plain(part) for part in self.special_pattern.split(text))
+        return self.encode_plain(text)
+
+    def encode_plain(self, text: str) -> bytes:
+        """Ids of a text without special tokens. No word spans white space."""
+        return b"".join(map(self.__getitem__, self.normal(text).replace("\n", " ").split(" ")))
 
     def decode(self, ids: np.ndarray) -> str:
         return " ".join(self.names[ids].tolist())
