@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.session import ensure_utc
@@ -21,3 +22,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
     ensure_utc(spark)
     return spark.read.parquet(table_path(folder, name))
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while nothing is written there. Any
+    other fault is raised, so that a storage error never passes for a fresh start."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us
 from eventide.operators.watermarks import max_before
+from eventide.sources.tables import read_if_written
 
 
 @dataclass
@@ -60,9 +61,8 @@ class OrderedWindowJob:
 
 
 def _latest_commit(spark: SparkSession, job: OrderedWindowJob, before: int | None):
-    try:
-        commits = spark.read.parquet(f"{job.state_dir}/commits")
-    except Exception:
+    commits = read_if_written(spark, f"{job.state_dir}/commits")
+    if commits is None:
         return None
     if before is not None:
         commits = commits.where(F.col("batch_id") < before)

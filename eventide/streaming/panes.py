@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us
 from eventide.operators.windows import pane_sweep_counts
+from eventide.sources.tables import read_if_written
 
 
 class PaneWindowCounts:
@@ -25,9 +26,8 @@ class PaneWindowCounts:
         self.finish = finish or (lambda df: df)
 
     def _commit(self, spark, before):
-        try:
-            c = spark.read.parquet(f"{self.state_dir}/commits")
-        except Exception:
+        c = read_if_written(spark, f"{self.state_dir}/commits")
+        if c is None:
             return None
         if before is not None:
             c = c.where(F.col("batch_id") < before)
