@@ -1,6 +1,7 @@
 """Command-line entry points: ``python -m eventide.cli <job> <input> <output>``.
 
-``input`` is a folder of event tables (``<name>.parquet``); ``output`` is a
+``input`` is a folder of event tables (``<name>.parquet``), or of text files for
+``clickstream_sessions``; ``output`` is a
 folder that receives the job's outputs, one sub-folder per output where a job
 has side outputs. ``python -m eventide.cli list`` prints the jobs.
 """
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 import sys
 
-from eventide.plans import ads, clickstream, keyed, logins, payments, sensors, text, web
+from eventide.plans import ads, clickstream, keyed, logins, payments, sensors, text, visits, web
 from eventide.session import build_session
 from eventide.sinks.branches import write_branches, write_outputs
 
@@ -35,6 +36,7 @@ JOBS = {
     "ingest_access_log": _ingest_access,
     "hot_items_job": _single(clickstream.hot_items_job),
     "hot_urls_job": _single(web.hot_urls_job),
+    "clickstream_sessions": visits.write_sessions,
     "unique_visitors_hourly": _single(clickstream.unique_visitors_hourly),
     "ad_statistics": lambda spark, s, t: ads.ad_statistics_job(spark, s, t),
     "freezing_monitor": lambda spark, s, t: sensors.freezing_monitor_job(spark, s, t),

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.timecols import format_compact, utc_day
+from eventide.functions.timecols import duration_us, format_compact, utc_day
+from eventide.operators.watermarks import keyed_running_before
 from eventide.operators.windows import sliding_counts
-from eventide.plans.inputs import window_start_sql
+from eventide.plans.inputs import BEHAVIOR_ROWS_SQL, behavior_rows, window_start_sql
 from eventide.sources.tables import read_table
 
 MAX_CLICKS = 10
@@ -78,6 +79,27 @@ def ad_clicks_by_province_uncapped(spark: SparkSession, folder: str) -> DataFram
     return clicks_by_province(read_table(spark, folder, "ad_click_events"))
 
 
+def ad_conversion_job(spark: SparkSession, folder: str, within="24 hours") -> DataFrame:
+    """Clicks and credited purchases per ad. A purchase is credited to the ad that its
+    buyer clicked last, if at most ``within`` before; clicks beyond the daily cap
+    do not count."""
+    clicks = ad_click_cap(spark, folder).select("user_id", "ts", F.lit(0).alias("bought"), "click_id", "ad_id")
+    purchases = behavior_rows(spark, folder).where("behavior = 'buy'").select(
+        F.col("user_id").cast("string").alias("user_id"), "ts", F.lit(1).alias("bought"))
+    click = F.when(F.col("bought") == 0, F.struct("ts", "click_id", "ad_id"))
+    # At equal times clicks sort before purchases.
+    seen = keyed_running_before(clicks.unionByName(purchases, allowMissingColumns=True), "user_id", "ts",
+                                ["ts", "bought"], maxima={"last_click": click}, bucket="1 hour")
+    recent = F.unix_micros("ts") - F.unix_micros("last_click.ts") <= duration_us(within)
+    credited = seen.where((F.col("bought") == 0) | recent).select(
+        F.when(F.col("bought") == 0, F.col("ad_id")).otherwise(F.col("last_click.ad_id")).alias("ad_id"),
+        "bought", "user_id")
+    clicked, bought = F.col("bought") == 0, F.col("bought") == 1
+    return credited.groupBy("ad_id").agg(
+        F.count_if(clicked).alias("clicks"), F.count_distinct(F.when(clicked, F.col("user_id"))).alias("clickers"),
+        F.count_if(bought).alias("purchases"), F.count_distinct(F.when(bought, F.col("user_id"))).alias("buyers"))
+
+
 def ad_statistics_job(spark: SparkSession, folder: str, output: str,
                       max_count: int = MAX_CLICKS) -> None:
     """Write province counts and blacklist warnings as two outputs under ``output``."""
@@ -118,3 +140,16 @@ GROUP BY ws, province
 AD_CLICKS_BY_PROVINCE_SQL = _province_sql(AD_CLICK_CAP_SQL)
 AD_CLICKS_BY_PROVINCE_UNCAPPED_SQL = _province_sql(
     "SELECT province, ts AT TIME ZONE 'UTC' AS ts FROM ad_click_events")
+
+AD_CONVERSION_SQL = f"""
+WITH c AS ({AD_CLICK_CAP_SQL}),
+b AS (SELECT row_number() OVER () AS n, user_id::VARCHAR AS user_id, ts FROM ({BEHAVIOR_ROWS_SQL})
+      WHERE behavior = 'buy'),
+l AS (SELECT n, b.user_id, arg_max(ad_id, (c.ts, click_id)) AS ad_id
+      FROM b JOIN c ON b.user_id = c.user_id AND c.ts <= b.ts AND b.ts - c.ts <= INTERVAL 24 HOUR
+      GROUP BY n, b.user_id),
+p AS (SELECT ad_id, count(*) AS purchases, count(DISTINCT user_id) AS buyers FROM l GROUP BY ad_id)
+SELECT c.ad_id, count(*) AS clicks, count(DISTINCT user_id) AS clickers,
+       coalesce(any_value(purchases), 0) AS purchases, coalesce(any_value(buyers), 0) AS buyers
+FROM c LEFT JOIN p ON c.ad_id = p.ad_id GROUP BY c.ad_id
+"""

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.timecols import duration_us
 from eventide.operators.patterns import consecutive_pattern, running_list
+from eventide.operators.watermarks import keyed_running_before
 from eventide.sources.tables import read_table
 
 FAIL = "fail"
@@ -41,6 +43,32 @@ def login_ip_history(spark: SparkSession, folder: str) -> DataFrame:
     return hist.select("login_id", "user_id", "ips")
 
 
+def login_attack_incidents(spark: SparkSession, folder: str, within="10 seconds") -> DataFrame:
+    """Runs of two or more adjacent failures of a user, each less than ``within`` after
+    the one before, and whether a success followed as quickly."""
+    rows = _logins(spark, folder).withColumn("failed", F.coalesce(F.col("event_type") == FAIL, F.lit(False)))
+    here = F.struct("ts", "login_id", "failed", "event_type")
+    near = keyed_running_before(rows, "user_id", "ts", ORDER, maxima={"before": here})
+    near = keyed_running_before(near, "user_id", "ts", ORDER, minima={"after": here}, descending=True)
+
+    def soon(earlier, later):
+        return F.unix_micros(later) - F.unix_micros(earlier) < duration_us(within)
+
+    goes_on = F.coalesce(F.col("failed") & F.col("before.failed") & soon("before.ts", "ts"), F.lit(False))
+    entered = F.coalesce((F.col("after.event_type") == "success") & soon("ts", "after.ts"), F.lit(False))
+    marked = near.withColumn("goes_on", goes_on).withColumn("entered", entered)
+    begins = F.when(~F.col("goes_on"), F.struct("ts", "login_id"))
+    runs = keyed_running_before(marked, "user_id", "ts", ORDER, maxima={"begun": begins}).where("failed")
+    first = F.when(F.col("goes_on"), F.col("begun")).otherwise(F.struct("ts", "login_id"))
+    return (runs.groupBy("user_id", first.alias("first"))
+            .agg(F.max(F.struct("ts", "login_id", "entered")).alias("last"), F.count("*").alias("failures"),
+                 F.count_distinct("ip").alias("addresses"))
+            .where("failures > 1")
+            .select("user_id", F.col("first.login_id").alias("first_login_id"), F.col("first.ts").alias("start_ts"),
+                    F.col("last.ts").alias("end_ts"), "failures", "addresses",
+                    F.col("last.entered").alias("broken_in")))
+
+
 _ORDERED = """
 SELECT *, lag(event_type, 1) OVER w AS t1, lag(event_type, 2) OVER w AS t2,
        lag(login_id, 1) OVER w AS id1, lag(login_id, 2) OVER w AS id2,
@@ -66,3 +94,16 @@ SELECT login_id, user_id,
                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ips
 FROM login_events
 """
+
+LOGIN_ATTACK_INCIDENTS_SQL = """
+WITH o AS (SELECT *, event_type IS NOT DISTINCT FROM 'fail' AS failed,
+                  lag(event_type) OVER w AS t1, lag(ts) OVER w AS ts1,
+                  lead(event_type) OVER w AS t2, lead(ts) OVER w AS ts2
+           FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY ts, login_id)),
+r AS (SELECT *, sum(CASE WHEN failed AND t1 = 'fail' AND ts - ts1 < INTERVAL 10 SECOND THEN 0 ELSE 1 END)
+                OVER (PARTITION BY user_id ORDER BY ts, login_id) AS run FROM o)
+SELECT user_id, arg_min(login_id, (ts, login_id)) AS first_login_id, min(ts) AT TIME ZONE 'UTC' AS start_ts,
+       max(ts) AT TIME ZONE 'UTC' AS end_ts, count(*) AS failures, count(DISTINCT ip) AS addresses,
+       arg_max(coalesce(t2 = 'success' AND ts2 - ts < INTERVAL 10 SECOND, false), (ts, login_id)) AS broken_in
+FROM r WHERE failed GROUP BY user_id, run HAVING count(*) > 1
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.timecols import duration_us, floor_to
 from eventide.operators.joins import interval_pairs
 from eventide.operators.reconcile import reconcile
 from eventide.sources.parsers import (
@@ -73,6 +74,29 @@ def tx_reconciliation_job(spark: SparkSession, folder: str, tolerance=TOLERANCE)
     return reconcile(payments(spark, folder), receipts(spark, folder), "tx_id", tolerance)
 
 
+def tx_reconciliation_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports of the reconciliation job per status and UTC hour of the payment, or of
+    the receipt where there is no payment."""
+    at = F.unix_micros(F.coalesce("pay_ts", "receipt_ts"))
+    hour = F.timestamp_micros(floor_to(at, duration_us("1 hour")))
+    names = dict(zip(STATUSES, ("matched", "unmatched_payments", "unmatched_receipts", "superseded")))
+    return tx_reconciliation_job(spark, folder).groupBy(hour.alias("window_start")).agg(
+        *[F.count_if(F.col("status") == status).alias(name) for status, name in names.items()])
+
+
+def order_payment_timeouts(spark: SparkSession, folder: str, limit="15 minutes") -> DataFrame:
+    """Each placed order with its first payment from then on: paid within ``limit``,
+    paid late or unpaid."""
+    placed = (read_table(spark, folder, "order_events").where("event_type = 'create'")
+              .groupBy("order_id").agg(F.min("ts").alias("create_ts")))
+    paid = payments(spark, folder).select("order_id", F.col("ts").alias("paid_at")).distinct()
+    first = (placed.join(paid.where("paid_at is not null"), "order_id", "left").groupBy("order_id", "create_ts")
+             .agg(F.min(F.when(F.col("paid_at") >= F.col("create_ts"), F.col("paid_at"))).alias("pay_ts")))
+    took = F.unix_micros("pay_ts") - F.unix_micros("create_ts")
+    return first.withColumn("status", F.when(took <= duration_us(limit), "paid").when(
+        took.isNotNull(), "paid_late").otherwise("unpaid"))
+
+
 def write_reconciliation(reports: DataFrame, output: str) -> None:
     """Matched pairs and each kind of left-over in separate folders."""
     reports.write.mode("overwrite").partitionBy("status").parquet(output)
@@ -125,3 +149,12 @@ UNION ALL
 SELECT 'receipt', NULL, NULL, tx_id, pay_channel,
        make_timestamp((epoch_us(ts) // 1000000) * 1000000) FROM receipt_events
 """
+
+ORDER_PAYMENT_TIMEOUTS_SQL = f"""
+WITH c AS (SELECT order_id, min(ts) AT TIME ZONE 'UTC' AS create_ts FROM order_events
+           WHERE event_type = 'create' GROUP BY order_id),
+f AS (SELECT *, (SELECT min(ts) FROM ({_PAY_SQL}) p WHERE p.order_id = c.order_id AND p.ts >= c.create_ts) AS pay_ts
+      FROM c)
+SELECT *, CASE WHEN pay_ts IS NULL THEN 'unpaid' WHEN pay_ts - create_ts <= INTERVAL 15 MINUTE THEN 'paid'
+          ELSE 'paid_late' END AS status FROM f
+"""

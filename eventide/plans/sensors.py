@@ -10,9 +10,10 @@ not depend on the order in which tasks add values up.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.timecols import duration_us
 from eventide.operators.alerts import rise_message, rising_alerts
 from eventide.operators.joins import gate_open
 from eventide.operators.routing import (
@@ -40,6 +41,20 @@ def exact_avg(c: Column) -> Column:
     return F.avg(c.cast("decimal(38,18)")).cast("double")
 
 
+def sensor_gap_report(spark: SparkSession, folder: str, longest="3 minutes") -> DataFrame:
+    """Silences of a sensor: neighbouring readings more than ``longest`` apart.
+
+    Readings in one slot as wide as that are never too far apart, so the first and last
+    of each slot are enough."""
+    width = duration_us(longest)
+    slots = (readings(spark, folder).groupBy("sensor_id", F.floor(F.unix_micros("ts") / F.lit(width)).alias("slot"))
+             .agg(F.min("ts").alias("gap_end"), F.max("ts").alias("last")))
+    before = F.lag("last").over(Window.partitionBy("sensor_id").orderBy("slot"))
+    silence = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return slots.withColumn("gap_start", before).where(silence > width).select(
+        "sensor_id", "gap_start", "gap_end", F.floor(silence / 1000).alias("gap_ms"))
+
+
 # -- filters and routing -----------------------------------------------------
 
 def readings_above_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,3 +259,10 @@ SELECT reading_id, sensor_id, ts, arrival, make_timestamp(prior - 1000) AS water
        CASE WHEN epoch_us(ts) < prior - 1000 THEN 'late' ELSE 'main' END AS branch
 FROM o
 """
+
+SENSOR_GAP_REPORT_SQL = """
+SELECT sensor_id, before AT TIME ZONE 'UTC' AS gap_start, ts AT TIME ZONE 'UTC' AS gap_end,
+       (epoch_us(ts) - epoch_us(before)) // 1000 AS gap_ms
+FROM (SELECT sensor_id, ts, lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts) AS before FROM sensor_readings)
+WHERE ts - before > INTERVAL 3 MINUTE
+"""

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from compare import compare, duck_connection
-from eventide.plans import ads, clickstream, keyed, logins, marketing, payments, sensors, text, web
+from eventide.plans import ads, clickstream, keyed, logins, marketing, payments, sensors, text, visits, web
 
 PAIRS = [
     (clickstream.ingest_user_behavior, clickstream.INGEST_USER_BEHAVIOR_SQL),
@@ -64,6 +64,13 @@ PAIRS = [
     (keyed.window_last_value_drop_late, keyed.WINDOW_LAST_VALUE_DROP_LATE_SQL),
     (keyed.punctuated_watermark_audit, keyed.PUNCTUATED_WATERMARK_AUDIT_SQL),
     (keyed.allowed_lateness_firings, keyed.ALLOWED_LATENESS_FIRINGS_SQL),
+    (ads.ad_conversion_job, ads.AD_CONVERSION_SQL),
+    (logins.login_attack_incidents, logins.LOGIN_ATTACK_INCIDENTS_SQL),
+    (payments.order_payment_timeouts, payments.ORDER_PAYMENT_TIMEOUTS_SQL),
+    (sensors.sensor_gap_report, sensors.SENSOR_GAP_REPORT_SQL),
+    (visits.clickstream_sessions_job, visits.CLICKSTREAM_SESSIONS_SQL),
+    (visits.visitor_retention_daily, visits.VISITOR_RETENTION_DAILY_SQL),
+    (visits.categories_bought_together, visits.CATEGORIES_BOUGHT_TOGETHER_SQL),
     (text.word_count_windows, text.WORD_COUNT_WINDOWS_SQL),
     (text.search_index_documents, text.SEARCH_INDEX_DOCUMENTS_SQL),
 ]
