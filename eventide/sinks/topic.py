@@ -1,11 +1,10 @@
 """Writing lines to a message topic.
 
 ``sink_kafka`` uses Spark's Kafka sink (at-least-once). ``replay_to_topic``
-gives exactly-once replay of an ordered log through a client factory: each
-Spark partition owns one topic partition and writes its records in
-``order_col`` order with the order value as a record header; before writing,
-the task asks the topic for the last order value it holds and skips
-everything up to it. A retried task or a restarted job therefore resumes
+gives exactly-once replay of an ordered log through a client factory: one task
+writes all records of a topic partition in ``order_col`` order, each with the
+order value as a header; before writing, the task asks the topic for the last
+order value it holds and skips everything up to it. A retried task or a restarted job therefore resumes
 where the previous attempt stopped, with nothing lost or written twice, and
 records in a topic partition follow the order column.
 """
@@ -17,7 +16,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.watermarks import order_buckets
 from eventide.session import ship_package
 
 
@@ -39,17 +37,17 @@ def sink_kafka(df: DataFrame, servers: str, topic: str, value_col: str = "value"
 
 
 def replay_to_topic(df: DataFrame, client_factory: Callable, topic: str, order_col: str,
-                    value_col: str = "value", partitions: int | None = None,
-                    batch_size: int = 500) -> None:
-    """Exactly-once, ordered replay of ``df`` into ``topic``.
+                    partitions: int, value_col: str = "value", batch_size: int = 500) -> None:
+    """Exactly-once, ordered replay of ``df`` into the ``partitions`` of ``topic``.
 
     The client needs ``last_order(topic, partition) -> int | None``,
-    ``send(topic, partition, value, order)`` and ``flush()``. Rows are cut
-    into contiguous ranges of ``order_col``, one per topic partition.
+    ``send(topic, partition, value, order)`` and ``flush()``. ``order_col`` is a
+    whole number without repeats; it alone decides a row's partition, so a restart
+    on another cluster or with other files sends each row to the same place.
     """
-    ranged = order_buckets(df.select(order_col, value_col), order_col, partitions)
-    n = partitions or max(1, ranged.select("_bucket").distinct().count())
-    placed = ranged.repartition(n, "_bucket").sortWithinPartitions("_bucket", order_col)
+    part = F.pmod(F.col(order_col), F.lit(partitions)).cast("int")
+    placed = (df.select(order_col, value_col, part.alias("_bucket")).repartition(partitions, "_bucket")
+              .sortWithinPartitions("_bucket", order_col))
 
     ship_package(df.sparkSession)
 

@@ -266,61 +266,59 @@ GATE_OUTPUT = ("reading_id long, sensor_id string, ts timestamp, temperature dou
                "arrival timestamp")
 
 
-def gate_stream(readings: DataFrame, switches: DataFrame, max_delay: str = "1 hour",
-                switch_delay: str = "1 second") -> DataFrame:
+def merge_openings(opens: list[list[int]]) -> list[list[int]]:
+    """The same stretches [start, end) in order, with overlapping and touching ones joined."""
+    merged: list[list[int]] = []
+    for start, end in sorted(opens):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged
+
+
+def gate_stream(readings: DataFrame, switches: DataFrame, switch_delay: str = "1 second") -> DataFrame:
     """Readings forwarded while a switch of their sensor holds it open, from a
-    reading stream in arrival order and a switch stream in time order.
+    reading stream in any order and a switch stream in time order.
 
-    A reading is decided once the watermark (the lower of both inputs') has
-    passed it, when every switch that could open it has arrived; openings
-    that end before the watermark are dropped from state.
+    Only switches move the watermark. A reading waits until it has passed the
+    reading's time, when every switch that could open it has arrived; one that
+    arrives later than that, however late, is decided at once. Openings
+    therefore stay in state, joined where they overlap.
     """
     import json
+    from bisect import bisect_right
     ship_package(readings.sparkSession)
-    null_l, null_d = F.lit(None).cast("long"), F.lit(None).cast("double")
-    rd = (readings.withWatermark("ts", max_delay)
-          .select("sensor_id", F.lit(1).alias("kind"), "reading_id", "ts", "temperature",
-                  "arrival", null_l.alias("duration_ms")))
+    null_l, null_t = F.lit(None).cast("long"), F.lit(None).cast("timestamp")
+    # Readings have no ``moved``, so they neither hold the watermark back nor count as late.
     sw = (switches.withWatermark("ts", switch_delay)
-          .select("sensor_id", F.lit(0).alias("kind"), null_l.alias("reading_id"), "ts",
-                  null_d.alias("temperature"), F.lit(None).cast("timestamp").alias("arrival"),
-                  F.col("duration_ms").cast("long").alias("duration_ms")))
+          .select("sensor_id", F.col("ts").alias("moved"), F.unix_micros("ts").alias("at"),
+                  F.col("duration_ms").cast("long").alias("duration_ms"), null_l.alias("reading_id"),
+                  F.lit(None).cast("double").alias("temperature"), null_t.alias("arrival")))
+    rd = readings.select("sensor_id", null_t.alias("moved"), F.unix_micros("ts").alias("at"),
+                         null_l.alias("duration_ms"), "reading_id", "temperature", "arrival")
 
     def run(key, batches, state):
-        sensor = key[0]
-        opens, waiting = [], []
-        if state.exists:
-            opens, waiting = json.loads(state.get[0]), json.loads(state.get[1])
+        opens, waiting = map(json.loads, state.get) if state.exists else ([], [])
         for pdf in batches:
-            if not len(pdf):
-                continue
-            t = _us(pdf["ts"])
-            arr = pdf["arrival"]
-            for i, kind in enumerate(pdf["kind"]):
-                if kind == 0:
-                    d = pdf["duration_ms"].iat[i]
-                    if not pd.isna(d) and d > 0:
-                        opens.append([int(t[i]), int(t[i]) + int(d) * 1000])
-                else:
-                    temp = pdf["temperature"].iat[i]
-                    waiting.append([int(t[i]), int(pdf["reading_id"].iat[i]),
-                                    None if pd.isna(temp) else float(temp),
-                                    None if pd.isna(arr.iat[i]) else int(
-                                        pd.Timestamp(arr.iat[i]).value // 1000)])
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        ready = [r for r in waiting if r[0] <= wm_us]
-        waiting = sorted(r for r in waiting if r[0] > wm_us)
-        passed = [r for r in ready if any(s <= r[0] < e for s, e in opens)]
-        opens = [o for o in opens if o[1] > wm_us]
-        if opens or waiting:
-            state.update((json.dumps(opens), json.dumps(waiting)))
-            if waiting:
-                state.setTimeoutTimestamp(max(waiting[0][0] // 1000 - 1,
-                                              state.getCurrentWatermarkMs() + 1))
-        else:
-            state.remove()
+            switched = pdf["moved"].notna()
+            for at, ms in pdf.loc[switched & (pdf["duration_ms"] > 0), ["at", "duration_ms"]].itertuples(index=False):
+                opens.append([int(at), int(at) + int(ms) * 1000])
+            for at, rid, temp, arrival in pdf.loc[
+                    ~switched, ["at", "reading_id", "temperature", "arrival"]].itertuples(index=False):
+                waiting.append([int(at), int(rid), None if pd.isna(temp) else float(temp),
+                                None if pd.isna(arrival) else pd.Timestamp(arrival).value // 1000])
+        opens = merge_openings(opens)
+        wm_ms = state.getCurrentWatermarkMs()
+        ready = [r for r in waiting if r[0] <= wm_ms * 1000]
+        waiting = [r for r in waiting if r[0] > wm_ms * 1000]
+        starts = [start for start, _ in opens]
+        passed = [r for r in ready if (i := bisect_right(starts, r[0])) and r[0] < opens[i - 1][1]]
+        state.update((json.dumps(opens), json.dumps(waiting)))
+        if waiting:
+            state.setTimeoutTimestamp(max(min(r[0] for r in waiting) // 1000 - 1, wm_ms + 1))
         if passed:
-            yield pd.DataFrame({"reading_id": [r[1] for r in passed], "sensor_id": sensor,
+            yield pd.DataFrame({"reading_id": [r[1] for r in passed], "sensor_id": key[0],
                                 "ts": [_ts(r[0]) for r in passed],
                                 "temperature": [r[2] for r in passed],
                                 "arrival": [_ts(r[3]) for r in passed]})

@@ -71,7 +71,8 @@ def test_replay_survives_a_failed_attempt(spark, data_root, tmp_path):
                         partitions=4)
     except Exception:
         pass
-    replay_to_topic(lines, lambda: FakeTopicClient(topic_dir), "t", "line_no", partitions=4)
+    # The job starts again with its rows dealt in another way.
+    replay_to_topic(lines.repartition(3), lambda: FakeTopicClient(topic_dir), "t", "line_no", partitions=4)
     got = sorted(_read_topic(topic_dir))
     want = sorted(r.value for r in clickstream.replay_payload(spark, folder).collect())
     assert got == want
