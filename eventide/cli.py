@@ -3,16 +3,21 @@
 ``input`` is a folder of event tables (``<name>.parquet``), or of text files for
 ``clickstream_sessions``; ``output`` is a
 folder that receives the job's outputs, one sub-folder per output where a job
-has side outputs. ``python -m eventide.cli list`` prints the jobs.
+has side outputs. ``import_log`` turns text files into a table of numbered lines,
+such as ``behavior_lines.parquet``. The jobs that deliver to another system take
+``module:function`` instead of an output, which makes the system's client.
+``python -m eventide.cli list`` prints the jobs.
 """
 
 from __future__ import annotations
 
 import sys
+from importlib import import_module
 
-from eventide.plans import ads, clickstream, keyed, logins, payments, sensors, text, visits, web
+from eventide.plans import ads, clickstream, deliver, keyed, logins, payments, sensors, text, visits, web
 from eventide.session import build_session
 from eventide.sinks.branches import write_branches, write_outputs
+from eventide.sources.lines import number_lines
 
 
 def _single(plan):
@@ -21,21 +26,29 @@ def _single(plan):
     return run
 
 
-def _ingest_behavior(spark, source, target):
-    write_outputs({"rows": clickstream.ingest_user_behavior(spark, source),
-                   "quarantine": clickstream.behavior_line_quarantine(spark, source)}, target)
+def _with_quarantine(name, plan, rejects):
+    def run(spark, source, target):
+        write_outputs({name: plan(spark, source), "quarantine": rejects(spark, source)}, target)
+    return run
 
 
-def _ingest_access(spark, source, target):
-    write_outputs({"rows": web.ingest_access_log(spark, source),
-                   "quarantine": web.access_log_quarantine(spark, source)}, target)
+def _to_client(job):
+    def run(spark, source, client):
+        module, name = client.split(":")
+        job(spark, source, getattr(import_module(module), name))
+    return run
 
 
 JOBS = {
-    "ingest_user_behavior": _ingest_behavior,
-    "ingest_access_log": _ingest_access,
-    "hot_items_job": _single(clickstream.hot_items_job),
-    "hot_urls_job": _single(web.hot_urls_job),
+    "import_log": lambda spark, s, t: number_lines(spark, s).write.mode("overwrite").parquet(t),
+    "ingest_user_behavior": _with_quarantine("rows", clickstream.ingest_user_behavior,
+                                             clickstream.behavior_line_quarantine),
+    "ingest_access_log": _with_quarantine("rows", web.ingest_access_log, web.access_log_quarantine),
+    "hot_items_job": _with_quarantine("reports", clickstream.hot_items_job, clickstream.behavior_line_quarantine),
+    "hot_urls_job": _with_quarantine("reports", web.hot_urls_job, web.access_log_quarantine),
+    "replay_behavior_log": _to_client(deliver.replay_behavior_log),
+    "publish_visitor_counts": _to_client(deliver.publish_visitor_counts),
+    "index_word_lines": _to_client(deliver.index_word_lines),
     "clickstream_sessions": visits.write_sessions,
     "unique_visitors_hourly": _single(clickstream.unique_visitors_hourly),
     "ad_statistics": lambda spark, s, t: ads.ad_statistics_job(spark, s, t),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -35,3 +35,17 @@ def source_kafka(spark: SparkSession, servers: str, topic: str,
             .load()
             .select(F.col("value").cast("string").alias("value"),
                     F.col("partition"), F.col("offset")))
+
+
+def number_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files under ``path`` as ``line_no`` (from 0, in the order of
+    file names and of lines in a file) and ``line``.
+
+    Only the number of lines in each piece of a file passes through one task."""
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("piece"), F.monotonically_increasing_id().alias("at"))
+    pieces = lines.groupBy("file", "piece").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.orderBy("file", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    placed = pieces.select("file", "piece", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(placed, ["file", "piece"]).select((F.col("before") + F.col("at") - F.col("first")).alias("line_no"), "line")
