@@ -62,8 +62,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 def read_turns(formatted: DataFrame) -> DataFrame:
     """The turns in transcripts: conv_id, position from 0, role and text."""
-    pieces = formatted.select("conv_id", F.posexplode(F.split("formatted", END)).alias("position", "piece")) \
-        .where((F.col("position") == 0) | (F.col("piece") != ""))
+    # Every turn ends with END, so the last piece of the split is what follows the last turn.
+    pieces = formatted.select("conv_id", F.split("formatted", END).alias("pieces")).select(
+        "conv_id", F.posexplode(F.slice("pieces", 1, F.size("pieces") - 1)).alias("position", "piece"))
     order = Window.partitionBy("conv_id").orderBy("position")
     role = F.when(F.col("piece").rlike(HEADER), F.regexp_extract("piece", HEADER, 1))
     return pieces.select("conv_id", "position", unescape(F.last(role, ignorenulls=True).over(order)).alias("role"),

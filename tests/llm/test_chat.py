@@ -26,6 +26,17 @@ def test_transcripts_read_back(spark):
     assert got == expected(ROWS)
 
 
+def test_empty_turns_after_one_of_the_same_role(spark):
+    # Made-up turns: empty and null texts inside and at the end of a run of one role.
+    rows = [(1, 0, "user", ""), (1, 1, "user", None), (1, 2, "user", "hi"), (1, 3, "assistant", "yes"),
+            (1, 4, "assistant", ""), (1, 5, "assistant", None)]
+    formatted = chat.format_conversations(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    turns = chat.read_turns(formatted).orderBy("position").collect()
+    assert [(r.position, r.role, r.text) for r in turns] == [(turn, role, text or "") for _, turn, role, text in rows]
+    assert {r.conv_id: tuple(r)[1:5] for r in chat.transcript_digests(formatted).collect()} == expected(rows)
+
+
 def test_template(spark):
     rows = [(1, 0, "user", "hi"), (1, 1, "user", "there"), (1, 2, "assistant", "yes")]
     row = chat.format_conversations(
