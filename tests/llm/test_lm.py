@@ -39,6 +39,24 @@ def test_seen_pairs_score_higher(spark):
     assert score[100] == score[102] > score[101]
 
 
+def test_every_word_is_a_context_of_its_own(spark, monkeypatch):
+    """Made-up texts: scores are the same whether words count as frequent or rare, and
+    however many tasks share the work."""
+    texts = [f"the {a} {b} the end {a} {b} w{i}" for i, (a, b) in enumerate([("red", "fox"), ("blue", "whale")] * 20)]
+    texts += ["the red fox", "the red whale", "new blue whale", "new words only", "", None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = []
+    for share, size in ((1e-5, 1_000_000), (0.05, 40), (1.0, 40)):
+        monkeypatch.setattr(lm, "FREQUENT", share)
+        monkeypatch.setattr(lm, "TOKENS_IN_A_TASK", size)
+        found.append({r.doc_id: tuple(r)[1:] for r in lm.score_texts(docs, docs.doc_id < 40).collect()})
+    for other in found[1:]:
+        assert other.keys() == found[0].keys()
+        for doc_id, row in other.items():
+            assert row == pytest.approx(found[0][doc_id])
+    assert found[2][40][-1] > found[2][41][-1]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert lm.score_texts(docs.limit(0), docs.doc_id > 0).count() == 0
