@@ -1,57 +1,50 @@
 """Sequence patterns over each key's events: strictly adjacent events that
-match a list of stage predicates in order, spanning less than ``within``.
-
-Matches may overlap (three adjacent failures give two two-stage matches).
-Each earlier stage is the latest earlier event of the key (for the first
-stage back) or that event's own previous event (further back), found with
-running maxima of ordered structs.
+match a list of conditions in order, spanning less than ``within``, and running lists.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us
-from eventide.operators.watermarks import keyed_running_before
 
 
-def consecutive_pattern(df: DataFrame, key: str, order_cols: list[str],
-                        stage: Column, stages: int, within, ts: str = "ts",
-                        carry: list[str] | None = None, bucket="1 minute") -> DataFrame:
-    """Rows that complete a match of ``stages`` adjacent events all satisfying
-    ``stage`` with ``last.ts - first.ts < within``.
+def consecutive_pattern(df: DataFrame, key: str, order_cols: list[str], stages: list[Column], within,
+                        ts: str = "ts", carry: list[str] | None = None, bucket="1 minute") -> DataFrame:
+    """Rows that complete a match: adjacent events of a key of which the first meets the
+    first of ``stages``, the next the second and so on, with ``last.ts - first.ts < within``.
 
-    For every earlier stage ``i`` (1-based) and column ``c`` in ``carry`` the
-    result has ``stage{i}_{c}``. ``order_cols[0]`` must be ``ts``; the
-    previous events come from running maxima of ordered structs per (key,
-    time bucket), which spreads a busy key over many tasks (``keyed_running_before``).
+    For every earlier stage ``i`` (1-based) and column ``c`` in ``carry`` the result has
+    ``stage{i}_{c}``. Matches may overlap. ``order_cols[0]`` must be ``ts``. Every event is
+    tested once, and its answers travel as one number. Events are sorted once, by key and
+    stretch of time, so a busy key is spread over many tasks; a stretch also gets the events
+    shortly before it that its own can follow.
     """
-    within_us = duration_us(within)
-    carry = carry or []
-    rows = (df.withColumn("_ok", F.coalesce(stage, F.lit(False)))
-              .withColumn("_t", F.unix_micros(F.col(ts))))
-    payload = ["_ok", "_t", *carry]
-    orders = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)]
-    current = F.struct(*orders, F.struct(*[F.col(c) for c in payload]).alias("p"))
-    rows = rows.withColumn("_lag0", current)
-    for back in range(1, stages):
-        rows = keyed_running_before(rows, key, ts, order_cols,
-                                    maxima={f"_lag{back}": F.col(f"_lag{back - 1}")}, bucket=bucket)
-        if back < stages - 1:
-            # This row's view of ``back`` events ago, keyed by its own order,
-            # for the next pass to read as ``back + 1`` events ago.
-            rows = rows.withColumn(f"_lag{back}", F.struct(
-                *orders, F.col(f"_lag{back}")["p"].alias("p")))
-    cond = F.col("_ok")
-    for back in range(1, stages):
-        cond = cond & F.coalesce(F.col(f"_lag{back}")["p"]["_ok"], F.lit(False))
-    first_t = F.col(f"_lag{stages - 1}")["p"]["_t"]
-    cond = cond & F.coalesce((F.col("_t") - first_t) < within_us, F.lit(False))
-    extra = [F.col(f"_lag{back}")["p"][c].alias(f"stage{stages - back}_{c}")
-             for back in range(1, stages) for c in carry]
-    out = rows.where(cond).select(*df.columns, *extra)
-    return out
+    within_us, last = duration_us(within), len(stages) - 1
+    width = max(within_us, duration_us(bucket))
+    met = reduce(lambda a, b: a.bitwiseOR(b), [
+        F.when(stage, F.lit(1 << i)).otherwise(F.lit(0)) for i, stage in enumerate(stages)])
+    time = F.unix_micros(F.col(ts))
+    home = F.floor(time / width)
+    # A row is also seen from the next stretch if an event there can follow it in time.
+    reach = F.floor((time + within_us - 1) / width)
+    rows = df.withColumn("_met", met).withColumn("_t", time).withColumn("_home", home).withColumn(
+        "_stretch", F.explode(F.array_distinct(F.array(home, reach))))
+    before = Window.partitionBy(key, "_stretch").orderBy(*order_cols)
+    seen = F.struct("_met", "_t", *(carry or []))
+    for back in range(1, last + 1):
+        rows = rows.withColumn(f"_back{back}", F.lag(seen, back).over(before))
+    matched = (F.col("_met").bitwiseAND(1 << last) != 0) & (F.col("_home") == F.col("_stretch"))
+    for back in range(1, last + 1):
+        matched &= F.coalesce(F.col(f"_back{back}._met").bitwiseAND(1 << (last - back)) != 0, F.lit(False))
+    if last:
+        matched &= F.col("_t") - F.col(f"_back{last}._t") < within_us
+    earlier = [F.col(f"_back{back}")[c].alias(f"stage{last + 1 - back}_{c}")
+               for back in range(1, last + 1) for c in carry or []]
+    return rows.where(matched).select(*df.columns, *earlier)
 
 
 def running_list(df: DataFrame, key: str, order_cols: list[str], col: str,

@@ -228,25 +228,47 @@ class KeyContext:
             yield heapq.heappop(self._timers)[0]
 
 
+class ProcessFunction:
+    """A caller's ``process`` and ``on_timer`` over the rows of one key in time order."""
+
+    def __init__(self, ts: str, process: Callable, on_timer: Callable | None):
+        self.ts, self.process, self.on_timer = ts, process, on_timer
+
+    def fire(self, ctx: KeyContext, until) -> None:
+        """Fire timers due at or before ``until``, or all of them if it is None."""
+        for t in ctx._due(until):
+            ctx.now = t
+            if self.on_timer is not None:
+                self.on_timer(ctx, t)
+
+    def row(self, ctx: KeyContext, row: dict) -> None:
+        self.fire(ctx, row[self.ts])
+        ctx.now = row[self.ts]
+        self.process(ctx, row)
+
+
 def keyed_process(df: DataFrame, key: str, order_cols: list[str], ts: str,
                   process: Callable[[KeyContext, dict], None], schema,
-                  on_timer: Callable[[KeyContext, object], None] | None = None) -> DataFrame:
+                  on_timer: Callable[[KeyContext, object], None] | None = None,
+                  delay: str = "10 seconds") -> DataFrame:
     """Run ``process(ctx, row)`` over each key's rows in ``order_cols`` order.
 
     Before a row is handled, timers due at or before its ``ts`` fire
     ``on_timer(ctx, t)`` in time order; when a key's rows are exhausted its
     remaining timers fire, as at the end of a bounded input.
+
+    On a stream the same functions run on Spark's keyed state: a row waits until no
+    earlier one can come, which is when the latest ``ts`` is ``delay`` past it. Rows that
+    come later than that are dropped, and ``ctx.state`` has to be picklable.
     """
     out = _schema(schema)
     ship_package(df.sparkSession)
+    function = ProcessFunction(ts, process, on_timer)
+    if df.isStreaming:
+        from eventide.streaming.process import process_stream
+        return process_stream(df, key, order_cols, function, out, delay)
     ordered = df.repartition(key).sortWithinPartitions(key, *order_cols)
 
-    def fire(ctx, until):
-        for t in list(ctx._due(until)):
-            ctx.now = t
-            if on_timer is not None:
-                on_timer(ctx, t)
-
     def run(batches):
         ctx = None
         for pdf in batches:
@@ -254,18 +276,16 @@ def keyed_process(df: DataFrame, key: str, order_cols: list[str], ts: str,
                 k = row[key]
                 if ctx is None or not (k == ctx.key or (pd.isna(k) and pd.isna(ctx.key))):
                     if ctx is not None:
-                        fire(ctx, None)
+                        function.fire(ctx, None)
                         if ctx.out:
                             yield _frame(ctx.out, out.names)
                     ctx = KeyContext(k)
-                fire(ctx, row[ts])
-                ctx.now = row[ts]
-                process(ctx, row)
+                function.row(ctx, row)
             if ctx is not None and ctx.out:
                 yield _frame(ctx.out, out.names)
                 ctx.out = []
         if ctx is not None:
-            fire(ctx, None)
+            function.fire(ctx, None)
             if ctx.out:
                 yield _frame(ctx.out, out.names)
 
@@ -274,12 +294,16 @@ def keyed_process(df: DataFrame, key: str, order_cols: list[str], ts: str,
 
 def co_process(left: DataFrame, right: DataFrame, key: str, ts: str,
                process: Callable[[KeyContext, dict], None], schema,
-               on_timer: Callable | None = None, right_first: bool = False) -> DataFrame:
-    """``keyed_process`` over two inputs sharing state: rows of both are
+               on_timer: Callable | None = None, right_first: bool = False,
+               delay: str = "10 seconds") -> DataFrame:
+    """``keyed_process`` over two tables or two streams sharing state: rows of both are
     merged by ``(ts, input)`` and carry ``_input`` = 0 (left) or 1 (right);
-    at equal times the left input goes first unless ``right_first``."""
+    at equal times the left input goes first unless ``right_first``. Two streams advance
+    with the slower one."""
+    if left.isStreaming:
+        left, right = left.withWatermark(ts, delay), right.withWatermark(ts, delay)
     first, second = (1, 0) if right_first else (0, 1)
     tagged = (left.withColumn("_input", F.lit(0)).withColumn("_rank", F.lit(first))
               .unionByName(right.withColumn("_input", F.lit(1)).withColumn("_rank", F.lit(second)),
                            allowMissingColumns=True))
-    return keyed_process(tagged, key, [ts, "_rank"], ts, process, schema, on_timer)
+    return keyed_process(tagged, key, [ts, "_rank"], ts, process, schema, on_timer, None if left.isStreaming else delay)

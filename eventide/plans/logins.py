@@ -26,14 +26,14 @@ def _logins(spark, folder):
 
 def login_fail_pairs(spark: SparkSession, folder: str, within="10 seconds") -> DataFrame:
     m = consecutive_pattern(_logins(spark, folder), "user_id", ORDER,
-                            F.col("event_type") == FAIL, 2, within, carry=["login_id"])
+                            [F.col("event_type") == FAIL] * 2, within, carry=["login_id"])
     return m.select("user_id", F.col("stage1_login_id").alias("first_login_id"),
                     "login_id", "ip", "event_type", "ts")
 
 
 def login_fail_triples(spark: SparkSession, folder: str, within="10 seconds") -> DataFrame:
     m = consecutive_pattern(_logins(spark, folder), "user_id", ORDER,
-                            F.col("event_type") == FAIL, 3, within, carry=["login_id"])
+                            [F.col("event_type") == FAIL] * 3, within, carry=["login_id"])
     return m.select("user_id", F.col("stage1_login_id").alias("first_login_id"),
                     F.col("stage2_login_id").alias("second_login_id"), "login_id", "ip", "ts")
 

@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.timecols import format_compact
 from eventide.operators.ranking import leaderboard_report, top_n
 from eventide.operators.watermarks import counts_in_window, late_flag
 from eventide.operators.windows import with_sliding_windows, with_tumbling_window
+from eventide.plans.marketing import without_uninstalls
 from eventide.sources.parsers import parse_access_log, parse_user_behavior
 from eventide.streaming.ordered import OrderedWindowJob, tag_watermarks
+from eventide.streaming.windows import sliding_counts_stream
 
 
 def access_rows_stream(lines: DataFrame) -> DataFrame:
@@ -99,6 +102,14 @@ def hot_items_report_job(state_dir: str, output_dir: str, n: int = 3, size="60 m
         finish=finish, state_dir=state_dir, output_dir=output_dir, unique_order=True)
 
 
+def marketing_total_stream(events: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """Marketing events but for uninstalls in every hour sliding by a second, each window once."""
+    counts = sliding_counts_stream(without_uninstalls(events), "ts", "1 hour", "1 second", delay)
+    return counts.select(format_compact(F.col("window_start")).alias("window_start"),
+                         format_compact(F.col("window_end")).alias("window_end"),
+                         F.lit("total").alias("channel"), F.lit("all").alias("behavior"), "event_count")
+
+
 def late_split_batch(state_dir: str, output_dir: str, delay="1 millisecond"):
     """``foreachBatch`` function for the streaming late-row split: main and
     late rows go to ``<output_dir>/batch_id=<id>/branch=<main|late>``; the

@@ -199,69 +199,6 @@ def reconcile_stream(payments: DataFrame, receipts: DataFrame, tolerance_ms: int
         run, RECON_OUTPUT, RECON_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-ALERT_OUTPUT = "sensor_id string, alert_ts timestamp, message string"
-
-
-def rising_alerts_stream(readings: DataFrame, duration_ms: int = 1_000,
-                         max_delay: str = "1 hour") -> DataFrame:
-    """Rising-value alerts per sensor from readings that arrive out of order.
-
-    Readings wait in state until the watermark (latest event time minus
-    ``max_delay``, the largest arrival delay the job tolerates) passes them,
-    then run through the alert rules in (ts, reading_id) order; a deadline
-    fires once the watermark reaches it.
-    """
-    import json
-    from eventide.operators.alerts import RISE_MESSAGE_PREFIX, RISE_MESSAGE_SUFFIX
-    ship_package(readings.sparkSession)
-    rows = (readings.where(F.col("temperature").isNotNull()).withWatermark("ts", max_delay)
-            .select("sensor_id", "reading_id", "ts", "temperature"))
-    d_us = duration_ms * 1000
-
-    def run(key, batches, state):
-        sensor = key[0]
-        prev, deadline, buffered = None, None, []
-        if state.exists:
-            prev, deadline, raw = state.get
-            prev = None if prev is None or pd.isna(prev) else float(prev)
-            deadline = None if deadline is None or pd.isna(deadline) else int(deadline)
-            buffered = json.loads(raw)
-        for pdf in batches:
-            if len(pdf):
-                for rid, tt, v in zip(pdf["reading_id"], _us(pdf["ts"]), pdf["temperature"]):
-                    buffered.append([int(tt), int(rid), float(v)])
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        buffered.sort()
-        ready = [e for e in buffered if e[0] <= wm_us]
-        buffered = [e for e in buffered if e[0] > wm_us]
-        alerts = []
-        for tt, _, v in ready:
-            if deadline is not None and deadline <= tt:
-                alerts.append(deadline)
-                deadline = None
-            if prev is None or v < prev:
-                deadline = None
-            elif v > prev and deadline is None:
-                deadline = tt + d_us
-            prev = v
-        if deadline is not None and deadline <= wm_us and not any(
-                e[0] <= deadline for e in buffered):
-            alerts.append(deadline)
-            deadline = None
-        state.update((prev, deadline, json.dumps(buffered)))
-        wake = [e[0] for e in buffered[:1]] + ([deadline] if deadline is not None else [])
-        if wake:
-            state.setTimeoutTimestamp(max(min(wake) // 1000 - 1, state.getCurrentWatermarkMs() + 1))
-        if alerts:
-            msg = RISE_MESSAGE_PREFIX + sensor + RISE_MESSAGE_SUFFIX
-            yield pd.DataFrame({"sensor_id": sensor, "alert_ts": [_ts(a) for a in alerts],
-                                "message": msg})
-
-    return rows.groupBy("sensor_id").applyInPandasWithState(
-        run, ALERT_OUTPUT, "prev double, deadline long, buffered string", "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
 GATE_OUTPUT = ("reading_id long, sensor_id string, ts timestamp, temperature double, "
                "arrival timestamp")
 

@@ -2,6 +2,7 @@
 traces the jobs are defined by."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -89,8 +90,8 @@ def test_fail_pairs_overlap_and_breaks(spark):
                          (3, "1", "c", "fail", at(2)), (4, "2", "d", "fail", at(0)),
                          (5, "2", "e", "success", at(1)), (6, "2", "f", "fail", at(2)),
                          (7, "3", "g", "fail", at(0)), (8, "3", "h", "fail", at(10))])
-    m = consecutive_pattern(df, "user_id", ["ts", "login_id"], F.col("event_type") == "fail",
-                            2, "10 seconds", carry=["login_id"])
+    m = consecutive_pattern(df, "user_id", ["ts", "login_id"],
+                            [F.col("event_type") == "fail"] * 2, "10 seconds", carry=["login_id"])
     assert sorted((r.stage1_login_id, r.login_id) for r in m.collect()) == [(1, 2), (2, 3)]
 
 
@@ -99,15 +100,31 @@ def test_fail_patterns_spread_over_buckets(spark):
     df = _logins(spark, rows)
     for stages in (2, 3):
         plain = consecutive_pattern(df, "user_id", ["ts", "login_id"],
-                                    F.col("event_type") == "fail", stages, "10 seconds",
+                                    [F.col("event_type") == "fail"] * stages, "10 seconds",
                                     carry=["login_id"])
         spread = consecutive_pattern(df, "user_id", ["ts", "login_id"],
-                                     F.col("event_type") == "fail", stages, "10 seconds",
-                                     carry=["login_id"], bucket="5 seconds")
+                                     [F.col("event_type") == "fail"] * stages, "10 seconds",
+                                     carry=["login_id"], bucket="10 seconds")
         assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, spread.collect()))
         assert plain.count() > 0
 
 
+def test_pattern_with_a_condition_for_each_stage(spark):
+    """Two failures and then a success, across stretches of time, against a plain search."""
+    rng = random.Random(3)
+    rows = [(i, str(rng.randrange(3)), None, rng.choice(["fail", "fail", "success", None]), at(rng.randrange(400)))
+            for i in range(600)]
+    ok, fail = (F.col("event_type") == t for t in ("success", "fail"))
+    found = consecutive_pattern(_logins(spark, rows), "user_id", ["ts", "login_id"], [fail, fail, ok], "10 seconds",
+                                carry=["login_id"], bucket="20 seconds")
+    want = []
+    for user in "012":
+        mine = sorted((r for r in rows if r[1] == user), key=lambda r: (r[4], r[0]))
+        want += [(a[0], b[0], c[0]) for a, b, c in zip(mine, mine[1:], mine[2:])
+                 if (a[3], b[3], c[3]) == ("fail", "fail", "success") and (c[4] - a[4]).total_seconds() < 10]
+    assert sorted((r.stage1_login_id, r.stage2_login_id, r.login_id) for r in found.collect()) == sorted(want) != []
+
+
 def test_running_list_keeps_nulls(spark):
     df = _logins(spark, [(1, "1", "a", "fail", at(0)), (2, "1", None, "fail", at(1)),
                          (3, "1", "a", "fail", at(2))])
