@@ -8,8 +8,10 @@ built.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -42,15 +44,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at shared storage and is read as is.
-    Only when it is unset (local runs and tests) a fresh folder is created
-    and registered, so that ``DataFrame.checkpoint()`` and streaming
-    checkpoints have a home.
+    On a cluster this setting must point at shared storage and is read as is; without it
+    an error is raised. Only in local mode a fresh folder is created and registered, so
+    that ``DataFrame.checkpoint()`` and streaming checkpoints have a home.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="eventide-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -66,6 +69,13 @@ def default_buckets(spark: SparkSession) -> int:
     return max(1, n)
 
 
+def carry_code(*classes: type) -> None:
+    """Let the code of the modules of ``classes`` travel with their objects. Spark loads
+    stateful operators and data sources on the driver in processes without shipped files."""
+    for kind in classes:
+        cloudpickle.register_pickle_by_value(sys.modules[kind.__module__])
+
+
 _SHIPPED: set = set()
 
 

@@ -6,7 +6,7 @@ readings) and folders for its state and output; see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import format_compact
@@ -14,8 +14,9 @@ from eventide.operators.ranking import leaderboard_report, top_n
 from eventide.operators.watermarks import counts_in_window, late_flag
 from eventide.operators.windows import with_sliding_windows, with_tumbling_window
 from eventide.plans.marketing import without_uninstalls
+from eventide.sources.folder_topic import add_to_topic, read_topic
 from eventide.sources.parsers import parse_access_log, parse_user_behavior
-from eventide.streaming.ordered import OrderedWindowJob, tag_watermarks
+from eventide.streaming.ordered import OrderedWindowJob, start, tag_watermarks
 from eventide.streaming.windows import sliding_counts_stream
 
 
@@ -102,6 +103,17 @@ def hot_items_report_job(state_dir: str, output_dir: str, n: int = 3, size="60 m
         finish=finish, state_dir=state_dir, output_dir=output_dir, unique_order=True)
 
 
+def hot_items_between_topics(spark: SparkSession, lines: str, reports: str, folder: str):
+    """Start the hot-items job from a topic of log lines to a topic of reports. It keeps its
+    progress in ``folder`` and can be stopped at any time: started again, it loses and repeats
+    no report. Returns the job, for ``ordered.flush`` at the end of the log, and the query."""
+    job = hot_items_report_job(f"{folder}/state", f"{folder}/output")
+    job.deliver = lambda rows, name: add_to_topic(
+        rows, reports, name, F.col("report"), F.unix_micros("window_end"), partitions=1)
+    arrived = read_topic(spark, lines, stream=True).select(F.col("ordinal").alias("line_no"), F.col("value").alias("line"))
+    return job, start(job, behavior_rows_stream(arrived), f"{folder}/checkpoint")
+
+
 def marketing_total_stream(events: DataFrame, delay: str = "1 minute") -> DataFrame:
     """Marketing events but for uninstalls in every hour sliding by a second, each window once."""
     counts = sliding_counts_stream(without_uninstalls(events), "ts", "1 hour", "1 second", delay)

@@ -27,7 +27,7 @@ windows still open once the input has ended.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,8 @@ class OrderedWindowJob:
     ``pairs(tagged)`` turns watermark-tagged rows into counted
     (row, window) pairs with ``window_end``; ``partial(pairs)`` reduces them
     to partial aggregates; ``merge(partials)`` combines partials of equal
-    keys; ``finish(closed)`` turns closed windows into output rows.
+    keys; ``finish(closed)`` turns closed windows into output rows. ``deliver(rows, name)``
+    hands these on to another system, which takes each name once.
     """
 
     ts: str
@@ -57,7 +58,7 @@ class OrderedWindowJob:
     state_dir: str
     output_dir: str
     unique_order: bool = False
-    extra: dict = field(default_factory=dict)
+    deliver: Callable[[DataFrame, str], None] | None = None
 
 
 def _latest_commit(spark: SparkSession, job: OrderedWindowJob, before: int | None):
@@ -82,6 +83,8 @@ def tag_watermarks(batch: DataFrame, ts: str, order_cols: list[str], delay,
 
 
 def process_batch(job: OrderedWindowJob, batch: DataFrame, batch_id: int) -> None:
+    # Every step below reads the batch, whose rows have to be parsed only once.
+    batch = batch.persist()
     spark = batch.sparkSession
     commit = _latest_commit(spark, job, batch_id)
     carried = commit["max_ts_us"] if commit else None
@@ -99,14 +102,23 @@ def process_batch(job: OrderedWindowJob, batch: DataFrame, batch_id: int) -> Non
     else:
         last = F.unix_micros(F.col("window_end")) - F.lit(1000)
         closed_cond = last <= F.lit(new_max - duration_us(job.delay))
-    merged = merged.withColumn("_closed", closed_cond)
+    merged = merged.withColumn("_closed", closed_cond).persist()
     merged.where("NOT _closed").drop("_closed").write.mode("overwrite").parquet(
         f"{job.state_dir}/open/batch_id={batch_id}")
-    job.finish(merged.where("_closed").drop("_closed")).write.mode("overwrite").parquet(
-        f"{job.output_dir}/batch_id={batch_id}")
+    give(spark, job, merged.where("_closed").drop("_closed"), str(batch_id))
     spark.createDataFrame([(batch_id, new_max, True)],
                           "batch_id long, max_ts_us long, has_state boolean") \
         .write.mode("overwrite").parquet(f"{job.state_dir}/commits/batch_id_={batch_id}")
+    merged.unpersist()
+    batch.unpersist()
+
+
+def give(spark: SparkSession, job: OrderedWindowJob, closed: DataFrame, name: str) -> None:
+    """Write closed windows as the output called ``name``, and hand them on."""
+    path = f"{job.output_dir}/batch_id={name}"
+    job.finish(closed).write.mode("overwrite").parquet(path)
+    if job.deliver is not None:
+        job.deliver(spark.read.parquet(path), name)
 
 
 def start(job: OrderedWindowJob, stream: DataFrame, checkpoint: str, available_now: bool = True):
@@ -124,7 +136,7 @@ def flush(spark: SparkSession, job: OrderedWindowJob) -> None:
     if commit is None or not commit["has_state"]:
         return
     open_windows = spark.read.parquet(f"{job.state_dir}/open/batch_id={commit['batch_id']}")
-    job.finish(open_windows).write.mode("overwrite").parquet(f"{job.output_dir}/batch_id=final")
+    give(spark, job, open_windows, "final")
 
 
 def read_output(spark: SparkSession, job: OrderedWindowJob) -> DataFrame:

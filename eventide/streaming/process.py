@@ -9,14 +9,14 @@ the query's checkpoint, so a restart goes on where the last batch ended.
 from __future__ import annotations
 
 import pickle
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.types import StructType
 
+from eventide.session import carry_code
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -24,11 +24,9 @@ def prepare_state(spark: SparkSession, *classes: type) -> None:
     """Make ready for operators built of ``classes`` on Spark's typed keyed state.
 
     They need the state store that can hold lists, maps and timers; a query that was started
-    with another one keeps it, as its checkpoint names it. Spark also loads such an operator
-    on the driver once, in a process without shipped files, so its code has to travel with it."""
+    with another one keeps it, as its checkpoint names it."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    for kind in classes:
-        cloudpickle.register_pickle_by_value(sys.modules[kind.__module__])
+    carry_code(*classes)
 
 
 class KeyedProcess(StatefulProcessor):
