@@ -15,7 +15,7 @@ from eventide.operators.watermarks import counts_in_window, late_flag
 from eventide.operators.windows import with_sliding_windows, with_tumbling_window
 from eventide.plans.marketing import without_uninstalls
 from eventide.sources.folder_topic import add_to_topic, read_topic
-from eventide.sources.parsers import parse_access_log, parse_user_behavior
+from eventide.sources.parsers import parse_access_log, parse_keyed_times, parse_user_behavior
 from eventide.streaming.ordered import OrderedWindowJob, start, tag_watermarks
 from eventide.streaming.windows import sliding_counts_stream
 
@@ -30,6 +30,11 @@ def behavior_rows_stream(lines: DataFrame) -> DataFrame:
     return parse_user_behavior(lines, form="valid", keep=["line_no"])
 
 
+def keyed_rows_stream(lines: DataFrame) -> DataFrame:
+    """Valid rows of a stream of socket lines ``(line_id, arrival, line)``."""
+    return parse_keyed_times(lines, form="valid", keep=["line_id", "arrival"])
+
+
 def url_view_counts_job(state_dir: str, output_dir: str, size="1 minute", slide="5 seconds",
                         delay="5 seconds") -> OrderedWindowJob:
     def pairs(tagged):
@@ -81,6 +86,21 @@ def sensor_min_max_job(state_dir: str, output_dir: str, size="5 seconds",
         state_dir=state_dir, output_dir=output_dir)
 
 
+def last_value_job(state_dir: str, output_dir: str, size="10 seconds", delay="5 seconds") -> OrderedWindowJob:
+    """The time that arrived last for each key and window, from rows of socket lines."""
+
+    def pairs(tagged):
+        return with_tumbling_window(tagged, "ts", size).where(counts_in_window(F.col("window_end")))
+
+    keys = ["key", "window_end"]
+    return OrderedWindowJob(
+        ts="ts", order_cols=["arrival", "line_id"], delay=delay, pairs=pairs,
+        partial=lambda p: p.groupBy(*keys).agg(F.max(F.struct("arrival", "line_id", "ts")).alias("last")),
+        merge=lambda p: p.groupBy(*keys).agg(F.max("last").alias("last")),
+        finish=lambda c: c.select(*keys, F.col("last.ts").alias("last_ts")),
+        state_dir=state_dir, output_dir=output_dir, unique_order=True)
+
+
 def hot_items_report_job(state_dir: str, output_dir: str, n: int = 3, size="60 minutes",
                          slide="5 minutes", delay="1 millisecond") -> OrderedWindowJob:
     """Item views per sliding window; a closed window becomes one report."""
