@@ -55,15 +55,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST
     tests = seeds(items, "item_id", masks).withColumnRenamed("position", "item_position")
     hits = seeds(texts, "doc_id", masks).join(tests, "seed").select(
         "doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).distinct()
-    # As a table the hits have a known size, by which Spark picks the next join.
+    # As a table the hits have a known size, by which Spark picks the next join. All shifts
+    # of a document and an item share a row, so the text is there once however many they are.
     path = f"{checkpoint_dir(spark)}/seed-hits-{uuid.uuid4().hex}"
-    hits.write.parquet(path)
+    hits.groupBy("doc_id", "item_id").agg(F.collect_list("shift").alias("shifts")).write.parquet(path)
     aligned = (texts.join(spark.read.parquet(path), "doc_id")
                .join(items.withColumnRenamed("words", "item"), "item_id"))
-    same = F.aggregate(F.transform("item", lambda w, i: F.coalesce(
-        (w == F.get("words", i + F.col("shift"))).cast("int"), F.lit(0))), F.lit(0), lambda a, b: a + b)
-    return (aligned.select("doc_id", "item_id", same.alias("shared_words"), F.size("item").alias("item_words"))
-            .where((F.col("shared_words") >= least_words) | (F.col("shared_words") >= least_share * F.col("item_words")))
+
+    def shared(shift):
+        same = F.transform("item", lambda w, i: F.coalesce((w == F.get("words", i + shift)).cast("int"), F.lit(0)))
+        return F.aggregate(same, F.lit(0), lambda a, b: a + b)
+
+    found = aligned.select("doc_id", "item_id", F.array_max(F.transform("shifts", shared)).alias("shared_words"),
+                           F.size("item").alias("item_words"))
+    return (found.where((F.col("shared_words") >= least_words) | (F.col("shared_words") >= least_share * F.col("item_words")))
             .groupBy("doc_id", "item_id").agg(F.max("shared_words").alias("shared_words"),
                                               F.max("item_words").alias("item_words")))
 

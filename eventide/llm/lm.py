@@ -17,12 +17,14 @@ frequent words are counted once and then spread over all tasks.
 from __future__ import annotations
 
 import gc
+import itertools
 import math
 import time
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.llm.batches import Words, fold, map_documents, mix
@@ -216,9 +218,10 @@ def training_pairs(docs: DataFrame, shared) -> DataFrame:
 
 def dealt_pairs(docs: DataFrame, shared) -> DataFrame:
     """For each slice of texts and task, the distinct pairs of each document with their
-    number ``n``, and how many pairs (``size``) belong to each document."""
+    number ``n``, and how many pairs (``size``) belong to the document in each ``row`` of the
+    slice. One of a slice's tasks also carries its doc_ids."""
 
-    def run(_, part):
+    def run(turn, part):
         model = shared.value
         rows, word, context, n = pairs_of(model, part.column("c2"))
         # Common pairs go anywhere, as every task knows their counts.
@@ -229,14 +232,17 @@ def dealt_pairs(docs: DataFrame, shared) -> DataFrame:
         group, task = group[order], task[order]
         first, lists = packed(task, [n[order].astype(np.int32)], (word[order], context[order]))
         at = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        _, (row, size) = packed(task[at], [rows[order][at], np.diff(np.append(at, len(group))).astype(np.int32)])
-        doc_id, training = (pa.ListArray.from_arrays(row.offsets, part.column(c).take(row.values)) for c in ("c0", "c1"))
-        return pa.RecordBatch.from_arrays([pa.array(task[first]), doc_id, training, size, *lists],
-                                          ["task", "doc_id", "training", "size", "n", "pairs"])
+        _, (row, size) = packed(task[at], [rows[order][at].astype(np.int32), np.diff(np.append(at, len(group))).astype(np.int32)])
+        training = pa.ListArray.from_arrays(row.offsets, part.column("c1").take(row.values))
+        place = pa.array(np.full(len(first), TaskContext.get().partitionId() << 32 | next(turn)))
+        ends = np.append(0, np.full(len(first), len(part))).astype(np.int32)  # all in the first row
+        doc_ids = pa.ListArray.from_arrays(pa.array(ends), part.column("c0"))
+        return pa.RecordBatch.from_arrays([pa.array(task[first]), place, doc_ids, row, training, size, *lists],
+                                          ["task", "slice", "doc_ids", "row", "training", "size", "n", "pairs"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_documents(docs, ["doc_id", "training", "text"], run, f"task int, doc_id array<{kind}>, "
-                         "training array<boolean>, size array<int>, n array<int>, pairs array<int>")
+    return map_documents(docs, ["doc_id", "training", "text"], run, f"task int, slice long, doc_ids array<{kind}>, row array<int>, "
+                         "training array<boolean>, size array<int>, n array<int>, pairs array<int>", itertools.count)
 
 
 class Counted:
@@ -294,8 +300,11 @@ def log10(chance: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(chance) * UNIT) / UNIT
 
 
+SUMS = ("n_tokens", "n_known", "base_score", "score")
+
+
 def sums(model: Model, table: pa.Table) -> pa.Table:
-    """Each document's part of the counts and scores."""
+    """For each slice, its documents' parts of the counts and scores."""
     x = Counted(model, table)
     size, training = flat(x.table, "size", "training")
     rows = len(size)
@@ -306,10 +315,20 @@ def sums(model: Model, table: pa.Table) -> pa.Table:
     chance = (w[:, 0] * of_pair / np.maximum(x.of_context, 1) + w[:, 1] * x.of_word / max(model.total, 1)
               + w[:, 2] / (model.types + 1))
     base = (x.of_word + 0.1) / (model.total + 0.1 * (model.types + 1))
-    return pa.table({"doc_id": x.table.column("doc_id").combine_chunks().flatten(), "n_tokens": np.bincount(row, x.n, rows).astype(np.int64),
-                     "n_known": np.bincount(row, x.n * (x.of_word > 0), rows).astype(np.int64),
-                     "base_score": np.bincount(row, x.n * log10(base), rows),
-                     "score": np.bincount(row, x.n * log10(chance), rows)})
+    places = x.table.column("row").combine_chunks()
+    bounds = pa.array(np.append(0, np.cumsum(pc.list_value_length(places).to_numpy(zero_copy_only=False))).astype(np.int32))
+    parts = [np.bincount(row, x.n * part, rows) for part in (1, x.of_word > 0, log10(base), log10(chance))]
+    return pa.table([x.table.column("slice"), x.table.column("doc_ids"), places,
+                     *(pa.ListArray.from_arrays(bounds, pa.array(part)) for part in parts)], ["slice", "doc_ids", "row", *SUMS])
+
+
+def add_up(table: pa.Table) -> pa.Table:
+    """The sums of each document of one slice."""
+    known = table.filter(pc.greater(pc.list_value_length(table.column("doc_ids")), 0))
+    doc_ids = known.slice(0, 1).column("doc_ids").combine_chunks().flatten()
+    row, *parts = flat(table, "row", *SUMS)
+    total = [np.bincount(row, part, len(doc_ids)) for part in parts]
+    return pa.table([doc_ids, *(pa.array(t.astype(np.int64) if i < 2 else t) for i, t in enumerate(total))], ["doc_id", *SUMS])
 
 
 def score_texts(docs: DataFrame, training) -> DataFrame:
@@ -350,7 +369,11 @@ def score_texts(docs: DataFrame, training) -> DataFrame:
         spark.sparkContext._jvm.System.gc()
         time.sleep(1)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts_of = by_task(dealt_pairs, sums, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+    # What a task finds goes back to the slices, each of which adds up its own documents.
+    found = by_task(dealt_pairs, sums, f"slice long, doc_ids array<{kind}>, row array<int>, "
+                    + ", ".join(f"{c} array<double>" for c in SUMS))
+    parts_of = found.groupBy("slice").applyInArrow(
+        add_up, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
     return parts_of.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))

@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 
 from eventide.llm import decontaminate
 
@@ -39,3 +41,27 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.contaminated(docs, items).count() == 0
+
+
+def test_every_alignment_compared(spark, data_root):
+    """All documents and items laid against each other at every shift."""
+    folder = f"{data_root}/sf0.01"
+    docs, items = ([(i, [hash(w) for w in re.findall(r"[^ \t-\r]+", (t or "").lower())]) for i, t in map(tuple, spark.read.parquet(
+        f"{folder}/{table}.parquet").select(key, "text").collect())] for table, key in (("documents", "doc_id"), ("benchmark", "item_id")))
+    found = {(r.doc_id, r.item_id): r.shared_words for r in decontaminate.leaked_documents(spark, folder).collect()}
+    want = {}
+    for item, passage in items:
+        places = {}
+        for k, w in enumerate(passage):
+            places.setdefault(w, []).append(k)
+        for doc, text in docs:
+            shifts = Counter(i - k for i, w in enumerate(text) for k in places.get(w, ()))
+            if shifts and (most := max(shifts.values())) >= min(12, 0.8 * len(passage)):
+                want[doc, item] = most
+    assert found == want != {}
+
+
+def test_one_word_over_and_over(spark):
+    docs = spark.createDataFrame([(1, "same " * 200_000), (1, "same " * 200_000), (2, "other " * 50)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "same " * 40)], "item_id long, text string")
+    assert [tuple(r) for r in decontaminate.contaminated(docs, items).collect()] == [(1, 1, 40, 40)]

@@ -1,8 +1,10 @@
 import math
+import random
 import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from eventide.llm import lm
@@ -62,3 +64,31 @@ def test_empty_tables(spark):
     assert lm.score_texts(docs.limit(0), docs.doc_id > 0).count() == 0
     untrained = {r.doc_id: (r.n_tokens, r.n_known) for r in lm.score_texts(docs, docs.doc_id < 0).collect()}
     assert untrained == {1: (3, 0), 2: (1, 0)}
+
+
+def test_scores_equal_counts_kept_in_dictionaries(spark, monkeypatch):
+    """The whole model worked out from plain counters; several slices and tasks share the work."""
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(60)]
+    texts = {i: " ".join(rng.choices(vocabulary, [1 / (k + 1) for k in range(60)], k=rng.choice([0, 3, 40, 200]))) for i in range(60)}
+    texts |= {60: None, 61: texts[5], 62: "w0 " * 30_000, 63: "unheard w0 w1"}
+    train = [i for i in texts if i < 50]
+    pairs = {i: Counter(zip(words(t), [None, *words(t)])) for i, t in texts.items()}
+    word = Counter(w for i in train for w in words(texts[i]))
+    pair = sum((pairs[i] for i in train), Counter())
+    total, types = sum(word.values()), len(word)
+    cells = Counter()
+    for i in train:
+        for (w, c), n in pairs[i].items():
+            others = max(word[c] - n, 0)
+            sizes = [round(-lm.GRID * math.log2(p)) + 1 if p > 0 else 0
+                     for p in ((pair[w, c] - n) / max(others, 1), (word[w] - n) / total)]
+            cells[others.bit_length() << 40 | sizes[0] << 20 | sizes[1]] += n
+    weights = lm.learn_weights(np.array(list(cells)), np.array(list(cells.values()), float), types)
+    want = {i: sum(n * math.log10(weights[word[c].bit_length()] @ [
+        pair[w, c] / max(word[c], 1), word[w] / total, 1 / (types + 1)]) for (w, c), n in found.items())
+        for i, found in pairs.items()}
+    monkeypatch.setattr(lm, "TOKENS_IN_A_TASK", 1000)
+    docs = spark.createDataFrame([(i, t, 0, "x") for i, t in texts.items()], "doc_id int, text string, slice int, row string").repartition(3)
+    rows = lm.score_texts(docs, docs.doc_id < 50).collect()
+    assert {r.doc_id: r.score for r in rows} == pytest.approx(want, rel=1e-5)
