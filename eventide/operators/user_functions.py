@@ -43,28 +43,37 @@ def _frame(rows: list[dict], names: list[str]) -> pd.DataFrame:
         {n: pd.Series(dtype="object") for n in names})
 
 
+def _starts(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
+    """Where a new group of equal ``cols`` begins in sorted rows."""
+    change = np.zeros(len(pdf), dtype=bool)
+    change[0] = True
+    for c in cols:
+        cur, prev = pdf[c], pdf[c].shift()
+        change |= ~((cur == prev) | (cur.isna() & prev.isna())).to_numpy(dtype=bool)
+    return np.flatnonzero(change)
+
+
 def _sorted_groups(batches, cols: list[str]):
     """Yield consecutive groups of equal ``cols`` from batches already sorted
-    by ``cols``; a group that spans batches is carried into the next one."""
-    carry = None
+    by ``cols``. The parts of a group that spans batches are joined once."""
+
+    def key(pdf, at):
+        return [None if pd.isna(pdf[c].iat[at]) else pdf[c].iat[at] for c in cols]
+
+    parts: list = []
     for pdf in batches:
-        if carry is not None and len(carry):
-            pdf = pd.concat([carry, pdf], ignore_index=True)
         if pdf.empty:
             continue
-        pdf = pdf.reset_index(drop=True)
-        change = np.zeros(len(pdf), dtype=bool)
-        change[0] = True
-        for c in cols:
-            cur, prev = pdf[c], pdf[c].shift()
-            same = (cur == prev) | (cur.isna() & prev.isna())
-            change |= ~same.to_numpy(dtype=bool)
-        starts = np.flatnonzero(change)
+        if parts and key(parts[-1], -1) != key(pdf, 0):
+            yield pd.concat(parts, ignore_index=True)
+            parts = []
+        starts = _starts(pdf, cols)
         for a, b in zip(starts[:-1], starts[1:]):
-            yield pdf.iloc[a:b]
-        carry = pdf.iloc[starts[-1]:]
-    if carry is not None and len(carry):
-        yield carry
+            yield pd.concat([*parts, pdf.iloc[a:b]], ignore_index=True) if parts else pdf.iloc[a:b]
+            parts = []
+        parts.append(pdf.iloc[starts[-1]:])
+    if parts:
+        yield pd.concat(parts, ignore_index=True)
 
 
 def map_rows(df: DataFrame, fn: Callable, schema, setup: Callable | None = None,
@@ -90,8 +99,9 @@ def map_rows(df: DataFrame, fn: Callable, schema, setup: Callable | None = None,
     return df.mapInPandas(run, out)
 
 
-def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema) -> DataFrame:
-    """Zero or more output rows per input row: ``fn(row) -> iterable of dicts``.
+def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], Iterable[pd.DataFrame]], schema) -> DataFrame:
+    """Zero or more output rows per input row: ``fn(batch)`` gets an Arrow batch as a
+    pandas DataFrame and gives any number of DataFrames.
 
     Side outputs are rows carrying a tag column declared in ``schema``; the
     branches are then selected with ``where(tag == ...)``.
@@ -101,9 +111,9 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema) -
 
     def run(batches):
         for pdf in batches:
-            rows = [o for r in pdf.to_dict("records") for o in fn(r)]
-            if rows:
-                yield _frame(rows, out.names)
+            for rows in fn(pdf):
+                if len(rows):
+                    yield rows[out.names]
 
     return df.mapInPandas(run, out)
 
@@ -113,8 +123,9 @@ def window_aggregate(df: DataFrame, keys: list[str], ts: str, size,
                      schema, finisher: Callable | None = None) -> DataFrame:
     """A mergeable aggregate per key and tumbling window.
 
-    ``create() -> acc``, ``add(acc, row) -> acc``, ``merge(a, b) -> acc`` and
-    ``result(acc) -> value``. The output row is
+    ``create() -> acc``, ``add(acc, rows) -> acc``, ``merge(a, b) -> acc`` and
+    ``result(acc) -> value``. ``rows`` holds the rows of one window in a batch, as an
+    array for each column. The output row is
     ``finisher(key: dict, window_start, window_end, value) -> dict``, or by
     default the keys, the window bounds and ``value``.
     """
@@ -129,9 +140,16 @@ def window_aggregate(df: DataFrame, keys: list[str], ts: str, size,
     def partials(batches):
         accs: dict = {}
         for pdf in batches:
-            for row in pdf.to_dict("records"):
-                g = tuple(row[c] for c in group_cols)
-                accs[g] = add(accs[g] if g in accs else create(), row)
+            if pdf.empty:
+                continue
+            number = pdf.groupby(group_cols, dropna=False, sort=False).ngroup().to_numpy()
+            order = np.argsort(number, kind="stable")
+            starts = np.flatnonzero(np.diff(number[order], prepend=-1))
+            arrays = {c: pdf[c].to_numpy()[order] for c in pdf.columns}
+            groups = zip(*(pdf[c].iloc[order[starts]].tolist() for c in group_cols))
+            for g, a, b in zip(groups, starts, [*starts[1:], len(pdf)]):
+                g = tuple(None if pd.isna(v) else v for v in g)
+                accs[g] = add(accs[g] if g in accs else create(), {c: v[a:b] for c, v in arrays.items()})
         if accs:
             yield _frame([dict(zip(group_cols, g), _acc=pickle.dumps(a)) for g, a in accs.items()],
                          partial_schema.names)

@@ -174,9 +174,3 @@ def keyed_running_before(df: DataFrame, key: str, ts: str, order_cols: list[str]
             joined = joined.withColumn(n, F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0)))
     drop = ["_kb"] + [f"_v_{n}" for n, _, _ in specs] + [f"_c_{n}" for n, _, _ in specs]
     return joined.drop(*drop)
-
-
-def keyed_max_before(df: DataFrame, key: str, ts: str, order_cols: list[str],
-                     values: dict, bucket="1 minute") -> DataFrame:
-    """Per key, running maxima over earlier rows (see ``keyed_running_before``)."""
-    return keyed_running_before(df, key, ts, order_cols, maxima=values, bucket=bucket)

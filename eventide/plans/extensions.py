@@ -37,11 +37,9 @@ def user_flat_map_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading on the main branch, plus a 'freezing' side-output row for
     each reading below 32 degrees."""
 
-    def split(row):
-        yield {"tag": "main", **row}
-        t = row["temperature"]
-        if t is not None and not pd.isna(t) and t < 32.0:
-            yield {"tag": "freezing", **row}
+    def split(batch: pd.DataFrame):
+        yield batch.assign(tag="main")
+        yield batch[batch["temperature"] < 32.0].assign(tag="freezing")
 
     return flat_map_rows(readings(spark, folder).drop("arrival"), split,
                          "tag string, reading_id long, sensor_id string, ts timestamp, "
@@ -55,7 +53,7 @@ def user_window_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     return window_aggregate(
         df, ["sensor_id"], "ts", "15 seconds",
         create=lambda: (0.0, 0),
-        add=lambda acc, row: (acc[0] + row["temperature"], acc[1] + 1),
+        add=lambda acc, rows: (acc[0] + rows["temperature"].sum(), acc[1] + len(rows["temperature"])),
         merge=lambda a, b: (a[0] + b[0], a[1] + b[1]),
         result=lambda acc: (acc[0] / acc[1], acc[1]),
         finisher=lambda key, start, end, v: {"sensor_id": key["sensor_id"], "window_start": start,

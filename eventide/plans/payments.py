@@ -69,8 +69,7 @@ def tx_match_delay_by_channel(spark: SparkSession, folder: str, tolerance=TOLERA
 
 
 def tx_reconciliation_job(spark: SparkSession, folder: str, tolerance=TOLERANCE) -> DataFrame:
-    """Every report of the one-slot reconciliation; ``write_reconciliation``
-    writes each status to its own output."""
+    """Every report of the one-slot reconciliation, told apart by ``status``."""
     return reconcile(payments(spark, folder), receipts(spark, folder), "tx_id", tolerance)
 
 
@@ -97,11 +96,6 @@ def order_payment_timeouts(spark: SparkSession, folder: str, limit="15 minutes")
         took.isNotNull(), "paid_late").otherwise("unpaid"))
 
 
-def write_reconciliation(reports: DataFrame, output: str) -> None:
-    """Matched pairs and each kind of left-over in separate folders."""
-    reports.write.mode("overwrite").partitionBy("status").parquet(output)
-
-
 def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Render payment and receipt events as space-separated lines and parse
     them back into one typed table."""

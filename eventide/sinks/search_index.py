@@ -33,10 +33,3 @@ def index_documents(docs: DataFrame, client_factory: Callable, index: str = "my-
             client.bulk(index, doc_type, batch)
 
     docs.select("doc_id", "source").foreachPartition(write)
-
-
-def index_stream(docs: DataFrame, client_factory: Callable, checkpoint: str, **kw):
-    """The streaming form: every micro-batch is indexed with ``index_documents``."""
-    return (docs.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, _id: index_documents(batch, client_factory, **kw))
-            .start())

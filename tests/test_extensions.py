@@ -2,11 +2,12 @@
 compute the same result."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.user_functions import flat_map_rows, map_rows
+from eventide.operators.user_functions import flat_map_rows, map_rows, window_apply
 from eventide.plans import extensions, sensors
 
 
@@ -48,24 +49,40 @@ def test_flat_map_side_output_equals_alarms(spark, folder):
     assert out.where("tag = 'freezing'").count() == sensors.freezing_alarms(spark, folder).count()
 
 
-def test_map_rows_setup_and_teardown_run_per_task(spark):
+def test_map_rows_setup_and_teardown_run_per_task(spark, tmp_path):
     df = spark.range(0, 100, numPartitions=4).withColumn("x", F.col("id") * 2)
-    calls = []
+    folder = str(tmp_path)
 
     def setup():
-        return 1
+        return uuid.uuid4().hex
 
-    def fn(pdf, inc):
-        return pdf.assign(y=pdf["x"] + inc)[pdf["id"] % 2 == 0]
+    def fn(pdf, mark):
+        return pdf.assign(y=pdf["x"] + 1)[pdf["id"] % 2 == 0]
 
-    def teardown(res):
-        calls.append(res)
+    def teardown(mark):
+        open(os.path.join(folder, mark), "w").close()
 
     out = map_rows(df, fn, "id long, y long", setup=setup, teardown=teardown)
     assert sorted(r.y for r in out.collect()) == [2 * i + 1 for i in range(0, 100, 2)]
+    assert len(os.listdir(folder)) == 4
 
 
 def test_flat_map_rows_zero_or_more(spark):
     df = spark.createDataFrame([(1,), (2,), (3,)], "n long")
-    out = flat_map_rows(df, lambda r: [{"n": r["n"]}] * (r["n"] - 1), "n long")
+    out = flat_map_rows(df, lambda batch: [batch[batch["n"] > k] for k in (1, 2)], "n long")
     assert sorted(r.n for r in out.collect()) == [2, 3, 3]
+
+
+def test_windows_that_span_batches(spark):
+    """Each window's rows reach the function together, also for a null key."""
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        df = spark.range(400).select(F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("k"), "id",
+                                     F.timestamp_seconds(F.floor(F.col("id") / 150) * 60).alias("ts"))
+        out = window_apply(df, ["k"], "ts", "1 minute", lambda rows: {"k": rows["k"].iat[0], "n": len(rows), "total": rows["id"].sum()},
+                           "k double, n long, total long")
+        want = df.groupBy("k", "ts").agg(F.count("*").alias("n"), F.sum("id").alias("total"))
+        assert sorted((r.n, r.total) for r in out.collect()) == sorted((r.n, r.total) for r in want.collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
