@@ -19,7 +19,7 @@ from eventide.operators.alerts import RISE_MESSAGE_PREFIX, RISE_MESSAGE_SUFFIX
 from eventide.session import ship_package
 from eventide.streaming.process import prepare_state
 
-STRETCH_US = 600_000_000
+STRETCH_US = 3_600_000_000
 READING = np.dtype([("t", "<i8"), ("id", "<i8"), ("value", "<f8")])
 
 
@@ -53,6 +53,7 @@ class AlertChanges(StatefulProcessor):
             part = np.zeros(len(pdf), READING)
             part["t"], part["id"], part["value"] = pdf["t"], pdf["reading_id"], pdf["value"]
             parts.append(part)
+        self.loaded: dict = {}  # each stretch is fetched once
         new = np.concatenate(parts)
         homes = new["t"] // STRETCH_US
         starts = np.frombuffer(self.starts.get()[0], "<i8") if self.starts.exists() else np.zeros(0, np.int64)
@@ -63,19 +64,24 @@ class AlertChanges(StatefulProcessor):
         # The deadline still pending after the last reading counts as an alert.
         before = {self.handed_on(starts[-1])[1]} if len(starts) else set()
         after: set = set()
+        stored = set(starts.tolist())
         place = int(np.searchsorted(known, touched[0]))
         prev, deadline = self.handed_on(known[place - 1]) if place else (None, None)
         waiting = set(touched.tolist())
         while place < len(known):
             start = int(known[place])
-            old = self.stretches.getValue((start,)) if self.stretches.containsKey((start,)) else None
+            old = self.load(start) if start in stored else None
             held = np.frombuffer(old[0], READING) if old else new[:0]
-            if start in waiting:
+            grows = start in waiting
+            if grows:
                 waiting.discard(start)
                 held = np.concatenate([held, new[homes == start]])
                 held.sort(order=["t", "id"])
             fired, prev, deadline = alerts_in(held, prev, deadline, self.duration)
-            self.stretches.updateValue((start,), (held.tobytes(), np.array(fired, "<i8").tobytes(), prev, deadline))
+            now = (held.tobytes(), np.array(fired, "<i8").tobytes(), prev, deadline)
+            self.loaded[start] = now
+            if grows or now[1:] != tuple(old[1:]):
+                self.stretches.updateValue((start,), now)
             before.update(np.frombuffer(old[1], "<i8").tolist() if old else [])
             after.update(fired)
             place += 1
@@ -91,8 +97,13 @@ class AlertChanges(StatefulProcessor):
             times, change = zip(*changes)
             yield pd.DataFrame({"key": key[0], "alert_ts": pd.to_datetime(list(times), unit="us"), "change": change})
 
+    def load(self, start: int) -> tuple:
+        if start not in self.loaded:
+            self.loaded[start] = self.stretches.getValue((start,))
+        return self.loaded[start]
+
     def handed_on(self, start) -> tuple:
-        return tuple(self.stretches.getValue((int(start),))[2:])
+        return tuple(self.load(int(start))[2:])
 
     def close(self) -> None:
         pass
