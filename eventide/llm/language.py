@@ -16,47 +16,65 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.llm.batches import fold, map_documents
+from eventide.llm.batches import fold, map_documents, mix
 from eventide.sources.tables import table_path
 
 DIMENSIONS = 1024
-SYMBOLS = 64
 ROWS_AT_ONCE = 64
+TRIGRAMS_AT_ONCE = 4096
+LETTER_BITS = 21  # enough for every code point
+
+
+def letter_vectors(codes: np.ndarray) -> np.ndarray:
+    """The random vector of each letter, made from its code point: DIMENSIONS signs as bits."""
+    words = DIMENSIONS // 64
+    return mix(codes[:, None].astype(np.uint64) * np.uint64(words) + np.arange(1, words + 1, dtype=np.uint64))
 
 
 class LetterProfiles:
     """Turns texts into hypervectors."""
 
     def __init__(self):
-        signs = np.random.default_rng(11).integers(0, 2, (SYMBOLS, DIMENSIONS), dtype=np.int8) * 2 - 1
-        self.rotated = [np.roll(signs, shift, axis=1) for shift in (2, 1, 0)]
-        # Letters share SYMBOLS - 1 vectors by code point; 0 is the gap between words.
-        self.symbol = np.zeros(sys.maxunicode + 1, np.uint8)
+        # Letters are lower-cased; everything else, 0, is the gap between words.
+        self.letter = np.zeros(sys.maxunicode + 1, np.int32)
         for code in range(sys.maxunicode + 1):
             if chr(code).isalpha():
-                self.symbol[code] = 1 + ord(chr(code).lower()[0]) % (SYMBOLS - 1)
+                self.letter[code] = ord(chr(code).lower()[0])
 
     def vectors(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """A unit vector for each text, and whether it has a letter."""
         codes = [np.frombuffer((t or "").encode("utf-32-le", "replace"), "<u4") for t in texts]
         gap = np.zeros(1, "<u4")
-        flat = self.symbol[np.concatenate([x for c in codes for x in (gap, c, gap)])]
+        flat = self.letter[np.concatenate([x for c in codes for x in (gap, c, gap)])]
         doc = np.repeat(np.arange(len(texts)), [len(c) + 2 for c in codes])
         lettered = np.bincount(doc[flat > 0], minlength=len(texts)) > 0
         keep = np.append(True, (flat[1:] > 0) | (flat[:-1] > 0) | (doc[1:] != doc[:-1]))
         flat, doc = flat[keep].astype(np.int64), doc[keep]
-        grams = (flat[:-2] * SYMBOLS + flat[1:-1]) * SYMBOLS + flat[2:]
+        grams = (flat[:-2] << LETTER_BITS | flat[1:-1]) << LETTER_BITS | flat[2:]
         inside = (doc[:-2] == doc[2:]) & (flat[1:-1] > 0)
-        grams, doc = grams[inside], doc[:-2][inside]
-        seen = np.flatnonzero(np.bincount(grams, minlength=SYMBOLS ** 3))
-        place = np.zeros(SYMBOLS ** 3, np.int64)
-        place[seen] = np.arange(len(seen))
-        counts = np.bincount(doc * len(seen) + place[grams], minlength=len(texts) * len(seen))
-        a, b, c = self.rotated
-        bound = a[seen // SYMBOLS ** 2] * b[seen // SYMBOLS % SYMBOLS] * c[seen % SYMBOLS]
-        total = counts.reshape(len(texts), len(seen)).astype(np.float32) @ bound.astype(np.float32)
+        total = self.bundle(grams[inside], doc[:-2][inside], len(texts))
         return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9), lettered
 
+    def bundle(self, grams: np.ndarray, doc: np.ndarray, texts: int) -> np.ndarray:
+        """The sum of each text's trigram vectors, a bounded number of different trigrams at a time."""
+        order = np.argsort(grams)
+        grams, doc = grams[order], doc[order]
+        new = np.append(True, grams[1:] != grams[:-1])[:len(grams)]
+        place, seen = np.cumsum(new) - 1, grams[new]
+        total = np.zeros((texts, DIMENSIONS), np.float32)
+        for start in range(0, len(seen), TRIGRAMS_AT_ONCE):
+            some = seen[start:start + TRIGRAMS_AT_ONCE]
+            low, high = np.searchsorted(place, [start, start + len(some)])
+            counts = np.bincount(doc[low:high] * len(some) + place[low:high] - start, minlength=texts * len(some))
+            # Exclusive or of bits is the product of signs; letters are rotated by their place.
+            bound = np.zeros((len(some), DIMENSIONS // 64), np.uint64)
+            for shift in range(3):
+                letters, at = np.unique(some >> shift * LETTER_BITS & (1 << LETTER_BITS) - 1, return_inverse=True)
+                bound ^= np.roll(letter_vectors(letters), shift, axis=1)[at]
+            signs = np.unpackbits(bound.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+            total += counts.reshape(texts, len(some)).astype(np.float32) @ signs
+        return total
+
 
 @lru_cache(maxsize=1)
 def letter_profiles() -> LetterProfiles:
@@ -96,7 +114,8 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 def predict_language(docs: DataFrame, langs: list[str], prototypes: np.ndarray) -> DataFrame:
     """doc_id, lang_pred and score (cosine, 0 to 1) from the whole text alone.
     A text without any letter, a null text, or any text when no language was
-    learnt gets ``und`` and score 0."""
+    learnt gets ``und`` and score 0. Repeated rows each get a result; columns
+    other than doc_id and text are not read."""
     unit = prototypes / np.maximum(np.linalg.norm(prototypes, axis=1, keepdims=True), 1e-9)
     shared = docs.sparkSession.sparkContext.broadcast((langs, unit.astype(np.float32)))
 
