@@ -4,8 +4,9 @@ A directory over the leading bits of each text's hash sends it to a bucket. The
 directory starts with one bucket and doubles wherever a bucket is overfull; when a
 bucket holds so many copies of one text that no further bit can split it, it gets
 overflow pages instead. Tasks own ranges of buckets, chain the texts of equal hash
-and compare their bytes. The resulting index is a Parquet table in the shared
-checkpoint folder.
+and compare their bytes: a text's place in its chain says which texts it equals. The
+first copies of each overflow page are then compared with those of the bucket's other
+pages. The resulting index is a Parquet table in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.llm.batches import map_documents
 from eventide.session import checkpoint_dir, default_buckets, ship_package
@@ -53,10 +54,25 @@ def build_directory(counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return bucket, np.array(pages, np.int32)
 
 
+CHAIN = ["bucket", "page", "key", "link"]
+
+
+def link_in_chain(chain: list, text: bytes) -> tuple[int, str, bool]:
+    """The place of ``text`` in a chain of different (text, digest) with the same hash,
+    its SHA-256, and whether it is new there."""
+    for link, (held, digest) in enumerate(chain):
+        if held == text:
+            return link, digest, False
+    chain.append((text, sha256(text).hexdigest()))
+    return len(chain) - 1, chain[-1][1], True
+
+
 def build_index(docs: DataFrame, path: str, capacity: int | None = None) -> None:
     """Write the index of all rows of ``docs`` to ``path``: bucket, page, key (hash),
-    doc_id and text_sha256. ``capacity`` is the texts that a bucket or page should
-    hold; by default a sixteenth of what a shuffle partition gets."""
+    link (place in the chain of that key on that page), doc_id, text_sha256, and first,
+    the text of each chain's new links where the bucket has more than one page.
+    ``capacity`` is the texts that a bucket or page should hold; by default a sixteenth
+    of what a shuffle partition gets."""
     spark = docs.sparkSession
     ship_package(spark)
     rows, parts = docs.count(), default_buckets(spark)
@@ -84,32 +100,52 @@ def build_index(docs: DataFrame, path: str, capacity: int | None = None) -> None
         turn = np.array([xxhash.xxh3_64_intdigest(str(i)) for i in part.column("c0").to_pylist()], np.uint64)
         return pa.RecordBatch.from_arrays(
             [pa.array(home), pa.array((turn % pages[home].astype(np.uint64)).astype(np.int32)),
-             pa.array(keys.view(np.int64)), part.column("c0"), part.column("c1")],
-            ["bucket", "page", "key", "doc_id", "text"])
+             pa.array(pages[home] > 1), pa.array(keys.view(np.int64)), part.column("c0"), part.column("c1")],
+            ["bucket", "page", "shared", "key", "doc_id", "text"])
 
     def chain(batches):
         at, texts = None, []
         for batch in batches:
-            digests = []
-            columns = [batch.column(c).to_pylist() for c in ("bucket", "page", "key", "text")]
-            for *here, text in zip(*columns):
+            links, digests, firsts = [], [], []
+            columns = [batch.column(c).to_pylist() for c in ("bucket", "page", "key", "shared", "text")]
+            for *here, shared_key, text in zip(*columns):
                 if here != at:
                     at, texts = here, []
                 text = normal_bytes(text)
-                # Texts that share a hash form a chain; only its first copy is digested.
-                digest = next((d for t, d in texts if t == text), None)
-                if digest is None:
-                    digest = sha256(text).hexdigest()
-                    texts.append((text, digest))
+                link, digest, new = link_in_chain(texts, text)
+                links.append(link)
                 digests.append(digest)
+                firsts.append(text if new and shared_key else None)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("bucket", "page", "key", "doc_id")), pa.array(digests, pa.string())],
-                ["bucket", "page", "key", "doc_id", "text_sha256"])
+                [*(batch.column(c) for c in ("bucket", "page", "key")), pa.array(links, pa.int32()),
+                 batch.column("doc_id"), pa.array(digests, pa.string()), pa.array(firsts, pa.binary())],
+                [*CHAIN, "doc_id", "text_sha256", "first"])
 
     placed = map_documents(docs, ["doc_id", "text"], place,
-                           f"bucket int, page int, key long, doc_id {kind}, text string")
+                           f"bucket int, page int, shared boolean, key long, doc_id {kind}, text string")
     (placed.repartition(parts, "bucket", "page").sortWithinPartitions("bucket", "page", "key")
-     .mapInArrow(chain, f"bucket int, page int, key long, doc_id {kind}, text_sha256 string").write.parquet(path))
+     .mapInArrow(chain, f"bucket int, page int, key long, link int, doc_id {kind}, text_sha256 string, first binary")
+     .write.parquet(path))
+
+
+def match_pages(index: DataFrame) -> DataFrame:
+    """For the chains on overflow pages, each link's place in one chain for the whole
+    bucket: bucket, page, key, link and joint. A page sends one copy of each text."""
+
+    def task(batches):
+        at, texts = None, []
+        for batch in batches:
+            joint = []
+            for *here, text in zip(*(batch.column(c).to_pylist() for c in ("bucket", "key", "first"))):
+                if here != at:
+                    at, texts = here, []
+                joint.append(link_in_chain(texts, text)[0])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in CHAIN), pa.array(joint, pa.int32())],
+                                             [*CHAIN, "joint"])
+
+    firsts = index.where("first is not null").select(*CHAIN, "first")
+    return (firsts.repartition("bucket", "key").sortWithinPartitions("bucket", "key", "page", "link")
+            .mapInArrow(task, "bucket int, page int, key long, link int, joint int"))
 
 
 def exact_duplicates(docs: DataFrame, capacity: int | None = None) -> DataFrame:
@@ -123,9 +159,12 @@ def exact_duplicates(docs: DataFrame, capacity: int | None = None) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/text-index-{uuid.uuid4().hex}"
     build_index(docs, path, capacity)
     index = spark.read.parquet(path)
-    # Summed in each task before the shuffle, so a text with many copies is no burden.
-    groups = index.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return index.join(groups, "text_sha256").select(
+    # Summed in each task before the shuffle; copies of a popular text then join by page.
+    links = index.groupBy(*CHAIN).agg(F.max("doc_id").alias("last"), F.count("*").alias("copies"))
+    text = Window.partitionBy("bucket", "key", F.coalesce("joint", "link"))
+    groups = links.join(match_pages(index), CHAIN, "left").select(
+        *CHAIN, F.max("last").over(text).alias("keep_id"), F.sum("copies").over(text).alias("group_size"))
+    return index.join(groups, CHAIN).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 

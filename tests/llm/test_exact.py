@@ -25,6 +25,17 @@ def test_copies(spark, capacity):
     assert sorted(map(tuple, exact.exact_duplicates(docs, capacity).collect())) == expected(rows)
 
 
+def test_equal_hashes_do_not_make_texts_equal(spark):
+    # Made-up texts. The chains alone tell texts of one hash apart, also across pages.
+    chain = []
+    assert [exact.link_in_chain(chain, t)[::2] for t in (b"a", b"b", b"a")] == [(0, True), (1, True), (0, False)]
+    rows = [(7, p, 5, link, first) for p, texts in enumerate([b"ab", b"ba", b"ca"]) for link, first in
+            enumerate(texts[i:i + 1] for i in range(2))]
+    index = spark.createDataFrame(rows, "bucket int, page int, key long, link int, first binary")
+    found = {(r.page, r.link): r.joint for r in exact.match_pages(index).collect()}
+    assert found == {(0, 0): 0, (0, 1): 1, (1, 0): 1, (1, 1): 0, (2, 0): 2, (2, 1): 0}
+
+
 def test_directory_splits_and_pages():
     bucket, pages = exact.build_directory(np.array([1, 1, 0, 2, 50, 0, 3, 3]), 4)
     assert bucket.tolist() == [0, 0, 0, 0, 1, 2, 3, 4]
