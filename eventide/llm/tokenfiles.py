@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from eventide.llm.batches import map_documents, slices
 from eventide.llm.bpe import WordBpe, tokenizer_json, word_bpe
@@ -38,8 +39,9 @@ class LibraryWords(WordBpe):
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     """Replace frequent pairs, never across a document's end. Within a round no
-    symbol is both first of one chosen pair and second of another, so that chosen
-    pairs cannot overlap and one pass replaces all of them."""
+    symbol is both first of one chosen pair and second of another, so that different
+    chosen pairs cannot overlap and one pass replaces all of them; of a run of equal
+    ids, every two become one."""
     symbols, base = ids.astype(np.int64), int(ids.max(initial=0)) + 1
     last = np.zeros(len(symbols), bool)
     last[ends[np.diff(ends, prepend=0) > 0] - 1] = True
@@ -52,25 +54,29 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
         change = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])) if len(pairs) else np.zeros(0, int)
         counts = np.diff(np.append(change, len(pairs)))
         often = np.flatnonzero(counts >= LEAST_COUNT)
-        often = often[np.argsort(-counts[often], kind="stable")]
-        partner = np.full(top, -1)
-        second = np.zeros(top, bool)
-        new = np.zeros(top, np.int64)
-        made = top
-        for pair in pairs[change[often]].tolist():
-            a, b = pair >> 32, pair & 0xFFFFFFFF
-            if a != b and partner[a] < 0 and partner[b] < 0 and not second[a]:
-                partner[a], new[a], second[b] = b, made, True
-                rules.append((a, b))
-                made += 1
-        if made == top:
+        often = pairs[change[often[np.argsort(-counts[often], kind="stable")]]]
+        chosen, second = {}, set()
+        for a, b in zip((often >> 32).tolist(), (often & 0xFFFFFFFF).tolist()):
+            if a not in chosen and a not in second and b not in chosen:
+                chosen[a] = b
+                second.add(b)
+        if not chosen:
             break
+        firsts = np.fromiter(chosen, np.int64)
+        partner, new = np.full(top, -1), np.zeros(top, np.int64)
+        partner[firsts] = np.fromiter(chosen.values(), np.int64)
+        new[firsts] = np.arange(top, top + len(chosen))
+        rules += chosen.items()
         hit = np.flatnonzero((partner[symbols[:-1]] == symbols[1:]) & ~last[:-1])
+        # Only pairs of equal ids can follow each other directly; every second one of these goes.
+        place = np.arange(len(hit))
+        run = np.maximum.accumulate(np.where(np.append(True, hit[1:] != hit[:-1] + 1)[:len(hit)], place, 0))
+        hit = hit[(place - run) % 2 == 0]
         symbols[hit] = new[symbols[hit]]
         last[hit] = last[hit + 1]
         keep = np.ones(len(symbols), bool)
         keep[hit + 1] = False
-        symbols, last, top = symbols[keep], last[keep], made
+        symbols, last, top = symbols[keep], last[keep], top + len(chosen)
     pairs = np.array(rules, np.int64).reshape(-1, 2)
     lengths = np.ones(top, np.int64)
     for i, (a, b) in enumerate(rules):
@@ -129,11 +135,22 @@ def write_token_files(docs: DataFrame, path: str, content: str, end_id: int = EN
     ordered.mapInArrow(task, FILE_SCHEMA.format(id=kind)).write.option("compression", "zstd").parquet(path)
 
 
-def read_document(block, index: int) -> np.ndarray:
-    """The ids of one document of a block (a row of the files), found by its place."""
-    symbols, starts = (np.frombuffer(block[k], "<u4").astype(np.int64) for k in ("symbols", "doc_starts"))
-    rules = np.frombuffer(block["rules"], "<u4").astype(np.int64).reshape(-1, 2)
-    return expand(symbols[starts[index]:starts[index + 1]], rules, block["base"])
+def read_stretch(block, index: int, first: int = 0, count: int | None = None) -> np.ndarray:
+    """``count`` ids (by default all) of one document of a block (a row of the files), from
+    its ``first`` on. The lengths of the symbols say which of them to expand."""
+    symbols, starts, lengths, rules = (
+        np.frombuffer(block[k], "<u4").astype(np.int64) for k in ("symbols", "doc_starts", "rule_lengths", "rules"))
+    symbols, base = symbols[starts[index]:starts[index + 1]], block["base"]
+    widths = np.ones(len(symbols), np.int64)
+    made = symbols >= base
+    widths[made] = lengths[symbols[made] - base]
+    ends = np.cumsum(widths)
+    stop = block["doc_tokens"][index] if count is None else min(first + count, block["doc_tokens"][index])
+    if stop <= first:
+        return symbols[:0]
+    low, high = np.searchsorted(ends, first, side="right"), np.searchsorted(ends, stop) + 1
+    skipped = ends[low] - widths[low]
+    return expand(symbols[low:high], rules.reshape(-1, 2), base)[first - skipped:stop - skipped]
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -142,6 +159,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ship_package(spark)
     files = spark.read.parquet(path)
     kind = files.schema["doc_ids"].dataType.elementType.simpleString()
+    id_type = to_arrow_type(files.schema["doc_ids"].dataType.elementType)
 
     def task(batches):
         for block in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
@@ -153,10 +171,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 "shard": np.full(len(ends) - 1, block["shard"], np.int32), "doc_id": block["doc_ids"],
                 "start": ends[:-1] + block["start"], "n_tokens": np.diff(ends),
                 "ids_crc32": [zlib.crc32(ids[4 * a:4 * b]) for a, b in zip(ends, ends[1:])]},
-                pa.schema([("shard", pa.int32()), ("doc_id", batches_type), ("start", pa.int64()),
+                pa.schema([("shard", pa.int32()), ("doc_id", id_type), ("start", pa.int64()),
                            ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())]))
 
-    batches_type = pa.int64() if kind == "bigint" else pa.string() if kind == "string" else pa.int32()
     docs = files.mapInArrow(task, f"shard int, doc_id {kind}, start long, n_tokens long, ids_crc32 long")
     # One row for each shard: the ids in all shards before it.
     tokens = F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, n: a + n)

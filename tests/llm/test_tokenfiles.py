@@ -11,15 +11,25 @@ from eventide.llm import bpe, tokenfiles
 def block_of(docs):
     ids = np.array([i for d in docs for i in d], "<i4")
     x = tokenfiles.compress(ids, np.cumsum([len(d) for d in docs]))
-    return {"base": x["base"], **{n: x[k].astype("<u4").tobytes() for n, k in (
-        ("rules", "rules"), ("symbols", "symbols"), ("doc_starts", "starts"))}}, x
+    return {"base": x["base"], "doc_tokens": [len(d) for d in docs], **{n: x[k].astype("<u4").tobytes() for n, k in (
+        ("rules", "rules"), ("rule_lengths", "lengths"), ("symbols", "symbols"), ("doc_starts", "starts"))}}, x
 
 
 @settings(max_examples=60, deadline=None)
 @given(docs=st.lists(st.lists(st.integers(0, 3), min_size=1, max_size=80), min_size=1, max_size=12))
 def test_documents_round_trip(docs):
     block, x = block_of(docs)
-    assert [tokenfiles.read_document(block, i).tolist() for i in range(len(docs))] == docs
+    assert [tokenfiles.read_stretch(block, i).tolist() for i in range(len(docs))] == docs
+    for first in range(0, 80, 7):
+        assert [tokenfiles.read_stretch(block, i, first, 5).tolist() for i in range(len(docs))] == [
+            d[first:first + 5] for d in docs]
+
+
+def test_runs_of_one_id_get_smaller():
+    docs = [[7] * 1001, [7] * 64, [3, 7, 7, 7, 3] * 30]
+    block, x = block_of(docs)
+    assert [tokenfiles.read_stretch(block, i).tolist() for i in range(3)] == docs
+    assert len(x["symbols"]) < sum(map(len, docs)) / 10
 
 
 def test_repeated_text_gets_smaller():
@@ -44,6 +54,16 @@ def test_files(spark, tmp_path):
     assert got == want
 
 
+def test_ids_of_other_types_and_repeated_rows(spark, tmp_path):
+    for kind in ("smallint", "string", "decimal(20,0)"):
+        docs = spark.createDataFrame([(3, "a b"), (3, "a b"), (None, "c"), (1, None)], "doc_id int, text string")
+        path = str(tmp_path / kind[:3])
+        tokenfiles.write_token_files(docs.selectExpr(f"cast(doc_id as {kind}) doc_id", "text"), path, bpe.tokenizer_json())
+        rows = tokenfiles.read_token_files(spark, path).orderBy("start").collect()
+        assert [None if r.doc_id is None else int(r.doc_id) for r in rows] == [None, 1, 3, 3]
+        assert rows[2].ids_crc32 == rows[3].ids_crc32
+
+
 def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     tokenfiles.write_token_files(docs, str(tmp_path / "t"), bpe.tokenizer_json())
