@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us
+from eventide.operators.components import connected_components
 from eventide.operators.patterns import consecutive_pattern, running_list
+from eventide.operators.user_functions import keyed_process
 from eventide.operators.watermarks import keyed_running_before
 from eventide.sources.tables import read_table
 
@@ -69,6 +71,47 @@ def login_attack_incidents(spark: SparkSession, folder: str, within="10 seconds"
                     F.col("last.entered").alias("broken_in")))
 
 
+TAKEOVER = ("user_id string, first_login_id long, login_id long, ip string, ts timestamp, "
+            "known_address boolean")
+
+
+def account_takeovers(attempts: DataFrame, within="10 seconds", delay: str | None = "1 minute") -> DataFrame:
+    """Logins that succeed right after two failures, all within less than ``within``, and
+    whether the user ever logged in from that address before. ``attempts`` is a table or a
+    stream; of a user the last two attempts and the addresses of all successes are kept."""
+    within_us = duration_us(within)
+
+    def attempt(ctx, row):
+        recent, known = ctx.state.setdefault("recent", []), ctx.state.setdefault("known", set())
+        if row["event_type"] == "success":
+            if [kind for kind, *_ in recent] == [FAIL] * 2 and (row["ts"] - recent[0][2]).value // 1000 < within_us:
+                ctx.emit({"user_id": ctx.key, "first_login_id": recent[0][1], "login_id": row["login_id"],
+                          "ip": row["ip"], "ts": row["ts"], "known_address": row["ip"] in known})
+            if row["ip"] is not None:
+                known.add(row["ip"])
+        ctx.state["recent"] = [*recent, (row["event_type"], row["login_id"], row["ts"])][-2:]
+
+    return keyed_process(attempts.select("login_id", "user_id", "ip", "event_type", "ts"), "user_id", ORDER, "ts",
+                         attempt, TAKEOVER, delay=delay)
+
+
+def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who logged in from the same addresses, directly or through other users.
+
+    Each address ties its users to the least of them, so a shared one gives no more pairs
+    than it has users."""
+    used = _logins(spark, folder).where("event_type = 'success' AND ip IS NOT NULL").select("user_id", "ip").distinct()
+    hosts = used.groupBy("ip").agg(F.min("user_id").alias("first_user"))
+    groups = connected_components(used.join(hosts, "ip").select("user_id", "first_user"))
+    members = groups.select(F.col("node").alias("user_id"), F.col("component").alias("group_id"))
+    # All users of an address are in one group, so its least user stands for it.
+    addresses = hosts.join(members, F.col("first_user") == F.col("user_id")).groupBy("group_id").agg(
+        F.count("*").alias("addresses"))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("users"))
+    return members.join(sizes.join(addresses, "group_id"), "group_id").select(
+        "user_id", "group_id", "users", "addresses")
+
+
 _ORDERED = """
 SELECT *, lag(event_type, 1) OVER w AS t1, lag(event_type, 2) OVER w AS t2,
        lag(login_id, 1) OVER w AS id1, lag(login_id, 2) OVER w AS id2,
@@ -95,6 +138,14 @@ SELECT login_id, user_id,
 FROM login_events
 """
 
+ACCOUNT_TAKEOVERS_SQL = f"""
+SELECT o.user_id, id2 AS first_login_id, o.login_id, o.ip, o.ts AT TIME ZONE 'UTC' AS ts,
+       EXISTS (SELECT 1 FROM login_events e WHERE e.user_id = o.user_id AND e.ip = o.ip AND e.event_type = 'success'
+               AND (e.ts < o.ts OR e.ts = o.ts AND e.login_id < o.login_id)) AS known_address
+FROM ({_ORDERED}) o
+WHERE event_type = 'success' AND t1 = 'fail' AND t2 = 'fail' AND ts - ts2 < INTERVAL 10 SECOND
+"""
+
 LOGIN_ATTACK_INCIDENTS_SQL = """
 WITH o AS (SELECT *, event_type IS NOT DISTINCT FROM 'fail' AS failed,
                   lag(event_type) OVER w AS t1, lag(ts) OVER w AS ts1,

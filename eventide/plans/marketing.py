@@ -66,6 +66,44 @@ def marketing_channel_daily_funnel(spark: SparkSession, folder: str) -> DataFram
 _KEPT_SQL = ("SELECT channel, behavior, ts AT TIME ZONE 'UTC' AS ts FROM marketing_events "
              "WHERE behavior IS DISTINCT FROM 'UNINSTALL'")
 
+STAGES = {"browsed": "BROWSE", "clicked": "CLICK", "purchased": "PURCHASE"}
+
+
+def install_to_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel of the install, how many users went on to browse, click and buy in this
+    order, and the mean hours from install to purchase. Copies of an event change nothing,
+    since each stage is a user's earliest event after the stage before.
+
+    Each stage is one minimum per user, combined before the shuffle."""
+    events = read_table(spark, folder, "marketing_events").select("user_id", "behavior", "channel", "ts", "event_id")
+    here = F.struct("ts", "event_id")
+    journeys = events.where("behavior = 'INSTALL'").groupBy("user_id").agg(
+        F.min(F.struct("ts", "event_id", "channel")).alias("install")).select(
+        "user_id", "install.channel", F.col("install.ts").alias("installed"),
+        F.struct("install.ts", "install.event_id").alias("reached"))
+    for stage, behavior in STAGES.items():
+        later = events.where(F.col("behavior") == behavior).select("user_id", here.alias("at"))
+        first = (later.join(journeys.select("user_id", "reached"), "user_id").where("at > reached")
+                 .groupBy("user_id").agg(F.min("at").alias(stage)))
+        journeys = journeys.join(first, "user_id", "left").withColumn("reached", F.col(stage))
+    micros = (F.unix_micros("purchased.ts") - F.unix_micros("installed")).cast("decimal(38,0)")
+    return journeys.groupBy("channel").agg(
+        F.count("*").alias("installed"), *[F.count(stage).alias(stage) for stage in STAGES],
+        (F.sum(micros).cast("double") / F.count("purchased") / 3.6e9).alias("avg_hours"))
+
+
+INSTALL_TO_PURCHASE_FUNNEL_SQL = """
+WITH e AS (SELECT user_id, behavior, channel, {'t': ts, 'id': event_id} AS spot FROM marketing_events),
+i AS (SELECT DISTINCT ON (user_id) user_id, channel, spot FROM e WHERE behavior = 'INSTALL' ORDER BY user_id, spot),
+b AS (SELECT i.user_id, min(e.spot) AS spot FROM i JOIN e ON e.user_id = i.user_id AND behavior = 'BROWSE' AND e.spot > i.spot GROUP BY 1),
+c AS (SELECT b.user_id, min(e.spot) AS spot FROM b JOIN e ON e.user_id = b.user_id AND behavior = 'CLICK' AND e.spot > b.spot GROUP BY 1),
+p AS (SELECT c.user_id, min(e.spot) AS spot FROM c JOIN e ON e.user_id = c.user_id AND behavior = 'PURCHASE' AND e.spot > c.spot GROUP BY 1)
+SELECT channel, count(*) AS installed, count(b.spot) AS browsed,
+       count(c.spot) AS clicked, count(p.spot) AS purchased,
+       avg((epoch_us(p.spot.t) - epoch_us(i.spot.t)) / 3.6e9) AS avg_hours
+FROM i LEFT JOIN b USING (user_id) LEFT JOIN c USING (user_id) LEFT JOIN p USING (user_id) GROUP BY 1
+"""
+
 MARKETING_BY_CHANNEL_SQL = f"""
 SELECT strftime(make_timestamp(ws), '%Y/%m/%d-%H:%M:%S') AS window_start,
        strftime(make_timestamp(ws + 10000000), '%Y/%m/%d-%H:%M:%S') AS window_end,

@@ -20,7 +20,7 @@ from eventide.operators.routing import (
     filter_above, filter_even_ids, freezing_alarms as freezing_side_output, shard_filter,
     split_select,
 )
-from eventide.operators.watermarks import late_flag, watermark_ascending
+from eventide.operators.watermarks import keyed_running_before, late_flag, watermark_ascending
 from eventide.operators.windows import with_tumbling_window
 from eventide.plans.inputs import window_start_sql
 from eventide.sources.tables import read_table
@@ -178,6 +178,42 @@ def late_row_split_job(spark: SparkSession, folder: str, output: str) -> None:
 _R = ("SELECT reading_id, sensor_id, ts AT TIME ZONE 'UTC' AS ts, temperature, "
       "arrival AT TIME ZONE 'UTC' AS arrival FROM sensor_readings")
 
+def sensor_outlier_readings(spark: SparkSession, folder: str, width: int = 20, times: float = 4.0,
+                            block: int = 10_000) -> DataFrame:
+    """Readings that differ from the mean of the sensor's ``width`` readings before them by
+    more than ``times`` their standard deviation.
+
+    Readings are numbered per sensor and judged in blocks of ``block``, each of which also
+    gets the last readings of the block before, so a busy sensor is spread over many tasks."""
+    rows = read_table(spark, folder, "sensor_readings").select("reading_id", "sensor_id", "ts", "temperature").where(
+        "temperature IS NOT NULL AND NOT isnan(temperature) AND abs(temperature) < double('Infinity')").distinct()
+    order = ["ts", "reading_id", "temperature"]
+    rows = keyed_running_before(rows, "sensor_id", "ts", order, sums={"place": F.lit(1)}, bucket="1 hour")
+    home = F.floor(F.col("place") / block)
+    rows = rows.withColumn("home", home).withColumn("block", F.explode(F.array_distinct(F.array(
+        home, F.floor((F.col("place") + width) / block)))))
+    before = Window.partitionBy("sensor_id", "block").orderBy("place").rowsBetween(-width, -1)
+    value = F.col("temperature")
+    judged = rows.select("*", F.avg(value).over(before).alias("mean"), F.stddev_pop(value).over(before).alias("deviation"),
+                         F.min(value).over(before).alias("low"), F.max(value).over(before).alias("high"))
+    # Equal readings have no spread at all, whatever the rounding of their mean.
+    level = F.col("low") == F.col("high")
+    judged = judged.where((F.col("block") == F.col("home")) & (F.col("place") >= width)).select(
+        "reading_id", "sensor_id", "ts", "temperature", F.when(level, F.col("low")).otherwise(F.col("mean")).alias("expected"),
+        F.when(level, 0.0).otherwise(F.col("deviation")).alias("spread"))
+    return judged.where(F.abs(value - F.col("expected")) > times * F.col("spread"))
+
+
+SENSOR_OUTLIER_READINGS_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, sensor_id, ts, temperature FROM sensor_readings WHERE isfinite(temperature)),
+j AS (SELECT *, count(*) OVER w AS n, min(temperature) OVER w AS low, max(temperature) OVER w AS high,
+             avg(temperature) OVER w AS mean, stddev_pop(temperature) OVER w AS deviation
+      FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY ts, reading_id, temperature ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT reading_id, sensor_id, ts AT TIME ZONE 'UTC' AS ts, temperature,
+       CASE WHEN low = high THEN low ELSE mean END AS expected, CASE WHEN low = high THEN 0 ELSE deviation END AS spread
+FROM j WHERE n = 20 AND CASE WHEN low = high THEN temperature <> low ELSE abs(temperature - mean) > 4 * deviation END
+"""
+
 READINGS_ABOVE_THRESHOLD_SQL = f"SELECT * FROM ({_R}) WHERE temperature > 20.0"
 EVEN_SENSOR_READINGS_SQL = f"""
 SELECT * FROM ({_R})

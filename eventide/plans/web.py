@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.timecols import duration_us
 from eventide.operators.ranking import leaderboard_report, top_n
 from eventide.operators.watermarks import (
-    counts_in_window, late_flag, max_before, watermark_bounded,
+    counts_in_window, keyed_running_before, late_flag, max_before, watermark_bounded,
 )
 from eventide.operators.windows import sliding_counts, with_sliding_windows
 from eventide.plans.inputs import ACCESS_ROWS_SQL, access_rejects, access_rows, window_start_sql
@@ -100,6 +100,39 @@ def lateness_loss_by_delay(spark: SparkSession, folder: str,
                   .select("d.delay_seconds", "total_rows", "d.late_rows"))
 
 
+def page_navigation_flows(spark: SparkSession, folder: str, pause="30 minutes") -> DataFrame:
+    """Moves from page to page within visits. A visit is an address's requests with no more
+    than ``pause`` between neighbours; it begins with a move from null and ends with one to
+    null. Addresses are cut into stretches of time, so a busy one is spread over many tasks."""
+    rows = access_rows(spark, folder).select("ip", "ts", "line_no", "url")
+    row = F.struct("ts", "line_no", "url")
+    seen = keyed_running_before(rows, "ip", "ts", ["ts", "line_no"], maxima={"before": row}, bucket="1 hour")
+    goes_on = F.coalesce(F.unix_micros("ts") - F.unix_micros("before.ts") <= duration_us(pause), F.lit(False))
+
+    def move(start, end):
+        return F.struct(start.alias("from_url"), end.alias("to_url"))
+
+    nowhere = F.lit(None).cast("string")
+    entry = F.array(move(nowhere, F.col("url")))
+    moves = (F.when(goes_on, F.array(move(F.col("before.url"), F.col("url"))))
+             .when(F.col("before").isNull(), entry)
+             .otherwise(F.concat(entry, F.array(move(F.col("before.url"), nowhere)))))
+    last = rows.groupBy("ip").agg(F.max(row).alias("last")).select("ip", F.col("last.url").alias("from_url"), nowhere.alias("to_url"))
+    made = seen.select("ip", F.explode(moves).alias("move")).select("ip", "move.*").unionByName(last)
+    return (made.groupBy("from_url", "to_url", "ip").agg(F.count("*").alias("moves"))
+            .groupBy("from_url", "to_url").agg(F.sum("moves").alias("moves"), F.count("*").alias("visitors")))
+
+
+PAGE_NAVIGATION_FLOWS_SQL = f"""
+WITH r AS (SELECT ip, url, ts, lag(url) OVER w AS u0, lead(url) OVER w AS u1,
+                  coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000, true) AS begins,
+                  coalesce(epoch_us(lead(ts) OVER w) - epoch_us(ts) > 1800000000, true) AS ends
+           FROM ({ACCESS_ROWS_SQL}) WINDOW w AS (PARTITION BY ip ORDER BY ts, line_no)),
+m AS (SELECT ip, CASE WHEN NOT begins THEN u0 END AS from_url, url AS to_url FROM r
+      UNION ALL SELECT ip, url, NULL FROM r WHERE ends)
+SELECT from_url, to_url, count(*) AS moves, count(DISTINCT ip) AS visitors FROM m GROUP BY 1, 2
+"""
+
 INGEST_ACCESS_LOG_SQL = f"SELECT * FROM ({ACCESS_ROWS_SQL})"
 
 ACCESS_LOG_QUARANTINE_SQL = f"""

@@ -71,6 +71,9 @@ PAIRS = [
     (visits.clickstream_sessions_job, visits.CLICKSTREAM_SESSIONS_SQL),
     (visits.visitor_retention_daily, visits.VISITOR_RETENTION_DAILY_SQL),
     (visits.categories_bought_together, visits.CATEGORIES_BOUGHT_TOGETHER_SQL),
+    (marketing.install_to_purchase_funnel, marketing.INSTALL_TO_PURCHASE_FUNNEL_SQL),
+    (web.page_navigation_flows, web.PAGE_NAVIGATION_FLOWS_SQL),
+    (sensors.sensor_outlier_readings, sensors.SENSOR_OUTLIER_READINGS_SQL),
     (text.word_count_windows, text.WORD_COUNT_WINDOWS_SQL),
     (text.search_index_documents, text.SEARCH_INDEX_DOCUMENTS_SQL),
 ]
