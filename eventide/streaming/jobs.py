@@ -1,6 +1,6 @@
 """Streaming jobs over ordered logs: URL counts per sliding minute, exact
-hourly visitors, per-sensor min/max, hot-item reports, and the split of late
-readings. Each takes a streaming DataFrame of source rows (lines or
+hourly visitors, per-sensor min/max, hot-item reports, the split of late
+readings, and a traffic board that late requests correct. Each takes a streaming DataFrame of source rows (lines or
 readings) and folders for its state and output; see
 ``eventide.streaming.ordered`` for how batches are processed."""
 
@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.timecols import format_compact
+from eventide.functions.timecols import duration_us, format_compact
+from eventide.operators.lateness import classify
 from eventide.operators.ranking import leaderboard_report, top_n
 from eventide.operators.watermarks import counts_in_window, late_flag
 from eventide.operators.windows import with_sliding_windows, with_tumbling_window
+from eventide.plans.inputs import ACCESS_ROWS_SQL, window_start_sql
 from eventide.plans.marketing import without_uninstalls
 from eventide.sources.folder_topic import add_to_topic, read_topic
 from eventide.sources.parsers import parse_access_log, parse_keyed_times, parse_user_behavior
@@ -142,25 +144,22 @@ def marketing_total_stream(events: DataFrame, delay: str = "1 minute") -> DataFr
                          F.lit("total").alias("channel"), F.lit("all").alias("behavior"), "event_count")
 
 
-def late_split_batch(state_dir: str, output_dir: str, delay="1 millisecond"):
-    """``foreachBatch`` function for the streaming late-row split: main and
-    late rows go to ``<output_dir>/batch_id=<id>/branch=<main|late>``; the
-    running maximum is carried between batches in ``state_dir``."""
+def tagged_batch(order_cols: list[str], delay, result, state_dir: str, output_dir: str,
+                 folders: tuple = ()):
+    """``foreachBatch`` function that gives every row its own watermark and writes
+    ``result(tagged)`` to ``<output_dir>/batch_id=<id>``, divided into ``folders``. The latest
+    time is carried between batches in ``state_dir``; a repeated batch replaces its output."""
     from eventide.streaming.ordered import _latest_commit
 
-    holder = OrderedWindowJob(ts="ts", order_cols=["arrival", "reading_id"], delay=delay,
-                              pairs=None, partial=None, merge=None, finish=None,
-                              state_dir=state_dir, output_dir=output_dir)
+    holder = OrderedWindowJob(ts="ts", order_cols=order_cols, delay=delay, pairs=None, partial=None, merge=None,
+                              finish=None, state_dir=state_dir, output_dir=output_dir)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         commit = _latest_commit(spark, holder, batch_id)
         carried = commit["max_ts_us"] if commit else None
-        tagged = tag_watermarks(batch, "ts", holder.order_cols, delay, carried)
-        out = tagged.select("reading_id", "sensor_id", "ts", "arrival", "watermark",
-                            F.when(late_flag(), "late").otherwise("main").alias("branch"))
-        out.write.mode("overwrite").partitionBy("branch").parquet(
-            f"{output_dir}/batch_id={batch_id}")
+        tagged = tag_watermarks(batch, "ts", order_cols, delay, carried)
+        result(tagged).write.mode("overwrite").partitionBy(*folders).parquet(f"{output_dir}/batch_id={batch_id}")
         batch_max = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
         new_max = max([v for v in (carried, batch_max) if v is not None], default=None)
         spark.createDataFrame([(batch_id, new_max, False)],
@@ -168,3 +167,56 @@ def late_split_batch(state_dir: str, output_dir: str, delay="1 millisecond"):
             .write.mode("overwrite").parquet(f"{state_dir}/commits/batch_id_={batch_id}")
 
     return run
+
+
+def late_split_batch(state_dir: str, output_dir: str, delay="1 millisecond"):
+    """``foreachBatch`` function for the streaming late-row split: main and
+    late rows go to ``<output_dir>/batch_id=<id>/branch=<main|late>``."""
+
+    def split(tagged):
+        return tagged.select("reading_id", "sensor_id", "ts", "arrival", "watermark",
+                             F.when(late_flag(), "late").otherwise("main").alias("branch"))
+
+    return tagged_batch(["arrival", "reading_id"], delay, split, state_dir, output_dir, ("branch",))
+
+
+def traffic_parts(tagged: DataFrame) -> DataFrame:
+    """What tagged requests add to the traffic board: requests per minute, address and
+    whether they were on time, corrected a closed minute, or came too late for that."""
+    minutes = classify(with_tumbling_window(tagged, "ts", "1 minute"), "5 seconds")
+    return minutes.groupBy("window_start", "window_end", "ip", "lateness_class").agg(
+        F.count("*").alias("rows"), F.max("ts").alias("newest"))
+
+
+def traffic_batch(state_dir: str, output_dir: str, delay="5 seconds"):
+    """``foreachBatch`` function that adds each batch's requests to the traffic board."""
+    return tagged_batch(["line_no"], delay, traffic_parts, state_dir, output_dir)
+
+
+def traffic_board(parts: DataFrame, ended: bool = False, delay="5 seconds") -> DataFrame:
+    """The board from the parts written so far: one row per minute that has closed, or per
+    minute with a request once the log has ``ended``."""
+    if not ended:
+        newest = parts.agg(F.max(F.unix_micros("newest"))).first()[0] or 0
+        open_minutes = parts.where(F.unix_micros("window_end") - 1000 > newest - duration_us(delay)).select("window_start")
+        parts = parts.join(open_minutes.distinct(), "window_start", "left_anti")
+    kept = F.col("lateness_class") != "dropped"
+
+    def count(which):
+        return F.coalesce(F.sum(F.when(which, F.col("rows"))), F.lit(0))
+
+    return parts.groupBy("window_start").agg(
+        count(kept).alias("requests"), F.count_distinct(F.when(kept, F.col("ip"))).alias("visitors"),
+        count(F.col("lateness_class") == "tolerated").alias("corrections"), count(~kept).alias("lost"))
+
+
+TRAFFIC_BOARD_SQL = f"""
+WITH r AS (SELECT ip, epoch_us(ts) AS t, max(epoch_us(ts)) OVER (
+             ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000000 AS wm FROM ({ACCESS_ROWS_SQL})),
+c AS (SELECT *, {window_start_sql("t", 60_000_000)} AS ws FROM r),
+l AS (SELECT *, coalesce(wm >= ws + 59999000, false) AS late, coalesce(wm >= ws + 64999000, false) AS lost FROM c)
+SELECT make_timestamp(ws) AS window_start, count(*) FILTER (NOT lost) AS requests,
+       count(DISTINCT ip) FILTER (NOT lost) AS visitors, count(*) FILTER (late AND NOT lost) AS corrections,
+       count(*) FILTER (lost) AS lost
+FROM l GROUP BY ws
+"""

@@ -1,11 +1,13 @@
-"""Order tracking and account takeovers, on odd tables and as restarted streams."""
+"""Order tracking, account takeovers and the traffic board."""
 
 import datetime as dt
 import os
 
 from compare import compare, duck_connection
+from eventide.operators.watermarks import watermark_bounded
 from eventide.plans import logins
 from eventide.sources.tables import read_table
+from eventide.streaming.jobs import traffic_board, traffic_parts
 from eventide.streaming.orders import order_status, order_steps
 from test_streams import few_partitions, in_pieces, run_in_pieces
 
@@ -35,3 +37,13 @@ def test_orders_are_confirmed_whichever_stream_comes_first(spark, tmp_path, few_
         ("o1", "paid", at(0), at(5), None, 1), ("o2", "created", at(6), None, None, 0),
         ("o3", "confirmed", None, at(7), at(1), 1), ("o4", "confirmed", None, at(8), at(1), 2),
         ("o7", "confirmed", None, at(10), at(40), 1)]
+
+
+def test_traffic_board(spark):
+    # Made-up requests of one address; the fourth minute is still open.
+    rows = [(i, "a", at(t)) for i, t in enumerate([10, 66, 5, 70, 20, 185])]
+    tagged = watermark_bounded(spark.createDataFrame(rows, "line_no long, ip string, ts timestamp"), "ts", ["line_no"])
+    parts = traffic_parts(tagged)
+    closed = [(at(0), 2, 1, 1, 1), (at(60), 2, 1, 0, 0)]
+    assert sorted(map(tuple, traffic_board(parts).collect())) == closed
+    assert sorted(map(tuple, traffic_board(parts, ended=True).collect())) == [*closed, (at(180), 1, 1, 0, 0)]
