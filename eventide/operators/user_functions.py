@@ -7,8 +7,8 @@ All of them run in Python workers over Arrow batches (``mapInPandas`` /
 ``applyInPandas``); Spark still partitions and shuffles the work.
 
 * ``window_aggregate`` folds rows into one accumulator per (key, window) in
-  every task and only ships accumulators: each merge group holds at most one
-  partial per task.
+  every task and only ships accumulators. A task holds a bounded number of them
+  and merging one group holds two.
 * ``keyed_process`` sorts each partition by (key, time) and streams through
   it, keeping only the current key's state and timers in memory; a key's
   history is never collected into one group.
@@ -22,7 +22,6 @@ from __future__ import annotations
 import heapq
 import pickle
 from collections.abc import Callable, Iterable
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -118,6 +117,10 @@ def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], Iterable[pd.DataFr
     return df.mapInPandas(run, out)
 
 
+# Accumulators that a task holds before it passes them on.
+HELD_GROUPS = 20_000
+
+
 def window_aggregate(df: DataFrame, keys: list[str], ts: str, size,
                      create: Callable, add: Callable, merge: Callable, result: Callable,
                      schema, finisher: Callable | None = None) -> DataFrame:
@@ -139,6 +142,10 @@ def window_aggregate(df: DataFrame, keys: list[str], ts: str, size,
 
     def partials(batches):
         accs: dict = {}
+
+        def passed_on():
+            return _frame([dict(zip(group_cols, g), _acc=pickle.dumps(a)) for g, a in accs.items()], partial_schema.names)
+
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -150,15 +157,17 @@ def window_aggregate(df: DataFrame, keys: list[str], ts: str, size,
             for g, a, b in zip(groups, starts, [*starts[1:], len(pdf)]):
                 g = tuple(None if pd.isna(v) else v for v in g)
                 accs[g] = add(accs[g] if g in accs else create(), {c: v[a:b] for c, v in arrays.items()})
+            if len(accs) >= HELD_GROUPS:
+                yield passed_on()
+                accs.clear()
         if accs:
-            yield _frame([dict(zip(group_cols, g), _acc=pickle.dumps(a)) for g, a in accs.items()],
-                         partial_schema.names)
+            yield passed_on()
 
     def finals(batches):
-        rows, group, accs = [], None, []
+        rows, group, merged = [], None, None
 
         def close():
-            value = result(reduce(merge, (pickle.loads(b) for b in accs)))
+            value = result(merged)
             key = dict(zip(keys, group[:len(keys)]))
             start, end = group[len(keys)], group[len(keys) + 1]
             if finisher is not None:
@@ -167,25 +176,26 @@ def window_aggregate(df: DataFrame, keys: list[str], ts: str, size,
                 rows.append({**key, "window_start": start, "window_end": end, "value": value})
 
         for pdf in batches:
-            cols = [pdf[c].tolist() for c in group_cols]
+            cols = [[None if pd.isna(v) else v for v in pdf[c].tolist()] for c in group_cols]
             for i, acc in enumerate(pdf["_acc"].tolist()):
                 g = tuple(c[i] for c in cols)
                 if g != group:
                     if group is not None:
                         close()
-                    group, accs = g, []
-                accs.append(acc)
-            if len(rows) >= 10_000:
-                yield _frame(rows, out.names)
-                rows = []
+                    group, merged = g, pickle.loads(acc)
+                else:
+                    merged = merge(merged, pickle.loads(acc))
+                if len(rows) >= 10_000:
+                    yield _frame(rows, out.names)
+                    rows.clear()
         if group is not None:
             close()
         if rows:
             yield _frame(rows, out.names)
 
-    merged = (windowed.mapInPandas(partials, partial_schema)
-              .repartition(*group_cols).sortWithinPartitions(*group_cols))
-    return merged.mapInPandas(finals, out)
+    shipped = (windowed.mapInPandas(partials, partial_schema)
+               .repartition(*group_cols).sortWithinPartitions(*group_cols))
+    return shipped.mapInPandas(finals, out)
 
 
 def window_apply(df: DataFrame, keys: list[str], ts: str, size, fn: Callable, schema) -> DataFrame:

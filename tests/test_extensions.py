@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators import user_functions
 from eventide.operators.user_functions import flat_map_rows, map_rows, window_apply
 from eventide.plans import extensions, sensors
 
@@ -86,3 +87,18 @@ def test_windows_that_span_batches(spark):
         assert sorted((r.n, r.total) for r in out.collect()) == sorted((r.n, r.total) for r in want.collect())
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_window_aggregate_holds_few_accumulators(spark, monkeypatch):
+    monkeypatch.setattr(user_functions, "HELD_GROUPS", 1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    rows = spark.range(0, 200, 1, 2).selectExpr("if(id % 3 = 0, null, id % 3) AS k", "timestamp_seconds(id % 7 * 10) AS ts", "id AS v")
+    try:
+        got = user_functions.window_aggregate(
+            rows, ["k"], "ts", "10 seconds", create=lambda: 0, add=lambda acc, r: acc + int(r["v"].sum()),
+            merge=lambda a, b: a + b, result=lambda acc: acc,
+            schema="k long, window_start timestamp, window_end timestamp, value long").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = rows.groupBy("k", "ts").agg({"v": "sum"}).collect()
+    assert sorted((str(r.k), r.window_start, r.value) for r in got) == sorted((str(r.k), r.ts, r[2]) for r in want)
