@@ -7,8 +7,8 @@ window columns can appear in one plan.
 
 Two strategies for sliding counts:
 
-* **explode**: one output row per (row, window), followed by a hash
-  aggregate that Spark combines map-side before the shuffle. Right for small
+* **explode**: rows that fall into the same windows are counted together, and only
+  the results are spread over the windows (``range_counts``). Right for small
   ``size / slide`` ratios (12 for the click-stream jobs).
 * **pane sweep**: count rows per ``slide``-long pane first (the data shrinks
   to at most one row per key and pane), then obtain each window as a range
@@ -21,12 +21,11 @@ Two strategies for sliding counts:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us, epoch_us, floor_to, from_epoch_us
+from eventide.session import default_buckets
 
 # Above this many windows per row the pane sweep is used.
 PANE_RATIO_THRESHOLD = 64
@@ -83,12 +82,47 @@ def sliding_counts(df: DataFrame, ts: str, keys: list[str], size, slide,
                   else "explode")
     if method == "panes":
         return pane_sweep_counts(df, ts, keys, size, slide, count_col)
-    # All rows of a pane fall into the same windows, so panes are counted first and
-    # only their counts are copied to each window.
-    pane = from_epoch_us(floor_to(epoch_us(ts), math.gcd(size_us, slide_us)))
-    panes = df.select(pane.alias("_pane"), *keys).groupBy("_pane", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    return (with_sliding_windows(panes, "_pane", size, slide)
-            .groupBy("window_start", "window_end", *keys).agg(F.sum("_n").alias(count_col)))
+    return range_counts(df.select(*window_range(ts, size, slide), *keys), keys, size, slide, count_col)
+
+
+def window_range(ts: Column | str, size, slide, watermark: Column | None = None) -> tuple[Column, Column]:
+    """``_first`` and ``_last``: the starts (epoch µs) of the first and last sliding window that
+    a row counts in. With its ``watermark``, windows whose last instant that has reached are
+    left out; if it has reached them all, ``_first`` is after ``_last``."""
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    t = epoch_us(ts)
+    # A window is over for times from its end on, and for watermarks from its last instant on.
+    first = floor_to(t - F.lit(size_us), slide_us) + F.lit(slide_us)
+    if watermark is not None:
+        reached = F.unix_micros(watermark) + F.lit(1000 - size_us)
+        first = F.greatest(first, floor_to(reached, slide_us) + F.lit(slide_us))
+    return first.alias("_first"), floor_to(t, slide_us).alias("_last")
+
+
+def range_counts(ranges: DataFrame, keys: list[str], size, slide, count_col: str = "count") -> DataFrame:
+    """Rows per (window, keys) from the range of windows each counts in (``window_range``).
+
+    Equal ranges are counted first. Each then adds its count where it begins and takes it away
+    after its end, so that the running total along a key's windows is their count, and no table
+    of all windows has to be grouped. Stretches of time are counted apart, to which ranges are
+    cut, so a busy key is spread over many tasks."""
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    width = -(-24 * size_us // slide_us) * slide_us
+    counted = ranges.where("_first <= _last").groupBy("_first", "_last", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    placed = counted.withColumn("_stretch", F.explode(F.sequence(
+        floor_to(F.col("_first"), width), F.col("_last"), F.lit(width)))).repartition(
+            default_buckets(ranges.sparkSession), *keys, "_stretch")
+    begins = F.struct(F.greatest("_first", "_stretch").alias("at"), F.col("_n").alias("n"))
+    after = F.least(F.col("_last"), F.col("_stretch") + F.lit(width - slide_us)) + F.lit(slide_us)
+    steps = placed.select(*keys, "_stretch", F.explode(F.array(
+        begins, F.struct(after.alias("at"), (-F.col("_n")).alias("n")))).alias("_step")).select(
+            *keys, "_stretch", F.col("_step.at").alias("_at"), F.col("_step.n").alias("_n"))
+    along = Window.partitionBy(*keys, "_stretch").orderBy("_at")
+    totals = steps.select(*keys, "_at", F.sum("_n").over(along).alias("_total"), F.lead("_at").over(along).alias("_next"))
+    start = F.explode(F.sequence(F.col("_at"), F.col("_next") - F.lit(slide_us), F.lit(slide_us)))
+    return totals.where("_total > 0 AND _next > _at").select(start.alias("_start"), *keys, "_total").select(
+        from_epoch_us(F.col("_start")).alias("window_start"),
+        from_epoch_us(F.col("_start") + F.lit(size_us)).alias("window_end"), *keys, F.col("_total").alias(count_col))
 
 
 def pane_sweep_counts(df: DataFrame, ts: str, keys: list[str], size, slide,
