@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from eventide.functions.hashing import bitmap_offset
 from eventide.operators.ranking import leaderboard_report, top_n
-from eventide.operators.watermarks import counts_in_window, late_flag, watermark_ascending
+from eventide.operators.watermarks import late_flag, watermark_ascending
 from eventide.operators.windows import (
-    sliding_counts, with_sliding_windows, with_tumbling_window,
+    range_counts, sliding_counts, window_range, with_tumbling_window,
 )
 from eventide.plans.inputs import (
     BEHAVIOR_ROWS_SQL, behavior_rejects, behavior_rows, page_view_rows, window_start_sql,
@@ -80,10 +80,9 @@ def counted_item_views(spark: SparkSession, folder: str, size=ITEM_WINDOW,
     rows = behavior_rows(spark, folder)
     marked = watermark_ascending(rows, "ts", ["line_no"], unique_order=True,
                                  bounds_from=read_table(spark, folder, "behavior_lines"))
-    views = marked.where(F.col("behavior") == "pv").select("ts", "item_id", "watermark")
-    windowed = with_sliding_windows(views, "ts", size, slide)
-    counted = windowed.where(counts_in_window(F.col("window_end")))
-    return counted.groupBy("window_end", "item_id").agg(F.count(F.lit(1)).alias("view_count"))
+    views = marked.where(F.col("behavior") == "pv").select(
+        *window_range("ts", size, slide, F.col("watermark")), "item_id")
+    return range_counts(views, ["item_id"], size, slide, "view_count").drop("window_start")
 
 
 def hot_items_job(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
