@@ -13,7 +13,7 @@ from eventide.functions.timecols import duration_us, format_compact
 from eventide.operators.lateness import classify
 from eventide.operators.ranking import leaderboard_report, top_n
 from eventide.operators.watermarks import counts_in_window, late_flag
-from eventide.operators.windows import with_sliding_windows, with_tumbling_window
+from eventide.operators.windows import range_counts, window_range, with_tumbling_window
 from eventide.plans.inputs import ACCESS_ROWS_SQL, window_start_sql
 from eventide.plans.marketing import without_uninstalls
 from eventide.sources.folder_topic import add_to_topic, read_topic
@@ -40,13 +40,12 @@ def keyed_rows_stream(lines: DataFrame) -> DataFrame:
 def url_view_counts_job(state_dir: str, output_dir: str, size="1 minute", slide="5 seconds",
                         delay="5 seconds") -> OrderedWindowJob:
     def pairs(tagged):
-        w = with_sliding_windows(tagged.select("ts", "url", "watermark"), "ts", size, slide)
-        return w.where(counts_in_window(F.col("window_end")))
+        return tagged.select(*window_range("ts", size, slide, F.col("watermark")), "url")
 
     keys = ["window_start", "window_end", "url"]
     return OrderedWindowJob(
         ts="ts", order_cols=["line_no"], delay=delay, pairs=pairs,
-        partial=lambda p: p.groupBy(*keys).agg(F.count(F.lit(1)).alias("view_count")),
+        partial=lambda p: range_counts(p, ["url"], size, slide, "view_count"),
         merge=lambda p: p.groupBy(*keys).agg(F.sum("view_count").alias("view_count")),
         finish=lambda c: c.select(*keys, "view_count"),
         state_dir=state_dir, output_dir=output_dir, unique_order=True)
@@ -108,9 +107,8 @@ def hot_items_report_job(state_dir: str, output_dir: str, n: int = 3, size="60 m
     """Item views per sliding window; a closed window becomes one report."""
 
     def pairs(tagged):
-        views = tagged.where(F.col("behavior") == "pv").select("ts", "item_id", "watermark")
-        w = with_sliding_windows(views, "ts", size, slide)
-        return w.where(counts_in_window(F.col("window_end")))
+        return tagged.where(F.col("behavior") == "pv").select(
+            *window_range("ts", size, slide, F.col("watermark")), "item_id")
 
     keys = ["window_end", "item_id"]
 
@@ -120,7 +118,7 @@ def hot_items_report_job(state_dir: str, output_dir: str, n: int = 3, size="60 m
 
     return OrderedWindowJob(
         ts="ts", order_cols=["line_no"], delay=delay, pairs=pairs,
-        partial=lambda p: p.groupBy(*keys).agg(F.count(F.lit(1)).alias("view_count")),
+        partial=lambda p: range_counts(p, ["item_id"], size, slide, "view_count").drop("window_start"),
         merge=lambda p: p.groupBy(*keys).agg(F.sum("view_count").alias("view_count")),
         finish=finish, state_dir=state_dir, output_dir=output_dir, unique_order=True)
 

@@ -41,9 +41,9 @@ from eventide.sources.tables import read_if_written
 class OrderedWindowJob:
     """Configuration of one ordered-stream windowed job.
 
-    ``pairs(tagged)`` turns watermark-tagged rows into counted
-    (row, window) pairs with ``window_end``; ``partial(pairs)`` reduces them
-    to partial aggregates; ``merge(partials)`` combines partials of equal
+    ``pairs(tagged)`` turns watermark-tagged rows into counted (row, window)
+    pairs, or each row's range of windows; ``partial(pairs)`` reduces them to
+    partial aggregates with ``window_end``; ``merge(partials)`` combines partials of equal
     keys; ``finish(closed)`` turns closed windows into output rows. ``deliver(rows, name)``
     hands these on to another system, which takes each name once.
     """
