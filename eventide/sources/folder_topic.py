@@ -181,10 +181,11 @@ def read_topic(spark: SparkSession, path: str, stream: bool = False) -> DataFram
 def add_to_topic(rows: DataFrame, path: str, write: str, value: Column, ordinal: Column, partitions: int = 8) -> None:
     """Add a record for each row, all at once, under the name ``write``; a second write of that
     name adds nothing. Records are dealt to partitions by their ``ordinal`` alone, a whole
-    number, and follow it in each partition."""
+    number, and follow it in each partition. A partition's records are divided among tasks by
+    ``ordinal``; their files join the topic in that order."""
     carry_code(FolderTopic)
     rows.sparkSession.dataSource.register(FolderTopic)
     records = rows.select(value.cast("string").alias("value"), F.pmod(ordinal, F.lit(partitions)).cast("int").alias("partition"),
                           ordinal.cast("long").alias("ordinal"))
-    (records.repartition(partitions, "partition").sortWithinPartitions("partition", "ordinal")
+    (records.repartitionByRange("partition", "ordinal").sortWithinPartitions("partition", "ordinal")
      .write.format("folder_topic").mode("append").option("path", path).option("write", write).save())

@@ -87,3 +87,16 @@ def test_hot_items_job_stopped_within_a_batch(spark, tmp_path):
     got = [(r.ordinal, r.value) for r in read_topic(spark, target).collect()]
     want = clickstream.hot_items_job(spark, str(tmp_path)).select(F.unix_micros("window_end"), "report").collect()
     assert sorted(got) == sorted(map(tuple, want)) != []
+
+
+def test_tasks_share_the_records_of_a_partition(spark, tmp_path):
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        add_to_topic(spark.range(0, 1000, 1, 4), str(tmp_path / "shared"), "all", F.col("id"), -F.col("id"), partitions=1)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    records = read_topic(spark, str(tmp_path / "shared")).orderBy("offset").collect()
+    assert [r.value for r in records] == [str(i) for i in reversed(range(1000))]
+    assert [r.offset for r in records] == list(range(1000))
+    assert len(Topic(str(tmp_path / "shared")).entries()[0]["files"]) > 2
