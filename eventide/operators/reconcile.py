@@ -17,7 +17,7 @@ position in the run, with no per-key loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us
@@ -60,6 +60,12 @@ def reconcile(payments: DataFrame, receipts: DataFrame, key: str = "tx_id",
                         bucket=bucket)
     head = F.when(~F.col("link"), F.col("rn")).otherwise(F.col("head_before"))
     ev = ev.withColumn("consumed", ((F.col("rn") - head) % 2) == 1)
+    return reports(ev, tol)
+
+
+def reports(ev: DataFrame, tol: int) -> DataFrame:
+    """What is reported of events (k, side, eid, chan, ts, t) once it is known whether each was
+    ``consumed`` and which events came ``prev`` and ``next``."""
     is_pay = F.col("side") == 0
     matched = ev.where("consumed").select(
         F.lit("matched").alias("status"), F.col("k").alias("tx_id"),
@@ -78,3 +84,19 @@ def reconcile(payments: DataFrame, receipts: DataFrame, key: str = "tx_id",
         F.when(~is_pay, F.col("ts")).alias("receipt_ts"),
         F.when(~is_pay, F.col("chan")).alias("pay_channel"))
     return matched.unionByName(left_over)
+
+
+def settle(events: DataFrame, reached: int | None, tol: int) -> tuple[DataFrame, DataFrame]:
+    """The reports on the events up to the time ``reached`` (epoch µs), by which all have come,
+    and the events that later ones can still meet. An event that was left pending before comes
+    in again as the first of its id. Each id's events are sorted once."""
+    ready = F.coalesce(F.col("t") <= F.lit(reached).cast("long"), F.lit(False))
+    along = Window.partitionBy("k").orderBy("ts", "side", "eid", "chan")
+    row = F.struct("side", "eid", "chan", "ts", "t")
+    ev = events.where(ready).select("*", F.lag(row).over(along).alias("prev"), F.lead(row).over(along).alias("next"),
+                                    F.row_number().over(along).alias("rn"))
+    linked = F.coalesce((F.col("prev.side") != F.col("side")) & (F.col("t") - F.col("prev.t") <= tol), F.lit(False))
+    head = F.max(F.when(~linked, F.col("rn"))).over(along.rowsBetween(Window.unboundedPreceding, 0))
+    ev = ev.withColumn("consumed", (F.col("rn") - head) % 2 == 1)
+    waits = ~F.col("consumed") & F.col("next").isNull() & (F.col("t") + tol > F.lit(reached).cast("long"))
+    return reports(ev.where(~waits), tol), events.where(~ready).unionByName(ev.where(waits).select(events.columns))
