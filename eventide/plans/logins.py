@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from eventide.functions.timecols import duration_us
 from eventide.operators.components import connected_components
 from eventide.operators.patterns import consecutive_pattern, running_list
-from eventide.operators.user_functions import keyed_process
 from eventide.operators.watermarks import keyed_running_before
 from eventide.sources.tables import read_table
 
@@ -71,28 +70,22 @@ def login_attack_incidents(spark: SparkSession, folder: str, within="10 seconds"
                     F.col("last.entered").alias("broken_in")))
 
 
-TAKEOVER = ("user_id string, first_login_id long, login_id long, ip string, ts timestamp, "
-            "known_address boolean")
+def first_logins(attempts: DataFrame) -> DataFrame:
+    """The ``first`` success (ts, login_id) of every user from each address."""
+    return attempts.where("event_type = 'success' AND ip IS NOT NULL").groupBy("user_id", "ip").agg(
+        F.min(F.struct(*ORDER)).alias("first"))
 
 
-def account_takeovers(attempts: DataFrame, within="10 seconds", delay: str | None = "1 minute") -> DataFrame:
+def account_takeovers(attempts: DataFrame, within="10 seconds", also: list[str] | None = None) -> DataFrame:
     """Logins that succeed right after two failures, all within less than ``within``, and
-    whether the user ever logged in from that address before. ``attempts`` is a table or a
-    stream; of a user the last two attempts and the addresses of all successes are kept."""
-    within_us = duration_us(within)
-
-    def attempt(ctx, row):
-        recent, known = ctx.state.setdefault("recent", []), ctx.state.setdefault("known", set())
-        if row["event_type"] == "success":
-            if [kind for kind, *_ in recent] == [FAIL] * 2 and (row["ts"] - recent[0][2]).value // 1000 < within_us:
-                ctx.emit({"user_id": ctx.key, "first_login_id": recent[0][1], "login_id": row["login_id"],
-                          "ip": row["ip"], "ts": row["ts"], "known_address": row["ip"] in known})
-            if row["ip"] is not None:
-                known.add(row["ip"])
-        ctx.state["recent"] = [*recent, (row["event_type"], row["login_id"], row["ts"])][-2:]
-
-    return keyed_process(attempts.select("login_id", "user_id", "ip", "event_type", "ts"), "user_id", ORDER, "ts",
-                         attempt, TAKEOVER, delay=delay)
+    whether the user ever logged in from that address before; with the columns ``also``."""
+    kinds = [F.col("event_type") == kind for kind in (FAIL, FAIL, "success")]
+    found = consecutive_pattern(attempts, "user_id", ORDER, kinds, within, carry=["login_id"])
+    seen = first_logins(attempts).select(F.col("user_id").alias("_user"), F.col("ip").alias("_ip"), "first")
+    known = F.coalesce(F.col("first") < F.struct(*ORDER), F.lit(False))
+    return found.join(seen, F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("ip") == F.col("_ip")), "left").select(
+        "user_id", F.col("stage1_login_id").alias("first_login_id"), "login_id", "ip", "ts",
+        known.alias("known_address"), *(also or []))
 
 
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
