@@ -1,63 +1,31 @@
 """Orders followed live from creation over payment to the channel's confirmation.
 
 Payments name an order and a transaction, receipts only a transaction. The stream turns both
-into steps of orders: a receipt is held with its transaction, and confirms every order that
-pays with it, whichever comes first. Steps only ever add to what is known of an order, so the
+into steps of orders: they are joined by transaction, so that a receipt confirms every order
+that pays with it, whichever comes first. Steps only ever add to what is known of an order, so the
 status table is one aggregate over them and repeated rows change nothing.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
-from eventide.session import ship_package
 from eventide.streaming.process import prepare_state
 
 
-class Confirmations(StatefulProcessor):
-    """Per transaction: the orders that pay with it and its earliest receipt."""
-
-    def init(self, handle) -> None:
-        self.orders = handle.getMapState("orders", "order_id string", "known boolean")
-        self.receipt = handle.getValueState("receipt", "t long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        orders, times = set(), []
-        for pdf in rows:
-            orders.update(pdf["order_id"].dropna())
-            times += pdf.loc[pdf["order_id"].isna(), "t"].tolist()
-        held = self.receipt.get()[0] if self.receipt.exists() else None
-        first = min([*times, *([] if held is None else [held])], default=None)
-        confirmed = {order for order in orders if not self.orders.containsKey((order,))}
-        for order in confirmed:
-            self.orders.updateValue((order,), (True,))
-        if first != held:
-            self.receipt.update((int(first),))
-            confirmed.update(order for order, in self.orders.keys())
-        if first is not None and confirmed:
-            yield pd.DataFrame({"order_id": sorted(confirmed), "tx": key[0], "at": int(first)})
-
-    def close(self) -> None:
-        pass
-
-
 def order_steps(events: DataFrame, receipts: DataFrame) -> DataFrame:
     """(order_id, step, tx_id, ts) for streams of order events and receipts. Transactions stay
     in the state, as a receipt may come at any time."""
-    ship_package(events.sparkSession)
-    prepare_state(events.sparkSession, Confirmations)
+    prepare_state(events.sparkSession)
     paid = (F.col("event_type") == "pay") & (F.col("tx_id") != "")
     steps = events.where(paid | (F.col("event_type") == "create")).select(
         "order_id", F.when(F.col("event_type") == "pay", "paid").otherwise("created").alias("step"),
         F.when(paid, F.col("tx_id")).alias("tx_id"), "ts")
-    facts = events.where(paid).select("tx_id", "order_id", F.unix_micros("ts").alias("t")).unionByName(
-        receipts.where("tx_id != ''").select("tx_id", F.lit(None).cast("string").alias("order_id"), F.unix_micros("ts").alias("t")))
-    confirmed = facts.toDF("tx_id", "order_id", "t").groupBy("tx_id").transformWithStateInPandas(
-        Confirmations(), "order_id string, tx string, at long", "append", "None")
-    return steps.unionByName(confirmed.select(
-        "order_id", F.lit("confirmed").alias("step"), F.col("tx").alias("tx_id"), F.timestamp_micros("at").alias("ts")))
+    # Without repeated rows, as each would meet all rows of the other side.
+    paying = events.where(paid).select("tx_id", "order_id").dropDuplicates()
+    received = receipts.where("tx_id != ''").select("tx_id", "ts").dropDuplicates()
+    return steps.unionByName(paying.join(received, "tx_id").select(
+        "order_id", F.lit("confirmed").alias("step"), "tx_id", "ts"))
 
 
 def order_status(steps: DataFrame) -> DataFrame:

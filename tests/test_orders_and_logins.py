@@ -39,6 +39,14 @@ def test_orders_are_confirmed_whichever_stream_comes_first(spark, tmp_path, few_
         ("o7", "confirmed", None, at(10), at(40), 1)]
 
 
+def test_confirmations_need_no_python_function(spark, tmp_path, capsys):
+    events = spark.readStream.schema("order_id string, event_type string, tx_id string, ts timestamp").parquet(str(tmp_path))
+    receipts = spark.readStream.schema("tx_id string, ts timestamp").parquet(str(tmp_path))
+    order_steps(events, receipts).explain()
+    plan = capsys.readouterr().out
+    assert "StreamingSymmetricHashJoin" in plan and "Pandas" not in plan
+
+
 def test_traffic_board(spark):
     # Made-up requests of one address; the fourth minute is still open.
     rows = [(i, "a", at(t)) for i, t in enumerate([10, 66, 5, 70, 20, 185])]
