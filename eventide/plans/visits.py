@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from eventide.functions.timecols import duration_us, utc_day
 from eventide.plans.inputs import BEHAVIOR_ROWS_SQL, behavior_rows, page_view_rows
 from eventide.sinks.branches import write_outputs
+from eventide.session import default_buckets
 from eventide.sources.lines import scan_text_lines
 from eventide.sources.parsers import parse_user_behavior
+from eventide.sources.tables import read_table
 
 SESSION_PAUSE = "30 minutes"
 COUNTED = {"page_views": "pv", "cart_adds": "cart", "favourites": "fav", "purchases": "buy"}
@@ -70,11 +72,14 @@ def categories_bought_together(spark: SparkSession, folder: str, top: int = 3) -
     """The ``top`` other categories bought by most buyers of each category.
 
     Users with equal baskets are counted once with their number before baskets are
-    expanded to pairs."""
+    expanded to pairs. All pairs of a category are counted in one task, and each task has few
+    categories: small as the baskets are, their pairs are many."""
+    buckets = default_buckets(spark, read_table(spark, folder, "behavior_lines").count())
     bought = behavior_rows(spark, folder).where("behavior = 'buy'")
     baskets = (bought.groupBy("user_id").agg(F.sort_array(F.collect_set("category_id")).alias("basket"))
                .where(F.size("basket") > 1).groupBy("basket").agg(F.count("*").alias("users")))
     pairs = (baskets.select("basket", "users", F.explode("basket").alias("category_id"))
+             .repartition(buckets, "category_id")
              .select("category_id", "users", F.explode("basket").alias("other_category_id"))
              .where("category_id != other_category_id")
              .groupBy("category_id", "other_category_id").agg(F.sum("users").alias("buyers")))

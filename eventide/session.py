@@ -60,13 +60,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """How many ordered buckets a distributed scan is cut into."""
+ROWS_PER_BUCKET = 500_000
+
+
+def default_buckets(spark: SparkSession, rows: int = 0) -> int:
+    """How many buckets a distributed step is cut into. With the number of ``rows`` it works
+    on, a bucket stays about as large however many there are."""
     try:
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     except (TypeError, ValueError):
         n = spark.sparkContext.defaultParallelism
-    return max(1, n)
+    return max(1, n, rows // ROWS_PER_BUCKET)
 
 
 def carry_code(*classes: type) -> None:

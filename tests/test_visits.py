@@ -30,3 +30,13 @@ def test_hourly_reconciliation_counts_every_report(spark, data_root):
                     (r.window_start, "unmatched_payment"): r.unmatched_payments,
                     (r.window_start, "unmatched_receipt"): r.unmatched_receipts})
     assert +got == want
+
+
+def test_category_pairs_are_spread_over_tasks(spark, tmp_path):
+    # Made-up purchases: ten users who bought from all of forty categories.
+    lines = [(u * 100 + c, f"{u},1,{c},buy,{u}") for u in range(10) for c in range(40)]
+    spark.createDataFrame(lines, "line_no long, line string").write.parquet(str(tmp_path / "behavior_lines.parquet"))
+    found = visits.categories_bought_together(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == 8
+    assert {(r.category_id, r.other_category_id, r.buyers) for r in found.where("rank = 1").collect()} == {
+        (c, 0 if c else 1, 10) for c in range(40)}
