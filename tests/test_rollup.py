@@ -22,3 +22,12 @@ def test_summary_is_the_same_however_the_log_is_cut(spark, data_root, tmp_path):
         assert got == want
         rejected = spark.read.parquet(f"{target}/rejected").count()
         assert rejected == clickstream.behavior_line_quarantine(spark, folder).count() > 0
+
+
+def test_summary_is_spread_over_tasks(spark, tmp_path):
+    # A made-up log.
+    lines = spark.range(1000).selectExpr("id AS line_no", "concat_ws(',', id % 7, id % 90, 1, 'pv', id * 60) AS line")
+    rollup.load_lines(lines, str(tmp_path))
+    days = rollup.item_days(spark, str(tmp_path))
+    assert days.rdd.getNumPartitions() == 8
+    assert days.agg({"page_views": "sum"}).first()[0] == 1000
