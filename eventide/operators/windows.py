@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import duration_us, epoch_us, floor_to, from_epoch_us
+from eventide.operators.ranking import top_n
 from eventide.session import default_buckets
 
 # Above this many windows per row the pane sweep is used.
@@ -100,7 +101,29 @@ def window_range(ts: Column | str, size, slide, watermark: Column | None = None)
 
 
 def range_counts(ranges: DataFrame, keys: list[str], size, slide, count_col: str = "count") -> DataFrame:
-    """Rows per (window, keys) from the range of windows each counts in (``window_range``).
+    """Rows per (window, keys) from the range of windows each counts in (``window_range``)."""
+    return _in_windows(_range_totals(ranges, keys, keys, size, slide), keys, size, slide, count_col)
+
+
+def top_counts(ranges: DataFrame, group: list[str], item: str, size, slide, n: int, count_col: str = "count",
+               parts: int = 2, buckets: int | None = None) -> DataFrame:
+    """The ``n`` items with the largest ``range_counts`` per window and ``group``, ties by
+    smaller ``item``, with their ``rank``.
+
+    An item's count stays the same for some windows. Of items that share these windows, only
+    the first ``n`` can be among the best of any, so the others are left out before counts are
+    spread over windows. A group's items are compared in ``parts`` first, each in one task."""
+    keys = [*group, "_part", item]
+    parted = ranges.withColumn("_part", F.pmod(F.xxhash64(item), F.lit(parts)))
+    totals = _range_totals(parted, keys, keys[:-1], size, slide, buckets)
+    alike = top_n(totals, [*keys[:-1], "_stretch", "_at", "_next"], [F.desc("_total"), F.asc(item)], n, "_place")
+    counts = _in_windows(alike, [*group, item], size, slide, count_col)
+    return top_n(counts, ["window_end", *group], [F.desc(count_col), F.asc(item)], n)
+
+
+def _range_totals(ranges: DataFrame, keys: list[str], near: list[str], size, slide, buckets: int | None = None) -> DataFrame:
+    """``_total`` rows per keys in the windows that start from ``_at`` until before ``_next``.
+    What is equal in ``near`` and the stretch of time comes into one task.
 
     Equal ranges are counted first. Each then adds its count where it begins and takes it away
     after its end, so that the running total along a key's windows is their count, and no table
@@ -111,16 +134,22 @@ def range_counts(ranges: DataFrame, keys: list[str], size, slide, count_col: str
     counted = ranges.where("_first <= _last").groupBy("_first", "_last", *keys).agg(F.count(F.lit(1)).alias("_n"))
     placed = counted.withColumn("_stretch", F.explode(F.sequence(
         floor_to(F.col("_first"), width), F.col("_last"), F.lit(width)))).repartition(
-            default_buckets(ranges.sparkSession), *keys, "_stretch")
+            buckets or default_buckets(ranges.sparkSession), *near, "_stretch")
     begins = F.struct(F.greatest("_first", "_stretch").alias("at"), F.col("_n").alias("n"))
     after = F.least(F.col("_last"), F.col("_stretch") + F.lit(width - slide_us)) + F.lit(slide_us)
     steps = placed.select(*keys, "_stretch", F.explode(F.array(
         begins, F.struct(after.alias("at"), (-F.col("_n")).alias("n")))).alias("_step")).select(
             *keys, "_stretch", F.col("_step.at").alias("_at"), F.col("_step.n").alias("_n"))
     along = Window.partitionBy(*keys, "_stretch").orderBy("_at")
-    totals = steps.select(*keys, "_at", F.sum("_n").over(along).alias("_total"), F.lead("_at").over(along).alias("_next"))
+    totals = steps.select(*keys, "_stretch", "_at", F.sum("_n").over(along).alias("_total"), F.lead("_at").over(along).alias("_next"))
+    return totals.where("_total > 0 AND _next > _at")
+
+
+def _in_windows(totals: DataFrame, keys: list[str], size, slide, count_col: str) -> DataFrame:
+    """``_range_totals`` with a row for every window."""
+    size_us, slide_us = duration_us(size), duration_us(slide)
     start = F.explode(F.sequence(F.col("_at"), F.col("_next") - F.lit(slide_us), F.lit(slide_us)))
-    return totals.where("_total > 0 AND _next > _at").select(start.alias("_start"), *keys, "_total").select(
+    return totals.select(start.alias("_start"), *keys, "_total").select(
         from_epoch_us(F.col("_start")).alias("window_start"),
         from_epoch_us(F.col("_start") + F.lit(size_us)).alias("window_end"), *keys, F.col("_total").alias(count_col))
 

@@ -15,11 +15,12 @@ from eventide.functions.hashing import bitmap_offset
 from eventide.operators.ranking import leaderboard_report, top_n
 from eventide.operators.watermarks import late_flag, watermark_ascending
 from eventide.operators.windows import (
-    range_counts, sliding_counts, window_range, with_tumbling_window,
+    range_counts, sliding_counts, top_counts, window_range, with_tumbling_window,
 )
 from eventide.plans.inputs import (
     BEHAVIOR_ROWS_SQL, behavior_rejects, behavior_rows, page_view_rows, window_start_sql,
 )
+from eventide.session import default_buckets
 from eventide.sources.tables import read_table
 
 ITEM_WINDOW, ITEM_SLIDE = "60 minutes", "5 minutes"
@@ -57,8 +58,9 @@ def item_view_counts(spark: SparkSession, folder: str, size=ITEM_WINDOW,
 def hot_items(spark: SparkSession, folder: str, n: int = 3, size=ITEM_WINDOW,
               slide=ITEM_SLIDE) -> DataFrame:
     """Top ``n`` items by page views in every sliding window, ties by smaller id."""
-    counts = item_view_counts(spark, folder, size, slide)
-    ranked = top_n(counts, ["window_end"], [F.desc("view_count"), F.asc("item_id")], n)
+    buckets = default_buckets(spark, read_table(spark, folder, "behavior_lines").count())
+    views = page_view_rows(spark, folder).select(*window_range("ts", size, slide), "item_id")
+    ranked = top_counts(views, [], "item_id", size, slide, n, "view_count", parts=buckets, buckets=buckets)
     return ranked.select("window_end", "rank", "item_id", "view_count")
 
 
