@@ -67,10 +67,9 @@ def hot_items(spark: SparkSession, folder: str, n: int = 3, size=ITEM_WINDOW,
 def hot_items_per_category(spark: SparkSession, folder: str, n: int = 3, size=ITEM_WINDOW,
                            slide=ITEM_SLIDE) -> DataFrame:
     """Top ``n`` items within each category in every sliding window."""
-    views = page_view_rows(spark, folder)
-    counts = sliding_counts(views, "ts", ["category_id", "item_id"], size, slide, "view_count")
-    ranked = top_n(counts, ["window_end", "category_id"],
-                   [F.desc("view_count"), F.asc("item_id")], n)
+    buckets = default_buckets(spark, read_table(spark, folder, "behavior_lines").count())
+    views = page_view_rows(spark, folder).select(*window_range("ts", size, slide), "category_id", "item_id")
+    ranked = top_counts(views, ["category_id"], "item_id", size, slide, n, "view_count", buckets=buckets)
     return ranked.select("window_end", "category_id", "rank", "item_id", "view_count")
 
 
