@@ -31,7 +31,7 @@ CACHE_WORDS = 1_000_000
 CACHE_LENGTH = 64
 
 # Below U+0500, Python and the tokenizers library agree on letters, digits and lower case.
-_PLAIN = re.compile("[\0-\u04ff]*\\Z")
+PLAIN = re.compile("[\0-\u04ff]*\\Z")
 
 
 def tokenizer_json(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -92,7 +92,7 @@ class WordBpe(dict):
 
     def normal(self, text: str) -> str:
         """A text without special tokens as the tokenizer normalizes it."""
-        if _PLAIN.match(text):
+        if PLAIN.match(text):
             return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         if " " in text:
             return " ".join(map(self.normal, text.split(" ")))
@@ -100,7 +100,7 @@ class WordBpe(dict):
 
     def split(self, stretch: str) -> list[str]:
         """The words of a normalized stretch."""
-        if _PLAIN.match(stretch):
+        if PLAIN.match(stretch):
             return self.words(stretch)
         return [stretch[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(stretch)]
 

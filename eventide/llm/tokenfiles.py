@@ -10,17 +10,21 @@ the rest. Files are written and read by Spark, so they may lie in any store.
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from tokenizers import Tokenizer
 
 from eventide.llm.batches import map_documents, slices
-from eventide.llm.bpe import WordBpe, tokenizer_json, word_bpe
+from eventide.llm.bpe import CACHE_LENGTH, CACHE_WORDS, PLAIN, WordBpe, tokenizer_json, word_bpe
 from eventide.session import checkpoint_dir, ship_package
 from eventide.sources.tables import table_path
 
@@ -28,14 +32,70 @@ END_ID = 1
 ROUNDS = 8
 LEAST_COUNT = 8
 BLOCK_BYTES = 4 << 20
+LEARN_WORDS = 10_000
+CHOICES = 1000
+
+# A full stop or comma right after a letter or digit is a word of its own if a space follows.
+WORD_END = re.compile(r"[.,](?<=[^\W_].)(?= )")
 
 
 class LibraryWords(WordBpe):
-    """Encodes words with the tokenizers library's own model."""
+    """Encodes words with the tokenizers library's own model, many new words in one call."""
+
+    def __init__(self, content: str):
+        super().__init__(content)
+        model = json.loads(content)
+        model |= dict.fromkeys(["normalizer", "post_processor", "truncation", "padding"])
+        model |= {"added_tokens": [], "pre_tokenizer": {"type": "WhitespaceSplit"}}
+        self.spaced_words = Tokenizer.from_str(json.dumps(model))
+        self.is_last = np.array([name.endswith(self.suffix) for name in self.names])
 
     def merged(self, word: str) -> list[int]:
         return [token.id for token in self.library.model.tokenize(word)]
 
+    def __missing__(self, stretch: str) -> bytes:
+        if stretch.startswith("\n"):
+            return self.special[stretch[1:]].to_bytes(4, "little")
+        return super().__missing__(stretch)
+
+    def learn(self, stretches: list[str]) -> None:
+        """Keep the ids of those new stretches that are words."""
+        words = [s for s in stretches if s.isalpha() and len(s) <= CACHE_LENGTH and (s.isascii() or PLAIN.match(s))]
+        if len(self) + len(words) > CACHE_WORDS:
+            self.clear()
+        for start in range(0, len(words), LEARN_WORDS):
+            some = words[start:start + LEARN_WORDS]
+            text = " ".join([w if w.isascii() else w.encode().decode("latin-1").translate(self.byte_names) for w in some])
+            ids = np.array(self.spaced_words.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
+            # Only the last token of a word bears the suffix.
+            ends, data = (4 * np.flatnonzero(self.is_last[ids]) + 4).tolist(), ids.tobytes()
+            self.update(zip(some, [data[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+
+    def spaced(self, text: str | None) -> str:
+        """A text's normalized stretches, a space apart, most of them single words. Special
+        tokens get a line break in front, which no other stretch has."""
+        if text and any(token in text for token in self.special):
+            return " ".join(["\n" + part if part in self.special else self.spaced(part)
+                             for part in self.special_pattern.split(text)])
+        text = self.normal(text or "").replace("\n", " ")
+        return WORD_END.sub(r" \g<0>", text) if PLAIN.match(text) else text
+
+    def encode_all(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has. Each distinct stretch
+        is looked up once."""
+        rows = pc.split_pattern(pa.array(map(self.spaced, texts), pa.large_string()), " ")
+        stretches = rows.flatten().dictionary_encode()
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self.get, distinct))
+        new = [i for i, ids in enumerate(known) if ids is None]
+        self.learn([distinct[i] for i in new])
+        for i in new:
+            known[i] = self[distinct[i]]
+        found = pa.array(known, pa.large_binary()).take(stretches.indices)
+        _, ends, ids = found.buffers()
+        ends = np.frombuffer(ends, np.int64)[rows.offsets.to_numpy()] // 4
+        return np.frombuffer(ids, "<i4")[:ends[-1]], np.diff(ends)
+
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     """Replace frequent pairs, never across a document's end. Within a round no
@@ -43,40 +103,63 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     chosen pairs cannot overlap and one pass replaces all of them; of a run of equal
     ids, every two become one."""
     symbols, base = ids.astype(np.int64), int(ids.max(initial=0)) + 1
-    last = np.zeros(len(symbols), bool)
-    last[ends[np.diff(ends, prepend=0) > 0] - 1] = True
+    last = ends[np.diff(ends, prepend=0) > 0] - 1  # where documents end among the symbols
     top, rules = base, []
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        pairs = (symbols[:-1] << 32 | symbols[1:])[~last[:-1]]
+
+    def tally(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pairs.sort()
-        change = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])) if len(pairs) else np.zeros(0, int)
-        counts = np.diff(np.append(change, len(pairs)))
-        often = np.flatnonzero(counts >= LEAST_COUNT)
-        often = pairs[change[often[np.argsort(-counts[often], kind="stable")]]]
+        change = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)])
+        return pairs[change], np.diff(np.append(change, len(pairs)))
+
+    def pairs_at(*places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that begin at any of these places within documents, and how often each does."""
+        picked = np.zeros(len(symbols), bool)
+        for place in places:
+            picked[place] = True
+        picked[last] = False
+        at = np.flatnonzero(picked)
+        return tally(symbols[at] << 32 | symbols[at + 1])
+
+    often, counts = tally(np.delete(symbols[:-1] << 32 | symbols[1:], last[:-1]))
+    for _ in range(ROUNDS):
+        often, counts = often[counts >= LEAST_COUNT], counts[counts >= LEAST_COUNT]
+        ranked = often[np.argsort(-counts, kind="stable")]
         chosen, second = {}, set()
-        for a, b in zip((often >> 32).tolist(), (often & 0xFFFFFFFF).tolist()):
-            if a not in chosen and a not in second and b not in chosen:
-                chosen[a] = b
-                second.add(b)
+        partner, follows, new = np.full(top, -1), np.zeros(top, bool), np.zeros(top, np.int64)
+        for start in range(0, len(ranked), CHOICES):
+            a, b = ranked[start:start + CHOICES] >> 32, ranked[start:start + CHOICES] & 0xFFFFFFFF
+            free = (partner[a] < 0) & ~follows[a] & (partner[b] < 0)
+            for a, b in zip(a[free].tolist(), b[free].tolist()):
+                if a not in chosen and a not in second and b not in chosen:
+                    chosen[a] = b
+                    second.add(b)
+            firsts = np.fromiter(chosen, np.int64)
+            partner[firsts] = np.fromiter(chosen.values(), np.int64)
+            follows[partner[firsts]] = True
         if not chosen:
             break
-        firsts = np.fromiter(chosen, np.int64)
-        partner, new = np.full(top, -1), np.zeros(top, np.int64)
-        partner[firsts] = np.fromiter(chosen.values(), np.int64)
         new[firsts] = np.arange(top, top + len(chosen))
         rules += chosen.items()
-        hit = np.flatnonzero((partner[symbols[:-1]] == symbols[1:]) & ~last[:-1])
+        match = partner[symbols[:-1]] == symbols[1:]
+        match[last[:-1]] = False
+        hit = np.flatnonzero(match)
         # Only pairs of equal ids can follow each other directly; every second one of these goes.
         place = np.arange(len(hit))
         run = np.maximum.accumulate(np.where(np.append(True, hit[1:] != hit[:-1] + 1)[:len(hit)], place, 0))
         hit = hit[(place - run) % 2 == 0]
+        # Counts change only around replaced pairs: old pairs get rarer, and others have a new symbol.
+        gone, times = pairs_at(hit - 1, hit, hit + 1)
+        at = np.minimum(np.searchsorted(gone, often), len(gone) - 1)
+        counts = counts - np.where(gone[at] == often, times[at], 0)
         symbols[hit] = new[symbols[hit]]
-        last[hit] = last[hit + 1]
         keep = np.ones(len(symbols), bool)
         keep[hit + 1] = False
-        symbols, last, top = symbols[keep], last[keep], top + len(chosen)
+        symbols, last, top = symbols[keep], last - np.searchsorted(hit, last), top + len(chosen)
+        hit -= np.arange(len(hit))
+        made, times = pairs_at(hit - 1, hit)
+        often, counts = np.append(often, made[times >= LEAST_COUNT]), np.append(counts, times[times >= LEAST_COUNT])
+        order = np.argsort(often)
+        often, counts = often[order], counts[order]
     pairs = np.array(rules, np.int64).reshape(-1, 2)
     lengths = np.ones(top, np.int64)
     for i, (a, b) in enumerate(rules):
@@ -98,6 +181,15 @@ def expand(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
     return symbols
 
 
+def expand_block(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: int) -> np.ndarray:
+    """Like ``expand``, for many symbols: each rule is expanded once and copied from there."""
+    table = np.append(np.arange(base), expand(np.arange(base, base + len(rules)), rules, base))
+    lengths = np.append(np.ones(base, np.int64), lengths)
+    starts, widths = np.cumsum(lengths) - lengths, lengths[symbols]
+    ends = np.cumsum(widths)
+    return table[np.arange(widths.sum()) + np.repeat(starts[symbols] - ends + widths, widths)]
+
+
 FILE_SCHEMA = ("shard int, block int, start long, doc_ids array<{id}>, doc_tokens array<int>, base int, "
                "rules binary, rule_lengths binary, symbols binary, doc_starts binary")
 
@@ -116,11 +208,10 @@ def write_token_files(docs: DataFrame, path: str, content: str, end_id: int = EN
 
     def task(batches: Iterator[pa.RecordBatch]):
         words, start, block = word_bpe(LibraryWords, shared.value), 0, 0
-        end = np.array([end_id], "<i4").tobytes()
         for part in (p for batch in batches for p in slices(batch, "text", BLOCK_BYTES)):
-            encoded = [words.encode(t) + end for t in part.column("text").to_pylist()]
-            counts = np.array([len(e) // 4 for e in encoded])
-            x = compress(np.frombuffer(b"".join(encoded), "<i4"), np.cumsum(counts))
+            ids, counts = words.encode_all(part.column("text").to_pylist())
+            ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+            x = compress(ids, np.cumsum(counts))
             values = [part.column("shard")[0].as_py(), block, start, part.column("doc_id").to_pylist(),
                       counts.tolist(), x["base"]]
             values += [x[k].astype("<u4").tobytes() for k in ("rules", "lengths", "symbols", "starts")]
@@ -163,9 +254,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def task(batches):
         for block in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
-            symbols = np.frombuffer(block["symbols"], "<u4").astype(np.int64)
-            rules = np.frombuffer(block["rules"], "<u4").astype(np.int64).reshape(-1, 2)
-            ids = expand(symbols, rules, block["base"]).astype("<u4").tobytes()
+            symbols, rules, lengths = (
+                np.frombuffer(block[k], "<u4").astype(np.int64) for k in ("symbols", "rules", "rule_lengths"))
+            ids = expand_block(symbols, rules.reshape(-1, 2), lengths, block["base"]).astype("<u4").tobytes()
             ends = np.cumsum([0, *block["doc_tokens"]])
             yield pa.RecordBatch.from_pydict({
                 "shard": np.full(len(ends) - 1, block["shard"], np.int32), "doc_id": block["doc_ids"],

@@ -25,6 +25,28 @@ def test_documents_round_trip(docs):
             d[first:first + 5] for d in docs]
 
 
+def test_new_words_reach_the_library_in_one_call():
+    words, calls = tokenfiles.LibraryWords(bpe.tokenizer_json()), []
+    library = words.spaced_words
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(sorted(texts[0].split()))
+            return library.encode_batch_fast(texts, **options)
+
+    words.spaced_words = Counted()
+    # Made-up texts: punctuation, special tokens in both cases, other scripts, white space.
+    texts = ["one two, two. two.. (one), it's 12. ", None, "", "ONE<|endoftext|>'s <|ENDOFTEXT|> x", "été\tl'été,\n\nété. ",
+             "我们, 12² a_. b", " ,. . ,", "one " * 500]
+    ids, counts = words.encode_all(texts)
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
+    want = [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == want
+    assert len(calls) == 1 and calls[0].count("one") == calls[0].count("two") == 1
+    words.encode_all(texts)
+    assert len(calls) == 1
+
+
 def test_runs_of_one_id_get_smaller():
     docs = [[7] * 1001, [7] * 64, [3, 7, 7, 7, 3] * 30]
     block, x = block_of(docs)
