@@ -19,6 +19,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.llm.batches import Words, map_documents, mix
@@ -82,7 +83,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
         bands = np.zeros((len(n), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for r in range(ROWS):
             bands = mix(bands * np.uint64(5) + table[:, r::ROWS])
-        sums = [np.concatenate([[0], np.cumsum(mix(sets + np.uint64(k)), dtype=np.uint64)]).astype(np.uint64) for k in (1, 2)]
+        sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets + np.uint64(k)), dtype=np.uint64)]) for k in (1, 2)]
         signature = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
         ends = np.arange(0, len(n) * BANDS + 1, BANDS, dtype=np.int32)
         return pa.RecordBatch.from_arrays(
@@ -133,7 +134,11 @@ def links_within(clusters: DataFrame, docs: DataFrame, words: int, percent: int)
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("node").combine_chunks()
-        label = linked([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")], percent)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
+        # Rows arrive in any order; sorted, they give the same links each time.
+        order = pc.sort_indices(ids)
+        ids = ids.take(order)
+        label = linked([sets[i] for i in order.to_numpy()], percent)
         far = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"a": ids.take(pa.array(label[far])), "b": ids.take(pa.array(far))})
 
@@ -155,7 +160,10 @@ def components(links: DataFrame) -> DataFrame:
 
     Labels pass along links and then jump to their own label's label, until nothing
     changes; each round is checkpointed."""
-    both = links.select("a", "b").union(links.select("b", "a")).toDF("node", "other").distinct().checkpoint()
+    # Both directions come from one pass over the links, so each link has its mirror image.
+    ways = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
+                   F.struct(F.col("b").alias("node"), F.col("a").alias("other")))
+    both = links.select(F.inline(ways)).distinct().checkpoint()
     labels = both.groupBy("node").agg(F.min("other").alias("least")).select(
         "node", F.least("node", "least").alias("label")).checkpoint()
     while True:

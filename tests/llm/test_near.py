@@ -74,3 +74,25 @@ def test_odd_rows(spark):
     got = sorted(map(tuple, near.near_duplicates(docs).collect()), key=str)
     assert got == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (None, 2, None, True)]
     assert near.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_equal_sets_have_equal_signatures_anywhere_in_a_slice(spark):
+    texts = [t for i in range(20) for t in (f"other words {i} " * 9, "One text that comes back")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = near.sketches(docs, 4).where("doc_id % 2 = 1").select("sig0", "sig1", "n_shingles").distinct()
+    assert found.count() == 1
+
+
+def test_components_of_links_that_vary_when_computed_again(spark):
+    """Each star of ten nodes gets another centre whenever its links are computed."""
+
+    def star(batches):
+        for batch in batches:
+            for first in batch.column(0).to_pylist():
+                centre = first * 10 + random.SystemRandom().randrange(10)
+                others = [n for n in range(first * 10, first * 10 + 10) if n != centre]
+                yield pa.RecordBatch.from_pydict({"a": [centre] * 9, "b": others})
+
+    near.checkpoint_dir(spark)
+    links = spark.range(20).mapInArrow(star, "a long, b long")
+    assert sorted(map(tuple, near.components(links).collect())) == [(n, n // 10 * 10) for n in range(200)]
